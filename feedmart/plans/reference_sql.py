@@ -1,0 +1,36 @@
+"""Reference SQL (DuckDB dialect) that states what several jobs return.
+
+Each ``<job>.sql`` file beside this module computes the job's result
+directly over the raw tables, registered as views under their own names. A
+file may embed another job's SQL as ``{job}``. Tests compare every job that
+has such a file with DuckDB's answer.
+"""
+
+from __future__ import annotations
+
+import re
+from pathlib import Path
+
+SQL_DIR = Path(__file__).parent
+_PLACEHOLDER = re.compile(r"\{([a-z_]+)\}")
+
+
+def sql_names() -> list[str]:
+    """Jobs that have reference SQL."""
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+
+
+def reference_sql(name: str) -> str:
+    """The reference SQL of job ``name``, with embedded jobs expanded."""
+    text = (SQL_DIR / f"{name}.sql").read_text()
+    known = set(sql_names())
+
+    def expand(match: re.Match) -> str:
+        inner = match.group(1)
+        return reference_sql(inner) if inner in known else match.group(0)
+
+    return _PLACEHOLDER.sub(expand, text)
+
+
+def all_reference_sql() -> dict[str, str]:
+    return {name: reference_sql(name) for name in sql_names()}

@@ -71,6 +71,7 @@ def legs(
     radius_km: float = EARTH_RADIUS_KM,
     default_speed: float = DEFAULT_SPEED_KPH,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    keep_prev: bool = False,
 ) -> DataFrame:
     """Distance and speed from the previous fix, for fixes whose previous fix
     has both coordinates.
@@ -79,7 +80,8 @@ def legs(
     missing coordinate; a fix with its own coordinate missing yields a NULL
     distance and the default speed. Elapsed time counts whole-second
     boundaries of the load time; zero time, zero distance and NULL distance
-    all give ``default_speed``. Adds ``DISTANCE_TRAVELED_KM`` and ``SPEED_KPH``.
+    all give ``default_speed``. Adds ``DISTANCE_TRAVELED_KM`` and ``SPEED_KPH``
+    (and keeps the previous fix as ``_prev`` if ``keep_prev``).
     """
     lagged = lag_struct(
         fixes,
@@ -96,18 +98,22 @@ def legs(
         lagged.where(prev[lat_col].isNotNull() & prev[lon_col].isNotNull())
         .withColumn("DISTANCE_TRAVELED_KM", km)
         .withColumn("SPEED_KPH", speed_or_default(F.col("DISTANCE_TRAVELED_KM"), hours, default_speed))
-        .drop("_prev")
+        .drop(*([] if keep_prev else ["_prev"]))
     )
 
 
-def track_metrics(fixes: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, **kw) -> DataFrame:
+def track_metrics(
+    fixes: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, keep_prev: bool = False, **kw
+) -> DataFrame:
     """The track mart: one row per measured leg of each object, by load time.
 
     Fixes are ordered by ``load_ts`` then ``fix_id`` within ``track_id``;
-    repeated rows are separate, adjacent fixes.
+    repeated rows are separate, adjacent fixes. ``keep_prev`` also returns the
+    previous fix as ``_prev``, which orders legs that share a fix.
     """
     staged = fixes.select("track_id", "fix_id", "load_ts", "latitude", "longitude")
-    return legs(staged, ["track_id"], rows_per_bucket=rows_per_bucket, **kw).select(
+    extra = ["_prev"] if keep_prev else []
+    return legs(staged, ["track_id"], rows_per_bucket=rows_per_bucket, keep_prev=keep_prev, **kw).select(
         "track_id",
         "fix_id",
         F.col("latitude").alias("LATITUDE"),
@@ -115,23 +121,28 @@ def track_metrics(fixes: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCK
         F.col("load_ts").alias("RETRIEVED_AT"),
         "DISTANCE_TRAVELED_KM",
         "SPEED_KPH",
+        *extra,
     )
 
 
-def global_track_metrics(fixes: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, **kw) -> DataFrame:
+def global_track_metrics(
+    fixes: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, keep_prev: bool = False, **kw
+) -> DataFrame:
     """The single-object track mart: the whole log read as one sequence.
 
     Same measure as :func:`track_metrics`, ignoring ``track_id``. The sequence
     is cut into time buckets of bounded size instead of one global window.
     """
     staged = fixes.select("fix_id", "load_ts", "latitude", "longitude")
-    return legs(staged, [], rows_per_bucket=rows_per_bucket, **kw).select(
+    extra = ["_prev"] if keep_prev else []
+    return legs(staged, [], rows_per_bucket=rows_per_bucket, keep_prev=keep_prev, **kw).select(
         "fix_id",
         F.col("latitude").alias("LATITUDE"),
         F.col("longitude").alias("LONGITUDE"),
         F.col("load_ts").alias("RETRIEVED_AT"),
         "DISTANCE_TRAVELED_KM",
         "SPEED_KPH",
+        *extra,
     )
 
 
@@ -167,16 +178,26 @@ def with_position_labels(df: DataFrame) -> DataFrame:
     )
 
 
+def _newest_leg_order(prev_available: bool) -> list:
+    order = [F.col("RETRIEVED_AT").desc(), F.col("fix_id").desc()]
+    if prev_available:
+        # A repeated fix gives two legs with the same time and fix id; the
+        # later one in sequence (whose previous fix is the copy) is the newest.
+        order += [F.col("_prev.load_ts").desc(), F.col("_prev.fix_id").desc()]
+    return order
+
+
 def current_position(metrics: DataFrame) -> DataFrame:
     """Newest measured leg of each object, with display labels.
 
     The row with the greatest ``RETRIEVED_AT`` per track, ties broken by the
-    greatest ``fix_id``; a track with zero or one fix has no row.
+    greatest ``fix_id``, then by sequence when ``metrics`` carries ``_prev``
+    (see :func:`track_metrics`); a track with zero or one fix has no row.
     """
     newest = latest_per_key(
         metrics.where(F.col("RETRIEVED_AT").isNotNull()),
         ["track_id"],
-        [F.col("RETRIEVED_AT").desc(), F.col("fix_id").desc()],
+        _newest_leg_order("_prev" in metrics.columns),
     )
     return with_position_labels(newest).select(*TRACK_METRICS_COLUMNS, "TIME_LABEL", "SPEED_LABEL")
 
@@ -184,20 +205,15 @@ def current_position(metrics: DataFrame) -> DataFrame:
 def current_position_global(metrics: DataFrame) -> DataFrame:
     """The one newest leg of the single-object track, with labels; empty if none.
 
-    A global ``max`` over a struct led by the ordering columns: partial
-    aggregation leaves one row per input partition before the final step.
+    A global top-1 (``TakeOrderedAndProject``): each partition keeps its own
+    best row, so only one row per partition reaches the final step.
     """
-    rec = F.struct(
-        F.col("RETRIEVED_AT").alias("_t"), F.col("fix_id").alias("_f"),
-        *[F.col(c) for c in GLOBAL_TRACK_METRICS_COLUMNS],
-    )
     newest = (
         metrics.where(F.col("RETRIEVED_AT").isNotNull())
-        .agg(F.max(rec).alias("_r"))
-        .where(F.col("_r").isNotNull())
-        .select(*[F.col("_r")[c].alias(c) for c in GLOBAL_TRACK_METRICS_COLUMNS])
+        .orderBy(*_newest_leg_order("_prev" in metrics.columns))
+        .limit(1)
     )
-    return with_position_labels(newest)
+    return with_position_labels(newest).select(*GLOBAL_TRACK_METRICS_COLUMNS, "TIME_LABEL", "SPEED_LABEL")
 
 
 def latest_position_per_track(fixes: DataFrame) -> DataFrame:

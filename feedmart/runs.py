@@ -150,11 +150,13 @@ def global_track_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_position(spark: SparkSession, folder: str) -> DataFrame:
-    return tracks.current_position(track_metrics(spark, folder))
+    return tracks.current_position(tracks.track_metrics(_t(spark, folder, "position_fixes"), keep_prev=True))
 
 
 def current_position_global(spark: SparkSession, folder: str) -> DataFrame:
-    return tracks.current_position_global(global_track_metrics(spark, folder))
+    return tracks.current_position_global(
+        tracks.global_track_metrics(_t(spark, folder, "position_fixes"), keep_prev=True)
+    )
 
 
 def latest_position_per_track(spark: SparkSession, folder: str) -> DataFrame:
