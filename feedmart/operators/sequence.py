@@ -73,6 +73,35 @@ def sequence_buckets(
     )
 
 
+def _order_key(df: DataFrame, order_cols: Sequence[str]) -> Column | None:
+    """One hash-aggregatable sort key for ``(timestamp, bigint)`` orderings.
+
+    ``unix_micros(ts) * 2^64 + (id + 2^63)`` as ``DECIMAL(38,0)`` sorts like the
+    pair, so the last row of a bucket can be found with ``max_by`` in a hash
+    aggregate instead of ``max(struct)``, which needs a sort-based aggregate.
+    """
+    types = dict(df.dtypes)
+    if len(order_cols) != 2 or types.get(order_cols[0]) != "timestamp" or types.get(order_cols[1]) != "bigint":
+        return None
+    big = "decimal(38,0)"
+    micros = F.unix_micros(F.col(order_cols[0])).cast(big)
+    seq = F.col(order_cols[1]).cast(big) + F.lit(str(2**63)).cast(big)
+    return micros * F.lit(str(2**64)).cast(big) + seq
+
+
+def _bucket_last_rows(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """The last row of each ``(keys, bucket)`` as struct ``_seq_last``."""
+    cols = [*order_cols, *fields]
+    key = _order_key(df, order_cols)
+    if key is None:
+        rec = F.struct(*[F.col(c).alias(c) for c in cols])
+        return df.groupBy(*keys, BUCKET).agg(F.max(rec).alias("_seq_last"))
+    picked = df.withColumn("_seq_ord", key).groupBy(*keys, BUCKET).agg(
+        *[F.max_by(c, "_seq_ord").alias(c) for c in cols]
+    )
+    return picked.select(*keys, BUCKET, F.struct(*[F.col(c) for c in cols]).alias("_seq_last"))
+
+
 def lag_struct(
     df: DataFrame,
     keys: Sequence[str],
@@ -95,11 +124,7 @@ def lag_struct(
     bucketed = sequence_buckets(df, keys, order_cols[0], rows_per_bucket)
     within = Window.partitionBy(*keys, BUCKET).orderBy(*order_cols)
     lagged = bucketed.withColumn("_seq_prev", F.lag(rec).over(within))
-    last = (
-        bucketed.where(F.col(_BUCKETS) > 1)
-        .groupBy(*keys, BUCKET)
-        .agg(F.max(rec).alias("_seq_last"))
-    )
+    last = _bucket_last_rows(bucketed.where(F.col(_BUCKETS) > 1), keys, order_cols, fields)
     carry = last.select(
         *keys,
         BUCKET,

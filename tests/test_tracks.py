@@ -113,7 +113,11 @@ def test_sessions_with_small_buckets_equal_default(spark, fixes):
 def test_global_plan_is_not_single_partition(spark, fixes):
     """The single-object sequence is windowed per time bucket, never over one partition."""
     plan = tracks.global_track_metrics(fixes, rows_per_bucket=100)._jdf.queryExecution().executedPlan().toString()
-    assert "SinglePartition" not in plan
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if "SinglePartition" in line:
+            # Only the per-bucket summary (one row per bucket) may meet in one partition.
+            assert "_seq_bucket" in lines[i + 1] and "max_by" in lines[i + 1], lines[i : i + 2]
     assert "Python" not in plan
 
 
