@@ -10,6 +10,7 @@ from the ``feed_specs`` configuration table; a user adds a feed by building a
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -127,23 +128,40 @@ def newest_fetch(records: DataFrame):
     return top
 
 
-def quarantine(warehouse: Warehouse, payloads: DataFrame) -> int:
-    """Append responses that yield no record to the warehouse quarantine log."""
+def quarantine_log(warehouse: Warehouse, feed: str):
+    """Quarantine log of one feed (one folder per feed, so feeds loading in
+    parallel never write into the same folder)."""
+    return warehouse.log(f"_quarantine/source={feed}", QUARANTINE, day_of="fetched_at")
+
+
+def read_quarantine(warehouse: Warehouse) -> DataFrame:
+    """Quarantined responses of every feed."""
+    full = T.StructType(QUARANTINE.fields + [T.StructField("LOAD_DATE", T.DateType()), T.StructField("source", T.StringType())])
+    return warehouse.spark.read.schema(full).parquet(warehouse.path("raw", "_quarantine")).select(
+        *QUARANTINE.fieldNames()
+    )
+
+
+def quarantine(warehouse: Warehouse, payloads: DataFrame, feed: str) -> int:
+    """Append responses of ``feed`` that yield no record to its quarantine log."""
     rows = quarantine_bad_payloads(payloads)
-    return warehouse.log("_quarantine", QUARANTINE, day_of="fetched_at").append(rows)
+    return quarantine_log(warehouse, feed).append(rows)
 
 
-def load_feed(spark: SparkSession, warehouse: Warehouse, feed: Feed, payloads: DataFrame) -> LoadResult:
+def load_feed(
+    spark: SparkSession, warehouse: Warehouse, feed: Feed, payloads: DataFrame, rebuild: bool = True
+) -> LoadResult:
     """Decode one feed's landed responses and load its raw table.
 
     ``append``: every decoded record is appended to the log (no deduplication);
     an empty batch writes nothing. ``replace``: the newest fetch that decodes
     to any record replaces the snapshot (written first, then switched); when
     nothing decodes the previous snapshot stays. The feed's marts are rebuilt
-    afterwards, even after an empty load.
+    afterwards, even after an empty load (unless ``rebuild`` is False, when the
+    caller rebuilds them).
     """
     mine = payloads.where(F.col("feed") == feed.name)
-    quarantine(warehouse, mine)
+    quarantine(warehouse, mine, feed.name)
     records = to_raw_records(feed, feed.decode(mine))
     complete = True
     if feed.write_mode == "append":
@@ -166,19 +184,33 @@ def load_feed(spark: SparkSession, warehouse: Warehouse, feed: Feed, payloads: D
             if feed.paged:
                 pages = people_pages(mine.where(F.col("fetch_id") == F.lit(top["fetch_id"])))
                 complete = bool(pages.agg(F.min("complete")).first()[0])
-    rebuilt = rebuild_marts(warehouse, feed.marts)
+    rebuilt = rebuild_marts(warehouse, feed.marts) if rebuild else tuple(feed.marts)
     return LoadResult(feed.name, feed.raw_table, action, rows, rebuilt, complete)
 
 
+def _create_raw_table(warehouse: Warehouse, feed: Feed) -> None:
+    if feed.write_mode == "append":
+        warehouse.log(feed.raw_table, feed.schema, day_of="LOAD_TS").create_if_absent()
+    else:
+        table = warehouse.snapshot("raw", feed.raw_table, feed.schema)
+        if table.current() is None:
+            table.replace(warehouse.spark.createDataFrame([], feed.schema), description=feed.description)
+
+
 def create_raw_tables(warehouse: Warehouse, feeds: Sequence[Feed]) -> None:
-    """Create every raw table that does not exist yet, typed and empty."""
-    for feed in feeds:
-        if feed.write_mode == "append":
-            warehouse.log(feed.raw_table, feed.schema, day_of="LOAD_TS").create_if_absent()
-        else:
-            table = warehouse.snapshot("raw", feed.raw_table, feed.schema)
-            if table.current() is None:
-                table.replace(warehouse.spark.createDataFrame([], feed.schema), description=feed.description)
+    """Create every raw table and quarantine log that does not exist yet, typed and empty."""
+    _in_parallel(
+        [lambda f=f: _create_raw_table(warehouse, f) for f in feeds]
+        + [lambda f=f: quarantine_log(warehouse, f.name).create_if_absent() for f in feeds]
+    )
+
+
+def _in_parallel(tasks):
+    """Run independent Spark actions from a few threads; results in task order."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(len(tasks), 4)) as pool:
+        return list(pool.map(lambda t: t(), tasks))
 
 
 RESULT_SCHEMA = (
@@ -190,12 +222,17 @@ RESULT_SCHEMA = (
 def refresh_feeds(spark: SparkSession, warehouse: Warehouse, specs: DataFrame, payloads: DataFrame) -> DataFrame:
     """Entry job: load every configured feed in its mode and rebuild its marts.
 
-    Raw tables are created first if absent. Returns one row per feed:
-    ``feed, raw_table, action, rows_written, marts_rebuilt, complete``.
+    Raw tables are created first if absent. Feeds load different tables, so
+    their loads run concurrently; then every mart some feed lists is rebuilt
+    once, after all loads, so a mart that reads several raw tables (the roster
+    reads people and presence) sees this run's loads. Returns one row per
+    feed: ``feed, raw_table, action, rows_written, marts_rebuilt, complete``.
     """
     feeds = feeds_from_specs(specs)
     create_raw_tables(warehouse, feeds)
-    results = [load_feed(spark, warehouse, feed, payloads) for feed in feeds]
+    results = _in_parallel([lambda f=f: load_feed(spark, warehouse, f, payloads, rebuild=False) for f in feeds])
+    marts = list(dict.fromkeys(m for f in feeds for m in f.marts))
+    _in_parallel([lambda m=m: rebuild_marts(warehouse, [m]) for m in marts])
     rows = [(r.feed, r.raw_table, r.action, r.rows_written, list(r.marts_rebuilt), r.complete) for r in results]
     return spark.createDataFrame(rows, RESULT_SCHEMA)
 

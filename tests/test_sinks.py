@@ -86,7 +86,7 @@ def test_refresh_feeds_modes(spark, warehouse):
     log = marts.raw_position_log(warehouse).read()
     assert sorted(r["LOAD_TS"] for r in log.collect()) == [dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1, 5)]
     assert marts.read_mart(warehouse, "track_metrics").count() == 1
-    quarantined = warehouse.log("_quarantine", feeds.QUARANTINE, day_of="fetched_at").read()
+    quarantined = feeds.read_quarantine(warehouse)
     assert {r["reason"] for r in quarantined.collect()} == {"http_status", "no_records"}
 
     again = {r["feed"]: r for r in feeds.refresh_feeds(spark, warehouse, specs, landed.where("feed = 'presence'")).collect()}
