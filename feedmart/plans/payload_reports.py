@@ -68,10 +68,8 @@ def quarantine_bad_payloads(payloads: DataFrame) -> DataFrame:
     base = payloads.select("fetch_id", "page_no", "feed", "status", "body", "fetched_at")
     others = unpaged_quarantine(base.where(F.col("feed") != "people"))
     generic = _failure_reason(F.col("status"), F.col("body"))
-    pages = people_pages(payloads).select(
-        "fetch_id", "page_no", "results_null", "read", F.col("records").alias("_records")
-    )
-    adds_nothing = F.col("_records").isNull() | (F.size("_records") == 0)
+    pages = people_pages(payloads).select("fetch_id", "page_no", "results_null", "read", "n_records")
+    adds_nothing = F.col("n_records") == 0
     people = (
         base.where(F.col("feed") == "people")
         .join(pages, ["fetch_id", "page_no"])

@@ -156,7 +156,36 @@ def _json_present(v: Column, path: str) -> Column:
     return F.when(value.isNotNull() & ~F.is_variant_null(value), value)
 
 
-def people_pages(payloads: DataFrame) -> DataFrame:
+def _people_page_flags(payloads: DataFrame) -> DataFrame:
+    """One narrow row per distinct page of each ``people`` fetch.
+
+    Columns: ``fetch_id, page_no, fetched_at, status, ok, results_null,
+    n_records, last``. Copies of a page are identical, so a hash aggregate on
+    the page key removes them; bodies are parsed here once and not carried.
+    """
+    v = F.try_parse_json(F.col("body"))
+    records = F.try_variant_get(v, "$.results", "array<variant>")
+    per_row = classify_payloads(payloads.where(F.col("feed") == "people")).select(
+        "fetch_id",
+        "page_no",
+        "fetched_at",
+        "status",
+        "ok",
+        (F.col("ok") & F.is_variant_null(F.variant_get(v, "$.results", "variant"))).alias("results_null"),
+        F.when(F.col("ok") & records.isNotNull(), F.size(records)).otherwise(F.lit(0)).alias("n_records"),
+        (F.col("ok") & (F.coalesce(F.try_variant_get(v, "$.next", "string"), F.lit("")) == "")).alias("last"),
+    )
+    return per_row.groupBy("fetch_id", "page_no").agg(
+        F.max("fetched_at").alias("fetched_at"),
+        F.max("status").alias("status"),
+        F.max("ok").alias("ok"),
+        F.max("results_null").alias("results_null"),
+        F.max("n_records").alias("n_records"),
+        F.max("last").alias("last"),
+    )
+
+
+def people_pages(payloads: DataFrame, materialize: bool = True) -> DataFrame:
     """Each distinct page of every ``people`` fetch, with how the fetch reads it.
 
     Pages are read in ``page_no`` order from 1. Reading stops, adding nothing
@@ -165,41 +194,31 @@ def people_pages(payloads: DataFrame) -> DataFrame:
     reading goes on; a page whose ``next`` is missing, NULL or empty is the
     last one read. Instead of walking pages one by one, the stop page of each
     fetch is ``least(first bad page, first missing page, first last page + 1)``
-    from per-fetch aggregates, so the work is a few aggregations and joins on
-    ``fetch_id`` whatever the number of pages.
+    from per-fetch aggregates and an anti join, so the work is a few
+    aggregations and joins on ``fetch_id`` whatever the number of pages.
+
+    The narrow per-page flags feed several branches; with ``materialize`` they
+    are computed once and their lineage cut with a reliable checkpoint in
+    ``spark.checkpoint.dir``, so bodies are not parsed once per branch.
 
-    Columns: ``fetch_id, page_no, fetched_at, ok, results_null, records``
-    (array of record variants), ``read``, ``stop_page`` and ``complete``.
+    Columns: ``fetch_id, page_no, fetched_at, status, ok, results_null,
+    n_records, read, stop_page, pages_landed, complete``.
     """
-    v = F.try_parse_json(F.col("body"))
-    pages = (
-        classify_payloads(payloads.where(F.col("feed") == "people"))
-        .dropDuplicates(["fetch_id", "page_no"])
-        .select(
-            "fetch_id",
-            "page_no",
-            "fetched_at",
-            "status",
-            "ok",
-            (F.col("ok") & F.is_variant_null(F.variant_get(v, "$.results", "variant"))).alias(
-                "results_null"
-            ),
-            F.when(F.col("ok"), F.try_variant_get(v, "$.results", "array<variant>")).alias("records"),
-            F.when(F.col("ok"), F.coalesce(F.try_variant_get(v, "$.next", "string"), F.lit("")) == "")
-            .otherwise(F.lit(False))
-            .alias("_last"),
-        )
-    )
+    flags = _people_page_flags(payloads)
+    if materialize:
+        from feedmart.session import checkpoint_root
+
+        checkpoint_root(payloads.sparkSession)
+        flags = flags.checkpoint(eager=True)
     bad = ~F.col("ok") | F.col("results_null")
-    per_fetch = pages.groupBy("fetch_id").agg(
-        F.max("fetched_at").alias("_fetch_at"),
+    per_fetch = flags.groupBy("fetch_id").agg(
         F.min(F.when(bad, F.col("page_no"))).alias("_first_bad"),
-        F.min(F.when(~bad & F.col("_last"), F.col("page_no"))).alias("_first_last"),
-        F.countDistinct("page_no").alias("pages_landed"),
+        F.min(F.when(~bad & F.col("last"), F.col("page_no"))).alias("_first_last"),
+        F.count(F.lit(1)).alias("pages_landed"),
     )
-    landed = pages.select("fetch_id", F.col("page_no").alias("_missing"))
-    candidates = pages.select("fetch_id", (F.col("page_no") + 1).alias("_missing")).unionByName(
-        pages.select("fetch_id", F.lit(1).alias("_missing"))
+    landed = flags.select("fetch_id", F.col("page_no").alias("_missing"))
+    candidates = flags.select("fetch_id", (F.col("page_no") + 1).alias("_missing")).unionByName(
+        flags.select("fetch_id", F.lit(1).alias("_missing"))
     )
     first_missing = (
         candidates.join(landed, ["fetch_id", "_missing"], "left_anti")
@@ -217,9 +236,9 @@ def people_pages(payloads: DataFrame) -> DataFrame:
         ).alias("complete"),
     )
     return (
-        pages.join(stops, "fetch_id")
+        flags.join(stops, "fetch_id")
         .withColumn("read", (F.col("page_no") >= 1) & (F.col("page_no") < F.col("stop_page")))
-        .drop("_last")
+        .drop("last")
     )
 
 
@@ -244,11 +263,20 @@ def decode_people_pages(payloads: DataFrame, pages: DataFrame | None = None) ->
 
     One row per element of ``results`` on each read page, repeated records
     kept. ``STATUS``, ``TYPE`` and ``AGENCY`` hold the JSON text of those
-    objects; dates and timestamps are parsed from ISO text in UTC.
+    objects; dates and timestamps are parsed from ISO text in UTC. Bodies are
+    parsed here only for read pages, and one copy of each page is kept.
     """
     pages = people_pages(payloads) if pages is None else pages
-    exploded = pages.where(F.col("read")).select(
-        "fetch_id", "page_no", F.explode("records").alias("_rec"), "fetched_at"
+    read = pages.where(F.col("read")).select("fetch_id", "page_no")
+    bodies = (
+        payloads.where(F.col("feed") == "people")
+        .select("fetch_id", "page_no", "body", "fetched_at")
+        .join(read, ["fetch_id", "page_no"], "left_semi")
+        .dropDuplicates(["fetch_id", "page_no"])
+    )
+    v = F.try_parse_json(F.col("body"))
+    exploded = bodies.select(
+        "fetch_id", "page_no", F.explode(F.try_variant_get(v, "$.results", "array<variant>")).alias("_rec"), "fetched_at"
     )
     return exploded.select(
         "fetch_id", "page_no", *people_record_columns(F.col("_rec")), "fetched_at"
@@ -262,8 +290,6 @@ def people_fetch_completeness(payloads: DataFrame) -> DataFrame:
         F.max("fetched_at").alias("fetched_at"),
         F.max("pages_landed").alias("pages_landed"),
         F.count(F.when(F.col("read"), 1)).alias("pages_read"),
-        F.coalesce(
-            F.sum(F.when(F.col("read") & F.col("records").isNotNull(), F.size("records"))), F.lit(0)
-        ).cast("long").alias("records"),
+        F.coalesce(F.sum(F.when(F.col("read"), F.col("n_records"))), F.lit(0)).cast("long").alias("records"),
         F.max("complete").alias("complete"),
     )
