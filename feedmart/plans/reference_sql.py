@@ -16,14 +16,18 @@ _PLACEHOLDER = re.compile(r"\{([a-z_]+)\}")
 
 
 def sql_names() -> list[str]:
-    """Jobs that have reference SQL."""
+    """Jobs that have reference SQL (files starting with ``_`` are shared parts)."""
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
+
+
+def _part_names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
 def reference_sql(name: str) -> str:
     """The reference SQL of job ``name``, with embedded jobs expanded."""
     text = (SQL_DIR / f"{name}.sql").read_text()
-    known = set(sql_names())
+    known = set(_part_names())
 
     def expand(match: re.Match) -> str:
         inner = match.group(1)

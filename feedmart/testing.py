@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import json
 import math
 
 import numpy as np
@@ -48,6 +49,11 @@ def _norm_value(v, digits: int):
         return tuple(v.tolist())
     if isinstance(v, np.generic):
         return _norm_value(v.item(), digits)
+    if isinstance(v, str) and v[:1] in "{[":
+        try:
+            return json.dumps(json.loads(v), sort_keys=True, separators=(",", ":"))
+        except ValueError:
+            return v
     if isinstance(v, list):
         return tuple(v)
     try:
