@@ -1,9 +1,11 @@
 """Reference SQL (DuckDB dialect) that states what several jobs return.
 
-Each ``<job>.sql`` file beside this module computes the job's result
-directly over the raw tables, registered as views under their own names. A
-file may embed another job's SQL as ``{job}``. Tests compare every job that
-has such a file with DuckDB's answer.
+Each ``<job>.sql`` file beside the job's code (this folder for batch jobs,
+``feedmart/streaming`` for streams, whose answer is their batch form's once
+all input is processed) computes the job's result directly over the raw
+tables, registered as views under their own names. A file may embed another
+job's SQL as ``{job}``. Tests compare every job that has such a file with
+DuckDB's answer.
 """
 
 from __future__ import annotations
@@ -12,21 +14,26 @@ import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent
+SQL_DIRS = (SQL_DIR, SQL_DIR.parent / "streaming")
 _PLACEHOLDER = re.compile(r"\{([a-z_]+)\}")
 
 
 def sql_names() -> list[str]:
     """Jobs that have reference SQL (files starting with ``_`` are shared parts)."""
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
+    return sorted(name for name in _files() if not name.startswith("_"))
+
+
+def _files() -> dict[str, Path]:
+    return {p.stem: p for folder in SQL_DIRS for p in folder.glob("*.sql")}
 
 
 def _part_names() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+    return sorted(_files())
 
 
 def reference_sql(name: str) -> str:
     """The reference SQL of job ``name``, with embedded jobs expanded."""
-    text = (SQL_DIR / f"{name}.sql").read_text()
+    text = _files()[name].read_text()
     known = set(_part_names())
 
     def expand(match: re.Match) -> str:
