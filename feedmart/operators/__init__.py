@@ -2,11 +2,17 @@
 
 from feedmart.operators.relational import (
     at_max,
+    cast_columns,
+    filter_flag,
     filter_not_null,
+    first_row,
     latest_per_key,
+    latest_rows,
     page_count,
     paginate,
     project_rename,
+    row_count,
+    sort_desc,
 )
 from feedmart.operators.sequence import (
     DEFAULT_ROWS_PER_BUCKET,
@@ -18,12 +24,18 @@ from feedmart.operators.sequence import (
 __all__ = [
     "DEFAULT_ROWS_PER_BUCKET",
     "at_max",
+    "cast_columns",
+    "filter_flag",
     "filter_not_null",
+    "first_row",
     "lag_struct",
     "latest_per_key",
+    "latest_rows",
     "page_count",
     "paginate",
     "project_rename",
+    "row_count",
     "running_max_with_carry",
     "sequence_buckets",
+    "sort_desc",
 ]

@@ -13,6 +13,11 @@ def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.select(*[F.col(src).alias(dst) for dst, src in mapping.items()])
 
 
+def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Cast the named columns (e.g. ``{"LATITUDE": "double"}``), keeping order."""
+    return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])
+
+
 def filter_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Keep rows where every named column is non-null (NaN counts as a value)."""
     cond = F.lit(True)
@@ -21,6 +26,33 @@ def filter_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
+def filter_flag(df: DataFrame, col: str, show_all: bool = False) -> DataFrame:
+    """Rows whose boolean ``col`` is true, or every row when ``show_all``."""
+    return df if show_all else df.where(F.col(col))
+
+
+def sort_desc(df: DataFrame, col: str, tiebreak: Sequence[str] = ()) -> DataFrame:
+    """Newest first, NULL treated as the largest value, then ``tiebreak`` descending."""
+    return df.orderBy(F.col(col).desc_nulls_first(), *[F.col(c).desc() for c in tiebreak])
+
+
+def latest_rows(df: DataFrame, col: str, n: int = 1, tiebreak: Sequence[str] = ()) -> DataFrame:
+    """The ``n`` rows with the greatest non-null ``col`` (a top-k, planned as
+    ``TakeOrderedAndProject``: each partition keeps its own best ``n``)."""
+    order = [F.col(col).desc(), *[F.col(c).desc() for c in tiebreak]]
+    return df.where(F.col(col).isNotNull()).orderBy(*order).limit(n)
+
+
+def first_row(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """The first row under ``order``; empty input gives no row."""
+    return df.orderBy(*order).limit(1)
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """One row, ``row_count``: the number of rows (0 for empty input)."""
+    return df.agg(F.count(F.lit(1)).alias("row_count"))
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Column]) -> DataFrame:
     """First row of each key under ``order`` (e.g. newest load first).
 

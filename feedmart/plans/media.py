@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions import media_url
-from feedmart.operators import at_max, latest_per_key
+from feedmart.operators import at_max, first_row, latest_per_key
 
 STAGE_MEDIA_COLUMNS = [
     "COPYRIGHT",
@@ -53,9 +53,9 @@ def media_of_the_day(latest: DataFrame) -> DataFrame:
     The item is picked by ``TITLE`` then ``URL`` so the answer is stable;
     ``DISPLAY_URL`` is the image URL for images, the URL for videos, else NULL.
     """
-    pick = latest.orderBy(
-        F.col("TITLE").asc_nulls_last(), F.col("URL").asc_nulls_last(), F.col("LOAD_TS").desc()
-    ).limit(1)
+    pick = first_row(
+        latest, [F.col("TITLE").asc_nulls_last(), F.col("URL").asc_nulls_last(), F.col("LOAD_TS").desc()]
+    )
     return pick.withColumn("DISPLAY_URL", media_url("MEDIA_TYPE", "IMAGE_URL", "URL"))
 
 

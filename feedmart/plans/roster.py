@@ -17,7 +17,7 @@ from feedmart.functions import (
     non_empty,
     normalize_key,
 )
-from feedmart.operators import at_max, latest_per_key, page_count, paginate
+from feedmart.operators import at_max, filter_flag, latest_per_key, page_count, paginate
 from feedmart.schemas import PEOPLE_OBJECT_FIELDS, PEOPLE_RECORD_FIELDS
 
 ROSTER_COLUMNS = [
@@ -116,7 +116,7 @@ def roster_page(mart: DataFrame, show_all: bool = False, page: int = 0, size: in
     """Roster view: everyone up now (unpaged), or page ``page`` of the whole
     roster ordered by ``ASTRONAUT_ID``."""
     if not show_all:
-        return mart.where(F.col("IS_IN_SPACE"))
+        return filter_flag(mart, "IS_IN_SPACE")
     return paginate(mart, [F.col("ASTRONAUT_ID").asc()], page, size).select(*ROSTER_COLUMNS)
 
 

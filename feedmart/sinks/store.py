@@ -199,3 +199,14 @@ class Warehouse:
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
+
+    def scan(self, layer: str, name: str, schema: T.StructType | None = None, day_of: str = "LOAD_TS") -> DataFrame:
+        """Read a table by logical name: a published view (``layer="views"``), a
+        stored snapshot or mart, or an append-only log (``layer="log"``)."""
+        if layer == "views":
+            return self.spark.table(name)
+        if layer == "log":
+            if schema is None:
+                raise ValueError("reading a log needs its schema")
+            return self.log(name, schema, day_of).read()
+        return self.snapshot(layer, name, schema).read()
