@@ -5,8 +5,9 @@ key to one task, and an unpartitioned ``lag`` sends the whole table to one
 task. Here each key is cut into consecutive time buckets, sized from a cheap
 per-key count so that no bucket holds much more than ``rows_per_bucket`` rows:
 
-1. ``groupBy(key)`` gives count and time range per key (partial aggregation,
-   one row per key, broadcast by adaptive execution when small).
+1. ``groupBy(key)`` gives count and time range per key (partial aggregation);
+   only keys larger than a bucket are kept, a table small enough for
+   adaptive execution to broadcast into the scan.
 2. The window runs over ``(key, bucket)``, so a hot key is spread over many
    tasks while an ordinary key stays in a single bucket.
 3. The last row of each bucket is found with ``max(struct)`` and carried to the
@@ -49,27 +50,38 @@ def sequence_buckets(
     Buckets follow ``time_col`` order within a key, so every row of bucket
     ``b`` comes before every row of bucket ``b + 1``. Keys must be non-null.
     Also adds ``_seq_buckets``, the number of buckets of the row's key.
+
+    Only keys with more than ``rows_per_bucket`` rows are cut; there are at
+    most ``rows / rows_per_bucket`` of them, so the table of their bucket
+    widths stays small and adaptive execution broadcasts it into the scan.
+    Every other key keeps a single bucket and needs no lookup.
     """
     t = F.unix_micros(F.col(time_col))
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_seq_n"),
-        F.min(t).alias("_seq_t0"),
-        F.max(t).alias("_seq_t1"),
+    stats = (
+        df.groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("_seq_n"),
+            F.min(t).alias("_seq_t0"),
+            F.max(t).alias("_seq_t1"),
+        )
+        .where(F.col("_seq_n") > F.lit(int(rows_per_bucket)))
     )
-    n_buckets = F.greatest(F.lit(1), F.ceil(F.col("_seq_n") / F.lit(int(rows_per_bucket))))
-    stats = stats.select(
+    n_buckets = F.ceil(F.col("_seq_n") / F.lit(int(rows_per_bucket)))
+    hot = stats.select(
         *keys,
         "_seq_t0",
-        n_buckets.cast("long").alias(_BUCKETS),
+        n_buckets.cast("long").alias("_seq_hot_buckets"),
         (F.floor((F.col("_seq_t1") - F.col("_seq_t0")) / n_buckets) + 1).alias("_seq_width"),
     )
-    bucket = F.when(F.col(_BUCKETS) == 1, F.lit(0).cast("long")).otherwise(
+    n = F.coalesce(F.col("_seq_hot_buckets"), F.lit(1).cast("long"))
+    bucket = F.when(F.col("_seq_hot_buckets").isNull(), F.lit(0).cast("long")).otherwise(
         F.floor((t - F.col("_seq_t0")) / F.col("_seq_width")).cast("long")
     )
     return (
-        df.join(stats, list(keys))
+        df.join(hot, list(keys), "left")
         .withColumn(BUCKET, bucket)
-        .drop("_seq_t0", "_seq_width")
+        .withColumn(_BUCKETS, n)
+        .drop("_seq_t0", "_seq_width", "_seq_hot_buckets")
     )
 
 

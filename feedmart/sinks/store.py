@@ -169,10 +169,12 @@ class AppendLog:
         empty.write.mode("errorifexists").partitionBy(self.day_col).parquet(self.path)
         return True
 
-    def read(self) -> DataFrame:
-        """The log's rows with exactly the declared columns."""
+    def read(self, with_day: bool = False) -> DataFrame:
+        """The log's rows with exactly the declared columns (plus the day
+        partition column when ``with_day``, for partition pruning)."""
         full = T.StructType(self.schema.fields + [T.StructField(self.day_col, T.DateType())])
-        return self.spark.read.schema(full).parquet(self.path).select(*self.schema.fieldNames())
+        rows = self.spark.read.schema(full).parquet(self.path)
+        return rows if with_day else rows.select(*self.schema.fieldNames())
 
     def append(self, df: DataFrame) -> int:
         """Append ``df`` (no deduplication); returns rows written."""
