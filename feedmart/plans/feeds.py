@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from feedmart.plans.load import apply_timestamp_specs, conform_to_schema, stamp_load_ts, uppercase_columns
 from feedmart.plans.marts import rebuild_marts
-from feedmart.plans.payload_reports import quarantine_bad_payloads
+from feedmart.plans.payload_reports import quarantine_bad_payloads, unpaged_quarantine
 from feedmart.schemas import MEDIA, PEOPLE, POSITION_LOG, PRESENCE
 from feedmart.sinks import Warehouse
 from feedmart.sources.payloads import (
@@ -144,7 +144,8 @@ def read_quarantine(warehouse: Warehouse) -> DataFrame:
 
 def quarantine(warehouse: Warehouse, payloads: DataFrame, feed: str) -> int:
     """Append responses of ``feed`` that yield no record to its quarantine log."""
-    rows = quarantine_bad_payloads(payloads)
+    mine = payloads.where(F.col("feed") == feed)
+    rows = quarantine_bad_payloads(mine) if feed == "people" else unpaged_quarantine(mine)
     return quarantine_log(warehouse, feed).append(rows)
 
 
@@ -161,29 +162,30 @@ def load_feed(
     caller rebuilds them).
     """
     mine = payloads.where(F.col("feed") == feed.name)
-    quarantine(warehouse, mine, feed.name)
-    records = to_raw_records(feed, feed.decode(mine))
-    complete = True
-    if feed.write_mode == "append":
-        log = warehouse.log(feed.raw_table, feed.schema, day_of="LOAD_TS")
-        log.create_if_absent()
-        if records.isEmpty():
-            action, rows = "unchanged", 0
-        else:
-            action, rows = "appended", log.append(records.drop("fetch_id"))
-    else:
+
+    def load() -> tuple[str, int, bool]:
+        records = to_raw_records(feed, feed.decode(mine))
+        if feed.write_mode == "append":
+            log = warehouse.log(feed.raw_table, feed.schema, day_of="LOAD_TS")
+            log.create_if_absent()
+            if records.isEmpty():
+                return "unchanged", 0, True
+            return "appended", log.append(records.drop("fetch_id")), True
         top = newest_fetch(records)
         if top is None:
-            action, rows = "unchanged", 0
-        else:
-            chosen = records.where(F.col("fetch_id") == F.lit(top["fetch_id"])).drop("fetch_id")
-            rows = warehouse.snapshot("raw", feed.raw_table, feed.schema).replace(
-                chosen, description=feed.description, source=f"fetch {top['fetch_id']}"
-            )
-            action = "replaced"
-            if feed.paged:
-                pages = people_pages(mine.where(F.col("fetch_id") == F.lit(top["fetch_id"])))
-                complete = bool(pages.agg(F.min("complete")).first()[0])
+            return "unchanged", 0, True
+        chosen = records.where(F.col("fetch_id") == F.lit(top["fetch_id"])).drop("fetch_id")
+        rows = warehouse.snapshot("raw", feed.raw_table, feed.schema).replace(
+            chosen, description=feed.description, source=f"fetch {top['fetch_id']}"
+        )
+        complete = True
+        if feed.paged:
+            pages = people_pages(mine.where(F.col("fetch_id") == F.lit(top["fetch_id"])))
+            complete = bool(pages.agg(F.min("complete")).first()[0])
+        return "replaced", rows, complete
+
+    # The quarantine log and the raw table are separate folders: write both at once.
+    _, (action, rows, complete) = _in_parallel([lambda: quarantine(warehouse, mine, feed.name), load])
     rebuilt = rebuild_marts(warehouse, feed.marts) if rebuild else tuple(feed.marts)
     return LoadResult(feed.name, feed.raw_table, action, rows, rebuilt, complete)
 

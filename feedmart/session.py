@@ -29,17 +29,19 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Stored marts, snapshots and streaming checkpoints live below it, so every
-    executor sees the same files. A session running in local mode without the
-    setting gets a fresh temporary folder; on a cluster the setting is
-    required, since a machine-local folder would not be shared.
+    Stored marts, snapshots, streaming checkpoints and ``DataFrame.checkpoint``
+    files live below it, so every executor sees the same files. A session
+    running in local mode without the setting gets a fresh temporary folder;
+    on a cluster the setting is required, since a machine-local folder would
+    not be shared.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context_dir = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        context_dir = None
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+        root = context_dir
     if not root:
         master = spark.conf.get("spark.master", "")
         if not master.startswith("local"):
@@ -47,8 +49,9 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
             )
         root = tempfile.mkdtemp(prefix="feedmart-")
-        spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
+    if not context_dir:
+        spark.sparkContext.setCheckpointDir(root)
     return str(root).rstrip("/")
 
 
