@@ -172,6 +172,29 @@ def unmatched_presence_names(people: DataFrame, presence: DataFrame) -> DataFram
     )
 
 
+def presence_match_rate(people: DataFrame, presence: DataFrame) -> DataFrame:
+    """Per presence load: distinct listed name keys, how many match a roster
+    name, how many the roster join loses, and the matched share (NULL for a
+    load that lists no named person)."""
+    loads = _upper(presence).select("LOAD_TS").distinct()
+    members = keyed_presence(presence).select("LOAD_TS", "name_key").distinct()
+    known = _people_keys(people).select("name_key").distinct().withColumn("_known", F.lit(True))
+    per_load = (
+        members.join(known, "name_key", "left")
+        .groupBy("LOAD_TS")
+        .agg(F.count(F.lit(1)).alias("listed"), F.count("_known").alias("matched"))
+    )
+    listed = F.coalesce(F.col("listed"), F.lit(0).cast("long"))
+    matched = F.coalesce(F.col("matched"), F.lit(0).cast("long"))
+    return loads.join(per_load, "LOAD_TS", "left").select(
+        F.col("LOAD_TS").alias("load_ts"),
+        listed.alias("listed"),
+        matched.alias("matched"),
+        (listed - matched).alias("unmatched"),
+        F.when(listed > 0, matched / listed).alias("match_share"),
+    )
+
+
 def ambiguous_roster_names(people: DataFrame) -> DataFrame:
     """Name keys held by two or more distinct person ids, with the sorted ids."""
     pairs = _people_keys(people).select("name_key", "ID").distinct()

@@ -251,6 +251,10 @@ def ambiguous_roster_names(spark: SparkSession, folder: str) -> DataFrame:
     return roster_models.ambiguous_roster_names(_t(spark, folder, "people"))
 
 
+def presence_match_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return roster_models.presence_match_rate(_t(spark, folder, "people"), _t(spark, folder, "presence"))
+
+
 def near_miss_name_matches(spark: SparkSession, folder: str) -> DataFrame:
     return roster_models.near_miss_name_matches(_t(spark, folder, "people"), _t(spark, folder, "presence"))
 
