@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states what several jobs return.
+"""Expected-result SQL (DuckDB dialect) that states what several jobs return.
 
 Each ``<job>.sql`` file beside the job's code (this folder for batch jobs,
 ``feedmart/streaming`` for streams, whose answer is their batch form's once
@@ -19,7 +19,7 @@ _PLACEHOLDER = re.compile(r"\{([a-z_]+)\}")
 
 
 def sql_names() -> list[str]:
-    """Jobs that have reference SQL (files starting with ``_`` are shared parts)."""
+    """Jobs that have expected-result SQL (files starting with ``_`` are shared parts)."""
     return sorted(name for name in _files() if not name.startswith("_"))
 
 
@@ -31,17 +31,17 @@ def _part_names() -> list[str]:
     return sorted(_files())
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL of job ``name``, with embedded jobs expanded."""
+def expected_sql(name: str) -> str:
+    """The expected-result SQL of job ``name``, with embedded jobs expanded."""
     text = _files()[name].read_text()
     known = set(_part_names())
 
     def expand(match: re.Match) -> str:
         inner = match.group(1)
-        return reference_sql(inner) if inner in known else match.group(0)
+        return expected_sql(inner) if inner in known else match.group(0)
 
     return _PLACEHOLDER.sub(expand, text)
 
 
-def all_reference_sql() -> dict[str, str]:
-    return {name: reference_sql(name) for name in sql_names()}
+def all_expected_sql() -> dict[str, str]:
+    return {name: expected_sql(name) for name in sql_names()}

@@ -1,6 +1,6 @@
 """Decode landed API responses into typed records.
 
-All decoders start from one verdict, ``ok`` (see :func:`classify_payloads`),
+All decoders start from one usability flag, ``ok`` (see :func:`classify_payloads`),
 and parse each body once into a ``VARIANT`` with ``try_parse_json``; fields are
 then read with ``try_variant_get``, so a spoiled field yields NULL rather than
 failing the job. Everything stays in JVM expressions; nothing is collected.
