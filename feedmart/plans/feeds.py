@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from feedmart.plans.load import apply_timestamp_specs, conform_to_schema, stamp_load_ts, uppercase_columns
 from feedmart.plans.marts import rebuild_marts
-from feedmart.plans.payload_reports import quarantine_bad_payloads, unpaged_quarantine
+from feedmart.plans.payload_reports import failed_responses, quarantine_bad_payloads, unpaged_quarantine
 from feedmart.schemas import MEDIA, PEOPLE, POSITION_LOG, PRESENCE
 from feedmart.sinks import Warehouse
 from feedmart.sources.payloads import (
@@ -142,10 +142,20 @@ def read_quarantine(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def quarantine(warehouse: Warehouse, payloads: DataFrame, feed: str) -> int:
-    """Append responses of ``feed`` that yield no record to its quarantine log."""
+def quarantine(warehouse: Warehouse, payloads: DataFrame, feed: str, builtin_rules: bool = True) -> int:
+    """Append responses of ``feed`` that yield no record to its quarantine log.
+
+    With ``builtin_rules`` the built-in decoder's own reasons apply (missing
+    fields, empty lists, pages after a stop); a user's decoder gets only the
+    transport, HTTP and JSON failures.
+    """
     mine = payloads.where(F.col("feed") == feed)
-    rows = quarantine_bad_payloads(mine) if feed == "people" else unpaged_quarantine(mine)
+    if not builtin_rules:
+        rows = failed_responses(mine)
+    elif feed == "people":
+        rows = quarantine_bad_payloads(mine)
+    else:
+        rows = unpaged_quarantine(mine)
     return quarantine_log(warehouse, feed).append(rows)
 
 
@@ -185,7 +195,10 @@ def load_feed(
         return "replaced", rows, complete
 
     # The quarantine log and the raw table are separate folders: write both at once.
-    _, (action, rows, complete) = _in_parallel([lambda: quarantine(warehouse, mine, feed.name), load])
+    builtin_rules = BUILTIN.get(feed.name, (None,))[0] is feed.decode
+    _, (action, rows, complete) = _in_parallel(
+        [lambda: quarantine(warehouse, mine, feed.name, builtin_rules), load]
+    )
     rebuilt = rebuild_marts(warehouse, feed.marts) if rebuild else tuple(feed.marts)
     return LoadResult(feed.name, feed.raw_table, action, rows, rebuilt, complete)
 

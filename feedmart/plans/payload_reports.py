@@ -87,6 +87,14 @@ def quarantine_bad_payloads(payloads: DataFrame) -> DataFrame:
     return others.unionByName(people.select(*cols).where(F.col("reason").isNotNull()))
 
 
+def failed_responses(payloads: DataFrame) -> DataFrame:
+    """Quarantine rows for transport, HTTP and JSON failures only: the rules
+    that hold whatever decoder a feed uses."""
+    return payloads.withColumn("reason", _failure_reason(F.col("status"), F.col("body"))).where(
+        F.col("reason").isNotNull()
+    ).select("fetch_id", "page_no", "feed", "status", "fetched_at", "reason")
+
+
 def unpaged_quarantine(payloads: DataFrame) -> DataFrame:
     """Quarantine rows of the unpaged feeds; row by row, so it also runs on a stream."""
     generic = _failure_reason(F.col("status"), F.col("body"))

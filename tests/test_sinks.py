@@ -128,3 +128,49 @@ def test_incremental_runs_equal_full_rebuild(spark, warehouse, data_root):
     restarted.run(1, runs[1])
     restarted.run(2, runs[2])
     assert spark_rows(restarted.mart())[0] == spark_rows(track_metrics(fixes))[0]
+
+
+def test_custom_feed_round_trip(spark, warehouse):
+    # Made-up presence responses for the test, one of them failed.
+    landed = payload_rows(
+        spark,
+        [
+            (1, 1, "presence", 200, '{"number": 2, "message": "ok", "people": [{"name": "A"}, {"name": "B"}]}', T0),
+            (2, 1, "presence", 200, '{"number": 5, "people": []}', T0.replace(day=2)),
+            (3, 1, "presence", 503, "busy", T0.replace(day=2)),
+            (4, 1, "media", 200, '{"title": "t"}', T0),
+        ],
+    )
+    feed = feeds.headcount_feed()
+    result = feeds.load_feed(spark, warehouse, feed, landed)
+    assert (result.action, result.rows_written, result.marts_rebuilt) == ("appended", 2, ("headcount_daily",))
+    rows = sorted(
+        (r["NUMBER"], r["LISTED"], r["MESSAGE"])
+        for r in warehouse.log(feed.raw_table, feed.schema, day_of="LOAD_TS").read().collect()
+    )
+    assert rows == [(2, 2, "ok"), (5, 0, None)]
+    daily = {r["day"]: r["max_number"] for r in marts.read_mart(warehouse, "headcount_daily").collect()}
+    assert daily == {dt.date(2024, 1, 1): 2, dt.date(2024, 1, 2): 5}
+    assert [r["reason"] for r in feeds.read_quarantine(warehouse).collect()] == ["http_status"]
+
+
+def test_build_marts_describes_models(spark, warehouse, data_root):
+    folder = f"{data_root}/sf0.001"
+    counts = {
+        r["model"]: (r["kind"], r["row_count"])
+        for r in marts.build_marts(
+            spark,
+            warehouse,
+            spark.read.parquet(f"{folder}/position_fixes.parquet"),
+            spark.read.parquet(f"{folder}/media.parquet"),
+            spark.read.parquet(f"{folder}/people.parquet"),
+            spark.read.parquet(f"{folder}/presence.parquet"),
+        ).collect()
+    }
+    assert [k for k, _ in counts.values()].count("view") == 3 and len(counts) == 6
+    assert counts["track_metrics"][1] == marts.read_mart(warehouse, "track_metrics").count()
+    view_field = spark.table("stage_media").schema["IMAGE_URL"]
+    assert "comment" in view_field.metadata
+    assert "comment" in marts.read_mart(warehouse, "roster").schema["IS_IN_SPACE"].metadata
+    docs = warehouse.snapshot("meta", "docs").read()
+    assert docs.where("column_name IS NULL").count() == 6
