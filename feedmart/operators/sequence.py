@@ -30,6 +30,7 @@ DEFAULT_ROWS_PER_BUCKET = 2_000_000
 
 BUCKET = "_seq_bucket"
 _BUCKETS = "_seq_buckets"
+_ORDER = "_seq_ord"
 _CONST_KEY = "_seq_key"
 
 
@@ -44,19 +45,23 @@ def sequence_buckets(
     keys: Sequence[str],
     time_col: str,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    order_key: str | None = None,
 ) -> DataFrame:
-    """Add ``_seq_bucket``: consecutive time ranges of each key of bounded size.
+    """Add ``_seq_bucket``: consecutive ranges of each key of bounded size.
 
-    Buckets follow ``time_col`` order within a key, so every row of bucket
-    ``b`` comes before every row of bucket ``b + 1``. Keys must be non-null.
-    Also adds ``_seq_buckets``, the number of buckets of the row's key.
+    Buckets follow the row order within a key, so every row of bucket ``b``
+    comes before every row of bucket ``b + 1``. The ranges are cut on
+    ``order_key`` (a numeric column that sorts like the full ordering) when
+    given, else on ``time_col``; with ``order_key`` a key whose rows all share
+    one time is still split. Keys must be non-null. Also adds
+    ``_seq_buckets``, the number of buckets of the row's key.
 
     Only keys with more than ``rows_per_bucket`` rows are cut; there are at
     most ``rows / rows_per_bucket`` of them, so the table of their bucket
     widths stays small and adaptive execution broadcasts it into the scan.
     Every other key keeps a single bucket and needs no lookup.
     """
-    t = F.unix_micros(F.col(time_col))
+    t = F.col(order_key) if order_key else F.unix_micros(F.col(time_col))
     stats = (
         df.groupBy(*keys)
         .agg(
@@ -74,6 +79,7 @@ def sequence_buckets(
         (F.floor((F.col("_seq_t1") - F.col("_seq_t0")) / n_buckets) + 1).alias("_seq_width"),
     )
     n = F.coalesce(F.col("_seq_hot_buckets"), F.lit(1).cast("long"))
+    # Any rounding in the division is monotonic, so buckets keep the row order.
     bucket = F.when(F.col("_seq_hot_buckets").isNull(), F.lit(0).cast("long")).otherwise(
         F.floor((t - F.col("_seq_t0")) / F.col("_seq_width")).cast("long")
     )
@@ -104,13 +110,10 @@ def _order_key(df: DataFrame, order_cols: Sequence[str]) -> Column | None:
 def _bucket_last_rows(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """The last row of each ``(keys, bucket)`` as struct ``_seq_last``."""
     cols = [*order_cols, *fields]
-    key = _order_key(df, order_cols)
-    if key is None:
+    if _ORDER not in df.columns:
         rec = F.struct(*[F.col(c).alias(c) for c in cols])
         return df.groupBy(*keys, BUCKET).agg(F.max(rec).alias("_seq_last"))
-    picked = df.withColumn("_seq_ord", key).groupBy(*keys, BUCKET).agg(
-        *[F.max_by(c, "_seq_ord").alias(c) for c in cols]
-    )
+    picked = df.groupBy(*keys, BUCKET).agg(*[F.max_by(c, _ORDER).alias(c) for c in cols])
     return picked.select(*keys, BUCKET, F.struct(*[F.col(c) for c in cols]).alias("_seq_last"))
 
 
@@ -133,7 +136,10 @@ def lag_struct(
     """
     df, keys = _key_columns(df, keys)
     rec = F.struct(*[F.col(c).alias(c) for c in [*order_cols, *fields]])
-    bucketed = sequence_buckets(df, keys, order_cols[0], rows_per_bucket)
+    key = _order_key(df, order_cols)
+    if key is not None:
+        df = df.withColumn(_ORDER, key)
+    bucketed = sequence_buckets(df, keys, order_cols[0], rows_per_bucket, _ORDER if key is not None else None)
     within = Window.partitionBy(*keys, BUCKET).orderBy(*order_cols)
     lagged = bucketed.withColumn("_seq_prev", F.lag(rec).over(within))
     last = _bucket_last_rows(bucketed.where(F.col(_BUCKETS) > 1), keys, order_cols, fields)
@@ -147,6 +153,7 @@ def lag_struct(
         .withColumn(out, F.coalesce(F.col("_seq_prev"), F.col("_seq_carry")))
         .drop("_seq_prev", "_seq_carry")
     )
+    result = result.drop(_ORDER)
     if _CONST_KEY in keys:
         result = result.drop(_CONST_KEY)
     if not keep_buckets:

@@ -139,3 +139,19 @@ def test_normalized_rows_sorts_nulls():
 
     rows, cols = normalized_rows(pd.DataFrame({"a": [None, 1.0]}))
     assert rows == [(1.0,), (None,)] and cols == ["a"]
+
+
+def test_hot_object_with_one_load_time_is_still_split(spark):
+    """A backfill stamped with one load time: buckets cut on (time, fix id)."""
+    rows = [(i, 1, float(i % 7), float(i % 11), None, T_BULK) for i in range(60)]
+    rows += [(100 + i, 2, 1.0, 2.0, None, T_BULK + dt.timedelta(seconds=i)) for i in range(5)]
+    fixes = spark.createDataFrame(rows, SCHEMA)
+    from feedmart.operators.sequence import lag_struct
+
+    bucketed = lag_struct(fixes, ["track_id"], ["load_ts", "fix_id"], ["latitude"], rows_per_bucket=10, keep_buckets=True)
+    buckets = bucketed.where("track_id = 1").select("_seq_bucket").distinct().count()
+    assert buckets >= 5
+    assert spark_rows(tracks.track_metrics(fixes, rows_per_bucket=10))[0] == spark_rows(tracks.track_metrics(fixes))[0]
+
+
+T_BULK = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
