@@ -43,56 +43,67 @@ def _key_columns(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[st
 def sequence_buckets(
     df: DataFrame,
     keys: Sequence[str],
-    time_col: str,
+    order_cols: Sequence[str],
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    order_key: str | None = None,
 ) -> DataFrame:
     """Add ``_seq_bucket``: consecutive ranges of each key of bounded size.
 
-    Buckets follow the row order within a key, so every row of bucket ``b``
-    comes before every row of bucket ``b + 1``. The ranges are cut on
-    ``order_key`` (a numeric column that sorts like the full ordering) when
-    given, else on ``time_col``; with ``order_key`` a key whose rows all share
-    one time is still split. Keys must be non-null. Also adds
-    ``_seq_buckets``, the number of buckets of the row's key.
+    Buckets follow the row order within a key (``order_cols`` ascending, the
+    first a timestamp), so every row of bucket ``b`` comes before every row of
+    bucket ``b + 1``. Keys must be non-null. Also adds ``_seq_buckets``, the
+    number of buckets of the row's key.
 
     Only keys with more than ``rows_per_bucket`` rows are cut; there are at
     most ``rows / rows_per_bucket`` of them, so the table of their bucket
     widths stays small and adaptive execution broadcasts it into the scan.
     Every other key keeps a single bucket and needs no lookup.
+
+    Ranges are cut on the time in microseconds. For a ``(timestamp, bigint)``
+    ordering they are cut on ``(t - t0) * 2^k + (id - id0)`` in double
+    precision, with ``2^k`` above the key's id range: scaling by a power of two
+    is exact, so the value never decreases along the order, and rows that
+    share one time are still spread over buckets by id.
     """
-    t = F.col(order_key) if order_key else F.unix_micros(F.col(time_col))
-    stats = (
-        df.groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("_seq_n"),
-            F.min(t).alias("_seq_t0"),
-            F.max(t).alias("_seq_t1"),
-        )
-        .where(F.col("_seq_n") > F.lit(int(rows_per_bucket)))
-    )
+    t = F.unix_micros(F.col(order_cols[0]))
+    types = dict(df.dtypes)
+    with_id = len(order_cols) >= 2 and types.get(order_cols[1]) == "bigint"
+    aggs = [F.count(F.lit(1)).alias("_seq_n"), F.min(t).alias("_seq_t0"), F.max(t).alias("_seq_t1")]
+    if with_id:
+        aggs += [F.min(order_cols[1]).alias("_seq_i0"), F.max(order_cols[1]).alias("_seq_i1")]
+    stats = df.groupBy(*keys).agg(*aggs).where(F.col("_seq_n") > F.lit(int(rows_per_bucket)))
     n_buckets = F.ceil(F.col("_seq_n") / F.lit(int(rows_per_bucket)))
+    span = (F.col("_seq_t1") - F.col("_seq_t0")).cast("double")
+    extra = []
+    if with_id:
+        id_range = (F.col("_seq_i1") - F.col("_seq_i0")).cast("double") + F.lit(1.0)
+        scale = F.pow(F.lit(2.0), F.ceil(F.log2(id_range)))
+        span = span * scale + (F.col("_seq_i1") - F.col("_seq_i0")).cast("double")
+        extra = ["_seq_i0", scale.alias("_seq_scale")]
     hot = stats.select(
         *keys,
         "_seq_t0",
+        *extra,
         n_buckets.cast("long").alias("_seq_hot_buckets"),
-        (F.floor((F.col("_seq_t1") - F.col("_seq_t0")) / n_buckets) + 1).alias("_seq_width"),
+        (span / n_buckets).alias("_seq_width"),
     )
-    n = F.coalesce(F.col("_seq_hot_buckets"), F.lit(1).cast("long"))
-    # Any rounding in the division is monotonic, so buckets keep the row order.
-    bucket = F.when(F.col("_seq_hot_buckets").isNull(), F.lit(0).cast("long")).otherwise(
-        F.floor((t - F.col("_seq_t0")) / F.col("_seq_width")).cast("long")
+    position = (t - F.col("_seq_t0")).cast("double")
+    if with_id:
+        position = position * F.col("_seq_scale") + (F.col(order_cols[1]) - F.col("_seq_i0")).cast("double")
+    bucket = (
+        F.when(F.col("_seq_hot_buckets").isNull() | (F.col("_seq_width") <= 0), F.lit(0).cast("long"))
+        .otherwise(F.floor(position / F.col("_seq_width")).cast("long"))
     )
+    n = F.coalesce(F.col("_seq_hot_buckets"), F.lit(1).cast("long"))
     return (
         df.join(hot, list(keys), "left")
         .withColumn(BUCKET, bucket)
         .withColumn(_BUCKETS, n)
-        .drop("_seq_t0", "_seq_width", "_seq_hot_buckets")
+        .drop("_seq_t0", "_seq_i0", "_seq_scale", "_seq_width", "_seq_hot_buckets")
     )
 
 
 def _order_key(df: DataFrame, order_cols: Sequence[str]) -> Column | None:
-    """One hash-aggregatable sort key for ``(timestamp, bigint)`` orderings.
+    """One exact, hash-aggregatable sort key for ``(timestamp, bigint)`` orderings.
 
     ``unix_micros(ts) * 2^64 + (id + 2^63)`` as ``DECIMAL(38,0)`` sorts like the
     pair, so the last row of a bucket can be found with ``max_by`` in a hash
@@ -108,12 +119,19 @@ def _order_key(df: DataFrame, order_cols: Sequence[str]) -> Column | None:
 
 
 def _bucket_last_rows(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """The last row of each ``(keys, bucket)`` as struct ``_seq_last``."""
+    """The last row of each ``(keys, bucket)`` as struct ``_seq_last``.
+
+    Only rows of cut keys reach here, so the exact decimal order key is
+    computed for them alone.
+    """
     cols = [*order_cols, *fields]
-    if _ORDER not in df.columns:
+    key = _order_key(df, order_cols)
+    if key is None:
         rec = F.struct(*[F.col(c).alias(c) for c in cols])
         return df.groupBy(*keys, BUCKET).agg(F.max(rec).alias("_seq_last"))
-    picked = df.groupBy(*keys, BUCKET).agg(*[F.max_by(c, _ORDER).alias(c) for c in cols])
+    picked = df.withColumn(_ORDER, key).groupBy(*keys, BUCKET).agg(
+        *[F.max_by(c, _ORDER).alias(c) for c in cols]
+    )
     return picked.select(*keys, BUCKET, F.struct(*[F.col(c) for c in cols]).alias("_seq_last"))
 
 
@@ -136,10 +154,7 @@ def lag_struct(
     """
     df, keys = _key_columns(df, keys)
     rec = F.struct(*[F.col(c).alias(c) for c in [*order_cols, *fields]])
-    key = _order_key(df, order_cols)
-    if key is not None:
-        df = df.withColumn(_ORDER, key)
-    bucketed = sequence_buckets(df, keys, order_cols[0], rows_per_bucket, _ORDER if key is not None else None)
+    bucketed = sequence_buckets(df, keys, order_cols, rows_per_bucket)
     within = Window.partitionBy(*keys, BUCKET).orderBy(*order_cols)
     lagged = bucketed.withColumn("_seq_prev", F.lag(rec).over(within))
     last = _bucket_last_rows(bucketed.where(F.col(_BUCKETS) > 1), keys, order_cols, fields)
@@ -153,7 +168,6 @@ def lag_struct(
         .withColumn(out, F.coalesce(F.col("_seq_prev"), F.col("_seq_carry")))
         .drop("_seq_prev", "_seq_carry")
     )
-    result = result.drop(_ORDER)
     if _CONST_KEY in keys:
         result = result.drop(_CONST_KEY)
     if not keep_buckets:
