@@ -16,13 +16,13 @@ from feedmart.operators.relational import (
 )
 from feedmart.operators.sequence import (
     DEFAULT_ROWS_PER_BUCKET,
+    KeyedSequence,
     lag_struct,
-    running_max_with_carry,
-    sequence_buckets,
 )
 
 __all__ = [
     "DEFAULT_ROWS_PER_BUCKET",
+    "KeyedSequence",
     "at_max",
     "cast_columns",
     "filter_flag",
@@ -35,7 +35,5 @@ __all__ = [
     "paginate",
     "project_rename",
     "row_count",
-    "running_max_with_carry",
-    "sequence_buckets",
     "sort_desc",
 ]

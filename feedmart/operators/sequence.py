@@ -2,20 +2,23 @@
 
 A plain ``lag(...) over (partition by key order by ts)`` sends every row of a
 key to one task, and an unpartitioned ``lag`` sends the whole table to one
-task. Here each key is cut into consecutive time buckets, sized from a cheap
-per-key count so that no bucket holds much more than ``rows_per_bucket`` rows:
-
-1. ``groupBy(key)`` gives count and time range per key (partial aggregation);
-   only keys larger than a bucket are kept, a table small enough for
-   adaptive execution to broadcast into the scan.
-2. The window runs over ``(key, bucket)``, so a hot key is spread over many
-   tasks while an ordinary key stays in a single bucket.
-3. The last row of each bucket is found with ``max(struct)`` and carried to the
-   next non-empty bucket with a ``lag`` over the small per-bucket table, then
-   joined back on ``(key, bucket)``, the window's own partitioning, so the fact
-   rows are not shuffled again.
-
-The result is exact: the same as the single-partition window.
+task. :class:`KeyedSequence` first counts rows per key (a partial aggregate
+over the key and ordering columns only) and keeps the *hot* keys, those with
+more than ``rows_per_bucket`` rows. That table is small (at most
+``rows / rows_per_bucket`` rows), is written to ``spark.checkpoint.dir`` and
+counted:
+
+* No hot key: the plain window per key is already balanced and is used as is.
+* Hot keys: each is cut into consecutive ranges ("buckets") of about
+  ``rows_per_bucket`` rows. The window runs over ``(key, bucket)``; the last
+  row of each bucket is found with a hash aggregate and carried to the next
+  bucket through a small per-bucket table, joined back on ``(key, bucket)``,
+  the window's own partitioning, so the fact rows are not shuffled again. The
+  hot-key table is broadcast only when its counted size is within
+  :data:`BROADCAST_MAX_KEYS`; otherwise it is joined by shuffle, where
+  adaptive execution splits skewed partitions.
+
+Either way the result is exact: the same as the single window per key.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from pyspark.sql import functions as F
 
 # Rows a single (key, bucket) window partition should hold at most, about.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+# Hot keys whose bucket table may be broadcast (a few tens of MB at most).
+BROADCAST_MAX_KEYS = 1_000_000
 
 BUCKET = "_seq_bucket"
 _BUCKETS = "_seq_buckets"
@@ -34,74 +39,6 @@ _ORDER = "_seq_ord"
 _CONST_KEY = "_seq_key"
 
 
-def _key_columns(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    if keys:
-        return df, list(keys)
-    return df.withColumn(_CONST_KEY, F.lit(0)), [_CONST_KEY]
-
-
-def sequence_buckets(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_cols: Sequence[str],
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-) -> DataFrame:
-    """Add ``_seq_bucket``: consecutive ranges of each key of bounded size.
-
-    Buckets follow the row order within a key (``order_cols`` ascending, the
-    first a timestamp), so every row of bucket ``b`` comes before every row of
-    bucket ``b + 1``. Keys must be non-null. Also adds ``_seq_buckets``, the
-    number of buckets of the row's key.
-
-    Only keys with more than ``rows_per_bucket`` rows are cut; there are at
-    most ``rows / rows_per_bucket`` of them, so the table of their bucket
-    widths stays small and adaptive execution broadcasts it into the scan.
-    Every other key keeps a single bucket and needs no lookup.
-
-    Ranges are cut on the time in microseconds. For a ``(timestamp, bigint)``
-    ordering they are cut on ``(t - t0) * 2^k + (id - id0)`` in double
-    precision, with ``2^k`` above the key's id range: scaling by a power of two
-    is exact, so the value never decreases along the order, and rows that
-    share one time are still spread over buckets by id.
-    """
-    t = F.unix_micros(F.col(order_cols[0]))
-    types = dict(df.dtypes)
-    with_id = len(order_cols) >= 2 and types.get(order_cols[1]) == "bigint"
-    aggs = [F.count(F.lit(1)).alias("_seq_n"), F.min(t).alias("_seq_t0"), F.max(t).alias("_seq_t1")]
-    if with_id:
-        aggs += [F.min(order_cols[1]).alias("_seq_i0"), F.max(order_cols[1]).alias("_seq_i1")]
-    stats = df.groupBy(*keys).agg(*aggs).where(F.col("_seq_n") > F.lit(int(rows_per_bucket)))
-    n_buckets = F.ceil(F.col("_seq_n") / F.lit(int(rows_per_bucket)))
-    span = (F.col("_seq_t1") - F.col("_seq_t0")).cast("double")
-    extra = []
-    if with_id:
-        id_range = (F.col("_seq_i1") - F.col("_seq_i0")).cast("double") + F.lit(1.0)
-        scale = F.pow(F.lit(2.0), F.ceil(F.log2(id_range)))
-        span = span * scale + (F.col("_seq_i1") - F.col("_seq_i0")).cast("double")
-        extra = ["_seq_i0", scale.alias("_seq_scale")]
-    hot = stats.select(
-        *keys,
-        "_seq_t0",
-        *extra,
-        n_buckets.cast("long").alias("_seq_hot_buckets"),
-        (span / n_buckets).alias("_seq_width"),
-    )
-    position = (t - F.col("_seq_t0")).cast("double")
-    if with_id:
-        position = position * F.col("_seq_scale") + (F.col(order_cols[1]) - F.col("_seq_i0")).cast("double")
-    bucket = (
-        F.when(F.col("_seq_hot_buckets").isNull() | (F.col("_seq_width") <= 0), F.lit(0).cast("long"))
-        .otherwise(F.floor(position / F.col("_seq_width")).cast("long"))
-    )
-    n = F.coalesce(F.col("_seq_hot_buckets"), F.lit(1).cast("long"))
-    return (
-        df.join(hot, list(keys), "left")
-        .withColumn(BUCKET, bucket)
-        .withColumn(_BUCKETS, n)
-        .drop("_seq_t0", "_seq_i0", "_seq_scale", "_seq_width", "_seq_hot_buckets")
-    )
-
-
 def _order_key(df: DataFrame, order_cols: Sequence[str]) -> Column | None:
     """One exact, hash-aggregatable sort key for ``(timestamp, bigint)`` orderings.
 
@@ -118,21 +55,168 @@ def _order_key(df: DataFrame, order_cols: Sequence[str]) -> Column | None:
     return micros * F.lit(str(2**64)).cast(big) + seq
 
 
-def _bucket_last_rows(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """The last row of each ``(keys, bucket)`` as struct ``_seq_last``.
+class KeyedSequence:
+    """Rows of ``df`` in ``order_cols`` order (ascending, the first a timestamp)
+    within ``keys``; an empty ``keys`` reads the whole table as one sequence.
 
-    Only rows of cut keys reach here, so the exact decimal order key is
-    computed for them alone.
+    Keys must be non-null. Rows tied on every order column must be identical,
+    or which one comes first is unspecified. Building the object runs one
+    small job (the hot-key table); :meth:`lag` and :meth:`running_max` then
+    return lazy DataFrames, and :meth:`finish` drops the helper columns.
     """
-    cols = [*order_cols, *fields]
-    key = _order_key(df, order_cols)
-    if key is None:
-        rec = F.struct(*[F.col(c).alias(c) for c in cols])
-        return df.groupBy(*keys, BUCKET).agg(F.max(rec).alias("_seq_last"))
-    picked = df.withColumn(_ORDER, key).groupBy(*keys, BUCKET).agg(
-        *[F.max_by(c, _ORDER).alias(c) for c in cols]
-    )
-    return picked.select(*keys, BUCKET, F.struct(*[F.col(c) for c in cols]).alias("_seq_last"))
+
+    def __init__(
+        self,
+        df: DataFrame,
+        keys: Sequence[str],
+        order_cols: Sequence[str],
+        rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    ):
+        from feedmart.session import checkpoint_root
+
+        self.keys = list(keys) if keys else [_CONST_KEY]
+        self.df = df if keys else df.withColumn(_CONST_KEY, F.lit(0))
+        self.order_cols = list(order_cols)
+        self.rows_per_bucket = int(rows_per_bucket)
+        checkpoint_root(df.sparkSession)
+        self.hot = self._hot_keys().checkpoint(eager=True)
+        self.hot_keys = self.hot.count()
+
+    @property
+    def split(self) -> bool:
+        """Whether any key is cut into buckets."""
+        return self.hot_keys > 0
+
+    def _with_id(self) -> bool:
+        types = dict(self.df.dtypes)
+        return len(self.order_cols) >= 2 and types.get(self.order_cols[1]) == "bigint"
+
+    def _hot_keys(self) -> DataFrame:
+        """Bucket count and width of every key with more than a bucket of rows.
+
+        Ranges are cut on the time in microseconds; for a ``(timestamp,
+        bigint)`` ordering on ``(t - t0) * 2^k + (id - id0)`` in double
+        precision, with ``2^k`` above the key's id range. Scaling by a power
+        of two is exact, so the value never decreases along the order, and
+        rows that share one time are still spread over buckets by id.
+        """
+        t = F.unix_micros(F.col(self.order_cols[0]))
+        aggs = [F.count(F.lit(1)).alias("_seq_n"), F.min(t).alias("_seq_t0"), F.max(t).alias("_seq_t1")]
+        if self._with_id():
+            idc = self.order_cols[1]
+            aggs += [F.min(idc).alias("_seq_i0"), F.max(idc).alias("_seq_i1")]
+        stats = self.df.groupBy(*self.keys).agg(*aggs).where(F.col("_seq_n") > F.lit(self.rows_per_bucket))
+        n_buckets = F.ceil(F.col("_seq_n") / F.lit(self.rows_per_bucket))
+        span = (F.col("_seq_t1") - F.col("_seq_t0")).cast("double")
+        extra = []
+        if self._with_id():
+            id_span = (F.col("_seq_i1") - F.col("_seq_i0")).cast("double")
+            scale = F.pow(F.lit(2.0), F.ceil(F.log2(id_span + F.lit(1.0))))
+            span = span * scale + id_span
+            extra = ["_seq_i0", scale.alias("_seq_scale")]
+        return stats.select(
+            *self.keys,
+            "_seq_t0",
+            *extra,
+            n_buckets.cast("long").alias(_BUCKETS),
+            (span / n_buckets).alias("_seq_width"),
+        )
+
+    def _bucketed(self) -> DataFrame:
+        """The rows with ``_seq_bucket`` and ``_seq_buckets`` (1 for keys not cut)."""
+        side = F.broadcast(self.hot) if self.hot_keys <= BROADCAST_MAX_KEYS else self.hot
+        t = F.unix_micros(F.col(self.order_cols[0]))
+        position = (t - F.col("_seq_t0")).cast("double")
+        if self._with_id():
+            position = position * F.col("_seq_scale") + (
+                F.col(self.order_cols[1]) - F.col("_seq_i0")
+            ).cast("double")
+        # Any rounding in the division is monotonic, so buckets keep the row order.
+        bucket = F.when(
+            F.col(_BUCKETS).isNull() | (F.col("_seq_width") <= 0), F.lit(0).cast("long")
+        ).otherwise(F.floor(position / F.col("_seq_width")).cast("long"))
+        return (
+            self.df.join(side, self.keys, "left")
+            .withColumn(BUCKET, bucket)
+            .withColumn(_BUCKETS, F.coalesce(F.col(_BUCKETS), F.lit(1).cast("long")))
+            .drop("_seq_t0", "_seq_i0", "_seq_scale", "_seq_width")
+        )
+
+    def _bucket_last_rows(self, df: DataFrame, fields: Sequence[str]) -> DataFrame:
+        """The last row of each ``(key, bucket)`` of cut keys, as ``_seq_last``.
+
+        Only rows of cut keys reach here, so the exact decimal order key is
+        computed for them alone.
+        """
+        cols = [*self.order_cols, *fields]
+        key = _order_key(df, self.order_cols)
+        if key is None:
+            rec = F.struct(*[F.col(c).alias(c) for c in cols])
+            return df.groupBy(*self.keys, BUCKET).agg(F.max(rec).alias("_seq_last"))
+        picked = df.withColumn(_ORDER, key).groupBy(*self.keys, BUCKET).agg(
+            *[F.max_by(c, _ORDER).alias(c) for c in cols]
+        )
+        return picked.select(*self.keys, BUCKET, F.struct(*[F.col(c) for c in cols]).alias("_seq_last"))
+
+    def lag(self, fields: Sequence[str] = (), out: str = "prev") -> DataFrame:
+        """Add ``out``: the previous row's ``order_cols + fields`` as one struct.
+
+        ``out`` is NULL only for the first row of a key. The whole struct is
+        carried, so a true NULL field is never overwritten.
+        """
+        rec = F.struct(*[F.col(c).alias(c) for c in [*self.order_cols, *fields]])
+        if not self.split:
+            w = Window.partitionBy(*self.keys).orderBy(*self.order_cols)
+            return (
+                self.df.withColumn(out, F.lag(rec).over(w))
+                .withColumn(BUCKET, F.lit(0).cast("long"))
+                .withColumn(_BUCKETS, F.lit(1).cast("long"))
+            )
+        bucketed = self._bucketed()
+        within = Window.partitionBy(*self.keys, BUCKET).orderBy(*self.order_cols)
+        lagged = bucketed.withColumn("_seq_prev", F.lag(rec).over(within))
+        last = self._bucket_last_rows(bucketed.where(F.col(_BUCKETS) > 1), fields)
+        carry = last.select(
+            *self.keys,
+            BUCKET,
+            F.lag("_seq_last").over(Window.partitionBy(*self.keys).orderBy(BUCKET)).alias("_seq_carry"),
+        )
+        return (
+            lagged.join(carry, [*self.keys, BUCKET], "left")
+            .withColumn(out, F.coalesce(F.col("_seq_prev"), F.col("_seq_carry")))
+            .drop("_seq_prev", "_seq_carry")
+        )
+
+    def running_max(self, df: DataFrame, value: Column, out: str) -> DataFrame:
+        """Add ``out``: the running maximum of ``value`` up to each row of its key.
+
+        ``df`` is :meth:`lag`'s result (or derived from it, keeping the bucket
+        columns). Cut keys take the maximum within each bucket, completed with
+        the maximum of all earlier buckets of the key.
+        """
+        df = df.withColumn("_seq_val", value)
+        frame = (Window.unboundedPreceding, Window.currentRow)
+        if not self.split:
+            w = Window.partitionBy(*self.keys).orderBy(*self.order_cols).rowsBetween(*frame)
+            return df.withColumn(out, F.max("_seq_val").over(w)).drop("_seq_val")
+        within = Window.partitionBy(*self.keys, BUCKET).orderBy(*self.order_cols).rowsBetween(*frame)
+        earlier = Window.partitionBy(*self.keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+        per_bucket = (
+            df.where(F.col(_BUCKETS) > 1)
+            .groupBy(*self.keys, BUCKET)
+            .agg(F.max("_seq_val").alias("_seq_bmax"))
+            .select(*self.keys, BUCKET, F.max("_seq_bmax").over(earlier).alias("_seq_before"))
+        )
+        return (
+            df.withColumn("_seq_run", F.max("_seq_val").over(within))
+            .join(per_bucket, [*self.keys, BUCKET], "left")
+            .withColumn(out, F.greatest(F.col("_seq_run"), F.col("_seq_before")))
+            .drop("_seq_val", "_seq_run", "_seq_before")
+        )
+
+    def finish(self, df: DataFrame) -> DataFrame:
+        """Drop the helper columns (bucket columns and the constant key)."""
+        return df.drop(BUCKET, _BUCKETS, _CONST_KEY)
 
 
 def lag_struct(
@@ -144,74 +228,10 @@ def lag_struct(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     keep_buckets: bool = False,
 ) -> DataFrame:
-    """Add ``out``: the previous row's ``order_cols + fields`` as one struct.
-
-    Rows are ordered by ``order_cols`` (ascending, the first one a timestamp)
-    within ``keys``; an empty ``keys`` treats the whole table as one sequence.
-    ``out`` is NULL only for the first row of a key. Rows tied on every order
-    column must be identical, or which one comes first is unspecified.
-    The whole struct is carried, so a true NULL field is never overwritten.
-    """
-    df, keys = _key_columns(df, keys)
-    rec = F.struct(*[F.col(c).alias(c) for c in [*order_cols, *fields]])
-    bucketed = sequence_buckets(df, keys, order_cols, rows_per_bucket)
-    within = Window.partitionBy(*keys, BUCKET).orderBy(*order_cols)
-    lagged = bucketed.withColumn("_seq_prev", F.lag(rec).over(within))
-    last = _bucket_last_rows(bucketed.where(F.col(_BUCKETS) > 1), keys, order_cols, fields)
-    carry = last.select(
-        *keys,
-        BUCKET,
-        F.lag("_seq_last").over(Window.partitionBy(*keys).orderBy(BUCKET)).alias("_seq_carry"),
-    )
-    result = (
-        lagged.join(carry, [*keys, BUCKET], "left")
-        .withColumn(out, F.coalesce(F.col("_seq_prev"), F.col("_seq_carry")))
-        .drop("_seq_prev", "_seq_carry")
-    )
-    if _CONST_KEY in keys:
-        result = result.drop(_CONST_KEY)
-    if not keep_buckets:
-        result = result.drop(BUCKET, _BUCKETS)
-    return result
-
-
-def running_max_with_carry(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_cols: Sequence[str],
-    value: Column,
-    out: str,
-) -> DataFrame:
-    """Add ``out``: the running maximum of ``value`` up to each row within a key.
+    """Add ``out``, the previous row within a key (see :class:`KeyedSequence`).
 
-    ``df`` must carry the bucket columns from :func:`lag_struct` with
-    ``keep_buckets=True``; the running maximum is taken within each bucket and
-    completed with the maximum of all earlier buckets of the key.
+    ``keep_buckets`` keeps the ``_seq_bucket`` and ``_seq_buckets`` columns.
     """
-    df, keys = _key_columns(df, keys)
-    df = df.withColumn("_seq_val", value)
-    within = (
-        Window.partitionBy(*keys, BUCKET)
-        .orderBy(*order_cols)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    earlier = (
-        Window.partitionBy(*keys)
-        .orderBy(BUCKET)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    per_bucket = (
-        df.where(F.col(_BUCKETS) > 1)
-        .groupBy(*keys, BUCKET)
-        .agg(F.max("_seq_val").alias("_seq_bmax"))
-        .select(*keys, BUCKET, F.max("_seq_bmax").over(earlier).alias("_seq_before"))
-    )
-    result = (
-        df.withColumn("_seq_run", F.max("_seq_val").over(within))
-        .join(per_bucket, [*keys, BUCKET], "left")
-        .withColumn(out, F.greatest(F.col("_seq_run"), F.col("_seq_before")))
-        .drop("_seq_val", "_seq_run", "_seq_before")
-    )
-    if _CONST_KEY in keys:
-        result = result.drop(_CONST_KEY)
-    return result
+    seq = KeyedSequence(df, keys, order_cols, rows_per_bucket)
+    lagged = seq.lag(fields, out)
+    return lagged.drop(_CONST_KEY) if keep_buckets else seq.finish(lagged)

@@ -1,7 +1,7 @@
 """Position log models: staging, the track mart and track reports.
 
 The track mart orders each object's fixes by load time and measures every
-leg from the previous fix. Ordering uses :func:`feedmart.operators.lag_struct`,
+leg from the previous fix. Ordering uses :class:`feedmart.operators.KeyedSequence`,
 which splits an object with a very large share of the fixes into time buckets,
 so no task holds a whole hot object and the single-object form never runs in
 one partition.
@@ -27,9 +27,9 @@ from feedmart.functions import (
 )
 from feedmart.operators import (
     DEFAULT_ROWS_PER_BUCKET,
+    KeyedSequence,
     lag_struct,
     latest_per_key,
-    running_max_with_carry,
 )
 
 TRACK_METRICS_COLUMNS = [
@@ -273,47 +273,29 @@ def track_gaps(fixes: DataFrame, gap_seconds: int = 600, rows_per_bucket: int =
     )
 
 
-def session_starts(
-    fixes: DataFrame,
-    gap_seconds: int,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    keep_buckets: bool = False,
-) -> DataFrame:
-    """Mark ``is_start`` on each fix: the first fix of an object, or one loaded
-    more than ``gap_seconds`` (exact microseconds) after the previous fix."""
-    lagged = lag_struct(
-        fixes,
-        ["track_id"],
-        ["load_ts", "fix_id"],
-        out="_prev",
-        rows_per_bucket=rows_per_bucket,
-        keep_buckets=keep_buckets,
-    )
-    gap = F.unix_micros("load_ts") - F.unix_micros(F.col("_prev.load_ts"))
-    return lagged.withColumn(
-        "is_start", F.col("_prev").isNull() | (gap > F.lit(gap_seconds * 1_000_000))
-    ).drop("_prev")
-
-
 def assign_sessions(
     fixes: DataFrame,
     gap_seconds: int,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     start_override: str | None = None,
 ) -> DataFrame:
-    """Add ``session_start`` to each fix: the start of the session it belongs to.
+    """Add ``is_start`` and ``session_start`` to each fix.
 
-    A fix starts a session when it is its object's first or follows a gap of
-    more than ``gap_seconds``; other fixes take the latest start before them,
-    a running maximum carried across time buckets. A start row may carry an
-    earlier start in ``start_override`` (a session continued from before).
+    A fix starts a session when it is its object's first or is loaded more
+    than ``gap_seconds`` (exact microseconds) after the previous fix; other
+    fixes take the latest start before them, a running maximum (carried
+    across buckets when an object is cut). A start row may carry an earlier
+    start in ``start_override`` (a session continued from before).
     """
-    marked = session_starts(fixes, gap_seconds, rows_per_bucket, keep_buckets=True)
+    seq = KeyedSequence(fixes, ["track_id"], ["load_ts", "fix_id"], rows_per_bucket)
+    lagged = seq.lag(out="_prev")
+    gap = F.unix_micros("load_ts") - F.unix_micros(F.col("_prev.load_ts"))
+    marked = lagged.withColumn(
+        "is_start", F.col("_prev").isNull() | (gap > F.lit(gap_seconds * 1_000_000))
+    ).drop("_prev")
     start = F.col("load_ts") if start_override is None else F.coalesce(F.col(start_override), F.col("load_ts"))
-    assigned = running_max_with_carry(
-        marked, ["track_id"], ["load_ts", "fix_id"], F.when(F.col("is_start"), start), "session_start"
-    )
-    return assigned.drop("_seq_bucket", "_seq_buckets")
+    assigned = seq.running_max(marked, F.when(F.col("is_start"), start), "session_start")
+    return seq.finish(assigned)
 
 
 def track_sessions(

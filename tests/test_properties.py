@@ -101,7 +101,15 @@ def test_batch_plans_stay_in_the_jvm(spark, data_root, name):
 
 
 def test_track_window_is_keyed_by_object_and_bucket(spark, data_root):
-    df = runs.track_metrics(spark, f"{data_root}/sf0.001")
-    df.count()
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "hashpartitioning(track_id" in plan and "_seq_bucket" in plan
+    fixes = spark.read.parquet(f"{data_root}/sf0.001/position_fixes.parquet")
+
+    def plan(df):
+        df.count()
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    # No object is larger than a bucket: the plain window per object, no carry.
+    plain = plan(tracks.track_metrics(fixes))
+    assert "hashpartitioning(track_id" in plain and "_seq_bucket" not in plain
+    # Objects larger than a bucket: the window is keyed by object and bucket.
+    cut = plan(tracks.track_metrics(fixes, rows_per_bucket=100))
+    assert "hashpartitioning(track_id" in cut and "_seq_bucket" in cut
