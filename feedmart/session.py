@@ -51,7 +51,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="feedmart-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not context_dir:
-        spark.sparkContext.setCheckpointDir(root)
+        try:
+            spark.sparkContext.setCheckpointDir(root)
+        except Exception:
+            # Sessions without a local SparkContext take the folder from the setting.
+            pass
     return str(root).rstrip("/")
 
 
