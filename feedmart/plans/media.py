@@ -50,22 +50,31 @@ def latest_media(staged: DataFrame) -> DataFrame:
 def media_of_the_day(latest: DataFrame) -> DataFrame:
     """One media item of the latest date, with the URL to display.
 
-    The item is picked by ``TITLE`` then ``URL`` so the answer is stable;
+    The item is picked by ``TITLE``, ``URL``, newest load, then the other
+    columns, a total order, so the answer is stable even when a task is rerun;
     ``DISPLAY_URL`` is the image URL for images, the URL for videos, else NULL.
     """
+    rest = [c for c in STAGE_MEDIA_COLUMNS if c not in ("TITLE", "URL", "LOAD_TS")]
     pick = first_row(
-        latest, [F.col("TITLE").asc_nulls_last(), F.col("URL").asc_nulls_last(), F.col("LOAD_TS").desc()]
+        latest,
+        [F.col("TITLE").asc_nulls_last(), F.col("URL").asc_nulls_last(), F.col("LOAD_TS").desc()]
+        + [F.col(c).asc_nulls_last() for c in rest],
     )
     return pick.withColumn("DISPLAY_URL", media_url("MEDIA_TYPE", "IMAGE_URL", "URL"))
 
 
 def media_latest_versions(media: DataFrame) -> DataFrame:
-    """Latest load of each media item, identified by ``(apod_date, url)``."""
+    """Latest load of each media item, identified by ``(apod_date, url)``.
+
+    Rows tied on the load time are ordered by their other columns, a total
+    order, so the kept row does not depend on task scheduling.
+    """
     keyed = media.where(F.col("apod_date").isNotNull() & F.col("url").isNotNull())
+    tiebreak = ["title", "explanation", "copyright", "hd_url", "media_type", "service_version"]
     return latest_per_key(
         keyed,
         ["apod_date", "url"],
-        [F.col("load_ts").desc(), F.col("title").asc_nulls_last(), F.col("explanation").asc_nulls_last()],
+        [F.col("load_ts").desc()] + [F.col(c).asc_nulls_last() for c in tiebreak],
     ).select(
         "apod_date",
         "url",
