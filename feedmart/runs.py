@@ -327,6 +327,7 @@ def stream_track_metrics(spark: SparkSession, folder: str) -> DataFrame:
     src = streaming.fixes_stream(spark, folder, glob="position_fixes.parquet")
     query, mart = streaming.stream_track_metrics(src, wh, wh.path("_checkpoints", "tracks"))
     _drain([query])
+    mart.flush()
     return mart.mart()
 
 
