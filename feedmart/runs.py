@@ -337,6 +337,7 @@ def stream_track_sessions(spark: SparkSession, folder: str) -> DataFrame:
     src = streaming.fixes_stream(spark, folder, glob="position_fixes.parquet")
     query, tracker = streaming.stream_track_sessions(src, wh, wh.path("_checkpoints", "sessions"))
     _drain([query])
+    tracker.flush()
     return tracker.close_all()
 
 
