@@ -23,6 +23,7 @@ from feedmart.plans.payload_reports import failed_responses, quarantine_bad_payl
 from feedmart.schemas import MEDIA, PEOPLE, POSITION_LOG, PRESENCE
 from feedmart.sinks import Warehouse
 from feedmart.sources.payloads import (
+    classify_payloads,
     decode_media,
     decode_people_pages,
     decode_positions,
@@ -75,16 +76,12 @@ class LoadResult:
     complete: bool
 
 
-def _decode_people(payloads: DataFrame) -> DataFrame:
-    return decode_people_pages(payloads)
-
-
 # Decoders and raw schemas of the built-in feeds, by feed name.
 BUILTIN = {
     "positions": (decode_positions, POSITION_LOG, "Object positions, one fix per call"),
     "media": (decode_media, MEDIA, "Daily media item"),
     "presence": (decode_presence, PRESENCE, "Who is up now, per craft"),
-    "people": (_decode_people, PEOPLE, "Paged people roster"),
+    "people": (decode_people_pages, PEOPLE, "Paged people roster"),
 }
 
 
@@ -124,8 +121,7 @@ def newest_fetch(records: DataFrame):
 
     A global ``max`` over a struct: one row per partition before the final step.
     """
-    top = records.agg(F.max(F.struct("LOAD_TS", "fetch_id")).alias("_top")).first()["_top"]
-    return top
+    return records.agg(F.max(F.struct("LOAD_TS", "fetch_id")).alias("_top")).first()["_top"]
 
 
 def quarantine_log(warehouse: Warehouse, feed: str):
@@ -275,8 +271,6 @@ HEADCOUNT = T.StructType(
 def decode_headcount(payloads: DataFrame) -> DataFrame:
     """Example user decoder: the stated and the listed head count of each
     usable presence response."""
-    from feedmart.sources.payloads import classify_payloads
-
     v = F.try_parse_json(F.col("body"))
     people = F.try_variant_get(v, "$.people", "array<variant>")
     return classify_payloads(payloads).where(F.col("ok")).select(
@@ -297,15 +291,15 @@ def _headcount_daily(warehouse: Warehouse) -> DataFrame:
 
 def headcount_feed(specs: DataFrame | None = None) -> Feed:
     """Example of a user-defined feed: head counts from presence responses,
-    appended to ``presence_headcount`` with a daily mart. Its source name and
-    schedule come from the ``presence`` row of ``specs`` when given."""
+    appended to ``presence_headcount`` with a daily mart. It reads the
+    responses of the configured ``presence`` feed (checked in ``specs`` when
+    given)."""
     from feedmart.plans.marts import register_mart
 
     register_mart("headcount_daily", _headcount_daily)
     source = "presence"
-    if specs is not None:
-        row = specs.where(F.col("feed") == "presence").select("feed").first()
-        source = row["feed"] if row is not None else source
+    if specs is not None and specs.where(F.col("feed") == source).isEmpty():
+        raise ValueError("the headcount feed reads presence responses, which feed_specs does not configure")
     return Feed(
         name=source,
         raw_table="presence_headcount",
