@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from feedmart.functions import utc_day
 from feedmart.schemas import DECLARED_BODY_KEYS, DECLARED_RECORD_KEYS
 from feedmart.sources.payloads import (
-    _epoch_seconds,
-    _presence_people,
+    presence_list,
     classify_payloads,
     people_pages,
+    position_decodes,
 )
 
 
@@ -43,18 +43,6 @@ def _failure_reason(status: Column, body: Column) -> Column:
     )
 
 
-def _positions_valid(body: Column) -> Column:
-    """Whether a usable positions body decodes, the same test as the decoder."""
-    v = F.try_parse_json(body)
-    lat = F.try_variant_get(v, "$.iss_position.latitude", "string").try_cast("double")
-    lon = F.try_variant_get(v, "$.iss_position.longitude", "string").try_cast("double")
-
-    def finite(c: Column) -> Column:
-        return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
-
-    return finite(lat) & finite(lon) & _epoch_seconds(v, "$.timestamp").isNotNull()
-
-
 def quarantine_bad_payloads(payloads: DataFrame) -> DataFrame:
     """Every landed response that yields no record, with the first reason that applies.
 
@@ -98,12 +86,12 @@ def failed_responses(payloads: DataFrame) -> DataFrame:
 def unpaged_quarantine(payloads: DataFrame) -> DataFrame:
     """Quarantine rows of the unpaged feeds; row by row, so it also runs on a stream."""
     generic = _failure_reason(F.col("status"), F.col("body"))
-    presence_list = _presence_people(F.try_parse_json(F.col("body")))
+    listed = presence_list(F.try_parse_json(F.col("body")))
     reason = F.coalesce(
         generic,
-        F.when((F.col("feed") == "positions") & ~_positions_valid(F.col("body")), F.lit("bad_fields")),
+        F.when((F.col("feed") == "positions") & ~position_decodes(F.col("body")), F.lit("bad_fields")),
         F.when(
-            (F.col("feed") == "presence") & (presence_list.isNull() | (F.size(presence_list) == 0)),
+            (F.col("feed") == "presence") & (listed.isNull() | (F.size(listed) == 0)),
             F.lit("no_records"),
         ),
     )

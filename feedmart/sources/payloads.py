@@ -63,6 +63,25 @@ def _epoch_seconds(v: Column, path: str) -> Column:
     return F.when(F.abs(secs) <= _MAX_EPOCH_SECONDS, secs)
 
 
+def position_fields(body: Column) -> tuple[Column, Column, Column]:
+    """``(latitude, longitude, epoch seconds)`` of a positions body, each NULL
+    when missing or invalid; non-finite coordinates count as invalid."""
+    v = F.try_parse_json(body)
+    lat = _coordinate(v, "$.iss_position.latitude")
+    lon = _coordinate(v, "$.iss_position.longitude")
+    return (
+        F.when(_finite(lat), lat),
+        F.when(_finite(lon), lon),
+        _epoch_seconds(v, "$.timestamp"),
+    )
+
+
+def position_decodes(body: Column) -> Column:
+    """Whether a usable positions body yields a fix (all three fields valid)."""
+    lat, lon, secs = position_fields(body)
+    return lat.isNotNull() & lon.isNotNull() & secs.isNotNull()
+
+
 def decode_positions(payloads: DataFrame) -> DataFrame:
     """Typed fixes from usable ``positions`` responses; all or nothing per response.
 
@@ -72,16 +91,12 @@ def decode_positions(payloads: DataFrame) -> DataFrame:
     non-finite coordinates are dropped too. Output: ``fetch_id, LATITUDE,
     LONGITUDE, API_TIMESTAMP, fetched_at``.
     """
-    v = F.try_parse_json(F.col("body"))
+    lat, lon, secs = position_fields(F.col("body"))
     decoded = _usable_feed(payloads, "positions").select(
-        "fetch_id",
-        _coordinate(v, "$.iss_position.latitude").alias("LATITUDE"),
-        _coordinate(v, "$.iss_position.longitude").alias("LONGITUDE"),
-        _epoch_seconds(v, "$.timestamp").alias("_secs"),
-        "fetched_at",
+        "fetch_id", lat.alias("LATITUDE"), lon.alias("LONGITUDE"), secs.alias("_secs"), "fetched_at"
     )
     return decoded.where(
-        _finite(F.col("LATITUDE")) & _finite(F.col("LONGITUDE")) & F.col("_secs").isNotNull()
+        F.col("LATITUDE").isNotNull() & F.col("LONGITUDE").isNotNull() & F.col("_secs").isNotNull()
     ).select(
         "fetch_id",
         "LATITUDE",
@@ -128,7 +143,8 @@ def decode_media(payloads: DataFrame) -> DataFrame:
     )
 
 
-def _presence_people(v: Column) -> Column:
+def presence_list(v: Column) -> Column:
+    """The ``people`` array of a parsed presence body; NULL when missing or not an array."""
     return F.try_variant_get(v, "$.people", "array<variant>")
 
 
@@ -140,7 +156,7 @@ def decode_presence(payloads: DataFrame) -> DataFrame:
     """
     v = F.try_parse_json(F.col("body"))
     exploded = _usable_feed(payloads, "presence").select(
-        "fetch_id", F.explode(_presence_people(v)).alias("_p"), "fetched_at"
+        "fetch_id", F.explode(presence_list(v)).alias("_p"), "fetched_at"
     )
     return exploded.select(
         "fetch_id",
