@@ -23,12 +23,15 @@ from feedmart.plans.payload_reports import failed_responses, quarantine_bad_payl
 from feedmart.schemas import MEDIA, PEOPLE, POSITION_LOG, PRESENCE
 from feedmart.sinks import Warehouse
 from feedmart.sources.payloads import (
-    classify_payloads,
+    PARSED,
     decode_media,
+    evaluate_once,
     decode_people_pages,
     decode_positions,
     decode_presence,
+    parse_bodies,
     people_pages,
+    presence_list,
 )
 
 QUARANTINE = T.StructType(
@@ -271,15 +274,19 @@ HEADCOUNT = T.StructType(
 def decode_headcount(payloads: DataFrame) -> DataFrame:
     """Example user decoder: the stated and the listed head count of each
     usable presence response."""
-    v = F.try_parse_json(F.col("body"))
-    people = F.try_variant_get(v, "$.people", "array<variant>")
-    return classify_payloads(payloads).where(F.col("ok")).select(
-        "fetch_id",
-        F.try_variant_get(v, "$.message", "string").alias("message"),
-        F.try_variant_get(v, "$.number", "bigint").alias("number"),
-        F.when(people.isNotNull(), F.size(people)).otherwise(F.lit(0)).cast("long").alias("listed"),
-        "fetched_at",
+    v = F.col(PARSED)
+    people = presence_list(v)
+    decoded = evaluate_once(
+        parse_bodies(payloads),
+        ["fetch_id", "fetched_at"],
+        [
+            F.col("ok").alias("_ok"),
+            F.try_variant_get(v, "$.message", "string").alias("message"),
+            F.try_variant_get(v, "$.number", "bigint").alias("number"),
+            F.when(people.isNotNull(), F.size(people)).otherwise(F.lit(0)).cast("long").alias("listed"),
+        ],
     )
+    return decoded.where(F.col("_ok")).select("fetch_id", "message", "number", "listed", "fetched_at")
 
 
 def _headcount_daily(warehouse: Warehouse) -> DataFrame:

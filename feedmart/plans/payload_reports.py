@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from feedmart.functions import utc_day
 from feedmart.schemas import DECLARED_BODY_KEYS, DECLARED_RECORD_KEYS
 from feedmart.sources.payloads import (
-    presence_list,
+    PARSED,
     classify_payloads,
+    evaluate_once,
+    parse_bodies,
     people_pages,
     position_decodes,
+    presence_list,
 )
 
 
@@ -33,8 +36,8 @@ def payload_feed_daily_counts(payloads: DataFrame) -> DataFrame:
     )
 
 
-def _failure_reason(status: Column, body: Column) -> Column:
-    v = F.try_parse_json(body)
+def _failure_reason(status: Column, body: Column, parsed: Column | None = None) -> Column:
+    v = F.try_parse_json(body) if parsed is None else parsed
     not_object = v.isNull() | ~body.rlike(r"^[ \t\r\n]*\{")
     return (
         F.when(status.isNull(), F.lit("transport"))
@@ -78,26 +81,27 @@ def quarantine_bad_payloads(payloads: DataFrame) -> DataFrame:
 def failed_responses(payloads: DataFrame) -> DataFrame:
     """Quarantine rows for transport, HTTP and JSON failures only: the rules
     that hold whatever decoder a feed uses."""
-    return payloads.withColumn("reason", _failure_reason(F.col("status"), F.col("body"))).where(
-        F.col("reason").isNotNull()
-    ).select("fetch_id", "page_no", "feed", "status", "fetched_at", "reason")
+    cols = ["fetch_id", "page_no", "feed", "status", "fetched_at"]
+    reason = _failure_reason(F.col("status"), F.col("body"))
+    return evaluate_once(payloads, cols, [reason.alias("reason")]).where(F.col("reason").isNotNull())
 
 
 def unpaged_quarantine(payloads: DataFrame) -> DataFrame:
-    """Quarantine rows of the unpaged feeds; row by row, so it also runs on a stream."""
-    generic = _failure_reason(F.col("status"), F.col("body"))
-    listed = presence_list(F.try_parse_json(F.col("body")))
+    """Quarantine rows of the unpaged feeds; row by row, so it also runs on a
+    stream. Each body is parsed once for all the checks."""
+    v = F.col(PARSED)
+    generic = _failure_reason(F.col("status"), F.col("body"), v)
+    listed = presence_list(v)
     reason = F.coalesce(
         generic,
-        F.when((F.col("feed") == "positions") & ~position_decodes(F.col("body")), F.lit("bad_fields")),
+        F.when((F.col("feed") == "positions") & ~position_decodes(v), F.lit("bad_fields")),
         F.when(
             (F.col("feed") == "presence") & (listed.isNull() | (F.size(listed) == 0)),
             F.lit("no_records"),
         ),
     )
-    return payloads.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
-        "fetch_id", "page_no", "feed", "status", "fetched_at", "reason"
-    )
+    cols = ["fetch_id", "page_no", "feed", "status", "fetched_at"]
+    return evaluate_once(parse_bodies(payloads), cols, [reason.alias("reason")]).where(F.col("reason").isNotNull())
 
 
 def payload_unknown_keys(payloads: DataFrame) -> DataFrame:
