@@ -19,6 +19,7 @@ from feedmart.functions import (
 )
 from feedmart.operators import at_max, filter_flag, latest_per_key, page_count, paginate
 from feedmart.schemas import PEOPLE_OBJECT_FIELDS, PEOPLE_RECORD_FIELDS
+from feedmart.sources.payloads import evaluate_once
 
 ROSTER_COLUMNS = [
     "ASTRONAUT_ID",
@@ -76,16 +77,18 @@ def stage_roster(people: DataFrame, presence: DataFrame) -> DataFrame:
     joined = p.withColumn("_pkey", normalize_key("NAME")).join(
         now, F.col("_pkey") == F.col("_key"), "left"
     )
-    cols = []
-    for key, _ in PEOPLE_RECORD_FIELDS:
-        name = key.upper()
-        if key in PEOPLE_OBJECT_FIELDS:
-            cols.append(json_name_field(F.col(name)).alias(name))
-        elif key == "in_space":
-            cols.append(F.col("_key").isNotNull().alias("IS_IN_SPACE"))
-        else:
-            cols.append(F.col(name))
-    return joined.select(*cols, "CURRENT_CRAFT", "LOAD_TS")
+    plain = [
+        key.upper() for key, _ in PEOPLE_RECORD_FIELDS if key not in PEOPLE_OBJECT_FIELDS and key != "in_space"
+    ]
+    # The object names are computed once per row, so the mart's filter on
+    # AGENCY does not parse the agency text a second time.
+    named = evaluate_once(
+        joined.withColumn("IS_IN_SPACE", F.col("_key").isNotNull()),
+        [*plain, "IS_IN_SPACE", "CURRENT_CRAFT", "LOAD_TS"],
+        [json_name_field(F.col(k.upper())).alias(k.upper()) for k in PEOPLE_OBJECT_FIELDS],
+    )
+    order = ["IS_IN_SPACE" if key == "in_space" else key.upper() for key, _ in PEOPLE_RECORD_FIELDS]
+    return named.select(*order, "CURRENT_CRAFT", "LOAD_TS")
 
 
 def roster(staged: DataFrame) -> DataFrame:
