@@ -141,7 +141,9 @@ def read_quarantine(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def quarantine(warehouse: Warehouse, payloads: DataFrame, feed: str, builtin_rules: bool = True) -> int:
+def quarantine(
+    warehouse: Warehouse, payloads: DataFrame, feed: str, builtin_rules: bool = True, pages: DataFrame | None = None
+) -> int:
     """Append responses of ``feed`` that yield no record to its quarantine log.
 
     With ``builtin_rules`` the built-in decoder's own reasons apply (missing
@@ -152,7 +154,7 @@ def quarantine(warehouse: Warehouse, payloads: DataFrame, feed: str, builtin_rul
     if not builtin_rules:
         rows = failed_responses(mine)
     elif feed == "people":
-        rows = quarantine_bad_payloads(mine)
+        rows = quarantine_bad_payloads(mine, pages)
     else:
         rows = unpaged_quarantine(mine)
     return quarantine_log(warehouse, feed).append(rows)
@@ -171,9 +173,14 @@ def load_feed(
     caller rebuilds them).
     """
     mine = payloads.where(F.col("feed") == feed.name)
+    builtin_rules = BUILTIN.get(feed.name, (None,))[0] is feed.decode
+    # The built-in paged decoder, its quarantine and the completeness check
+    # share one page table instead of building it three times.
+    pages = people_pages(mine) if feed.paged and builtin_rules else None
 
     def load() -> tuple[str, int, bool]:
-        records = to_raw_records(feed, feed.decode(mine))
+        decoded = decode_people_pages(mine, pages) if pages is not None else feed.decode(mine)
+        records = to_raw_records(feed, decoded)
         if feed.write_mode == "append":
             log = warehouse.log(feed.raw_table, feed.schema, day_of="LOAD_TS")
             log.create_if_absent()
@@ -189,14 +196,14 @@ def load_feed(
         )
         complete = True
         if feed.paged:
-            pages = people_pages(mine.where(F.col("fetch_id") == F.lit(top["fetch_id"])))
-            complete = bool(pages.agg(F.min("complete")).first()[0])
+            fetch_pages = pages if pages is not None else people_pages(mine)
+            fetch_pages = fetch_pages.where(F.col("fetch_id") == F.lit(top["fetch_id"]))
+            complete = bool(fetch_pages.agg(F.min("complete")).first()[0])
         return "replaced", rows, complete
 
     # The quarantine log and the raw table are separate folders: write both at once.
-    builtin_rules = BUILTIN.get(feed.name, (None,))[0] is feed.decode
     _, (action, rows, complete) = _in_parallel(
-        [lambda: quarantine(warehouse, mine, feed.name, builtin_rules), load]
+        [lambda: quarantine(warehouse, mine, feed.name, builtin_rules, pages), load]
     )
     rebuilt = rebuild_marts(warehouse, feed.marts) if rebuild else tuple(feed.marts)
     return LoadResult(feed.name, feed.raw_table, action, rows, rebuilt, complete)

@@ -46,7 +46,7 @@ def _failure_reason(status: Column, body: Column, parsed: Column | None = None)
     )
 
 
-def quarantine_bad_payloads(payloads: DataFrame) -> DataFrame:
+def quarantine_bad_payloads(payloads: DataFrame, pages: DataFrame | None = None) -> DataFrame:
     """Every landed response that yields no record, with the first reason that applies.
 
     Reasons in order: ``transport``, ``http_status``, ``invalid_json``,
@@ -54,12 +54,16 @@ def quarantine_bad_payloads(payloads: DataFrame) -> DataFrame:
     null), ``after_stop`` (people: page after the fetch stopped),
     ``no_records`` (presence: empty list; people: a read page adding nothing).
     Media responses that decode, even to all NULLs, are not listed. Copies of a
-    row are listed as often as they landed.
+    row are listed as often as they landed. ``pages`` is
+    :func:`~feedmart.sources.payloads.people_pages` of the same payloads, if
+    already computed.
     """
     base = payloads.select("fetch_id", "page_no", "feed", "status", "body", "fetched_at")
     others = unpaged_quarantine(base.where(F.col("feed") != "people"))
     generic = _failure_reason(F.col("status"), F.col("body"))
-    pages = people_pages(payloads).select("fetch_id", "page_no", "results_null", "read", "n_records")
+    pages = (people_pages(payloads) if pages is None else pages).select(
+        "fetch_id", "page_no", "results_null", "read", "n_records"
+    )
     adds_nothing = F.col("n_records") == 0
     people = (
         base.where(F.col("feed") == "people")
