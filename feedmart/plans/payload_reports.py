@@ -110,37 +110,41 @@ def unpaged_quarantine(payloads: DataFrame) -> DataFrame:
 
 def payload_unknown_keys(payloads: DataFrame) -> DataFrame:
     """Keys in usable responses (body level) or people records (record level)
-    that the declared feed schemas do not know, with the responses holding each."""
-    usable = (
-        classify_payloads(payloads)
-        .where(F.col("ok"))
-        .dropDuplicates(["fetch_id", "page_no"])
-        .select("feed", "fetch_id", "page_no", "body")
-    )
+    that the declared feed schemas do not know, with the responses holding each.
+
+    Each body is parsed once; its keys and the keys of its object records come
+    out as arrays, and copies of a response collapse when the exploded
+    ``(response, key)`` pairs are made distinct, so no body is shuffled.
+    """
+    v = F.col(PARSED)
+    results = F.try_variant_get(v, "$.results", "array<variant>")
+    objects = F.filter(results, lambda r: F.schema_of_variant(r).startswith("OBJECT"))
+    record_keys = F.array_distinct(F.flatten(F.transform(objects, lambda r: F.json_object_keys(F.to_json(r)))))
+    per_response = evaluate_once(
+        parse_bodies(payloads),
+        ["feed", "fetch_id", "page_no"],
+        [
+            F.col("ok").alias("_ok"),
+            F.json_object_keys("body").alias("_body_keys"),
+            F.when(F.col("feed") == "people", record_keys).alias("_record_keys"),
+        ],
+    ).where(F.col("_ok"))
     declared = F.create_map(
         *[x for feed, keys in DECLARED_BODY_KEYS.items() for x in (F.lit(feed), F.array(*[F.lit(k) for k in keys]))]
     )
-    body_keys = usable.select(
-        "feed", "fetch_id", "page_no", F.explode(F.json_object_keys("body")).alias("json_key")
-    ).where(~F.coalesce(F.array_contains(declared[F.col("feed")], F.col("json_key")), F.lit(False)))
-    body_rows = body_keys.groupBy("feed", "json_key").agg(
-        F.countDistinct("fetch_id", "page_no").alias("responses")
-    ).withColumn("level", F.lit("body"))
-
-    records = usable.where(F.col("feed") == "people").select(
-        "feed",
-        "fetch_id",
-        "page_no",
-        F.explode(F.try_variant_get(F.try_parse_json("body"), "$.results", "array<variant>")).alias("_rec"),
+    body_keys = (
+        per_response.select("feed", "fetch_id", "page_no", F.explode("_body_keys").alias("json_key"))
+        .where(~F.coalesce(F.array_contains(declared[F.col("feed")], F.col("json_key")), F.lit(False)))
+        .distinct()
     )
     record_keys = (
-        records.where(F.schema_of_variant("_rec").startswith("OBJECT"))
-        .select("feed", "fetch_id", "page_no", F.explode(F.json_object_keys(F.to_json("_rec"))).alias("json_key"))
+        per_response.select("feed", "fetch_id", "page_no", F.explode("_record_keys").alias("json_key"))
         .where(~F.col("json_key").isin(*DECLARED_RECORD_KEYS))
         .distinct()
     )
-    record_rows = record_keys.groupBy("feed", "json_key").agg(
-        F.count(F.lit(1)).alias("responses")
-    ).withColumn("level", F.lit("record"))
     cols = ["feed", "level", "json_key", "responses"]
-    return body_rows.select(*cols).unionByName(record_rows.select(*cols))
+    body_rows = body_keys.groupBy("feed", "json_key").agg(F.count(F.lit(1)).alias("responses"))
+    record_rows = record_keys.groupBy("feed", "json_key").agg(F.count(F.lit(1)).alias("responses"))
+    return body_rows.withColumn("level", F.lit("body")).select(*cols).unionByName(
+        record_rows.withColumn("level", F.lit("record")).select(*cols)
+    )
