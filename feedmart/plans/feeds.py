@@ -182,11 +182,8 @@ def load_feed(
         decoded = decode_people_pages(mine, pages) if pages is not None else feed.decode(mine)
         records = to_raw_records(feed, decoded)
         if feed.write_mode == "append":
-            log = warehouse.log(feed.raw_table, feed.schema, day_of="LOAD_TS")
-            log.create_if_absent()
-            if records.isEmpty():
-                return "unchanged", 0, True
-            return "appended", log.append(records.drop("fetch_id")), True
+            rows = warehouse.log(feed.raw_table, feed.schema, day_of="LOAD_TS").append(records.drop("fetch_id"))
+            return ("appended" if rows else "unchanged"), rows, True
         top = newest_fetch(records)
         if top is None:
             return "unchanged", 0, True

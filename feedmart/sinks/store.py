@@ -20,7 +20,7 @@ import time
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -63,11 +63,6 @@ def _exists(spark: SparkSession, path: str, schema: T.StructType) -> bool:
         return False
 
 
-def _count_while_writing(df: DataFrame) -> tuple[DataFrame, Observation]:
-    obs = Observation()
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
-
 class SnapshotTable:
     """A table replaced whole, with write-then-switch versions."""
 
@@ -96,6 +91,13 @@ class SnapshotTable:
             return None
         return versions.agg(F.max("batch_id")).first()[0]
 
+    def create_if_absent(self, description: str | None = None) -> bool:
+        """Commit an empty typed first version if none exists; True if created."""
+        if self.schema is None or self.current() is not None:
+            return False
+        self.replace(self.spark.createDataFrame([], self.schema), description=description)
+        return True
+
     def read(self) -> DataFrame:
         """The current version; an empty typed table before the first write."""
         row = self.current()
@@ -127,12 +129,12 @@ class SnapshotTable:
         """
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         data_path = f"{self.path}/v={version}"
-        out, obs = _count_while_writing(with_comments(df, comments))
-        writer = out.write.mode("errorifexists")
+        writer = with_comments(df, comments).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(data_path)
-        rows = int(obs.get.get("rows", 0))
+        # Counted from the written files' footers: no second pass over the input.
+        rows = self.spark.read.parquet(data_path).count()
         fetched_at, fetch_id = fetch if fetch is not None else (None, None)
         row = (version, data_path, rows, None, description, source, batch_id, fetch_id, fetched_at)
         manifest = self.spark.createDataFrame([row], _MANIFEST_SCHEMA).withColumn(
@@ -177,13 +179,16 @@ class AppendLog:
         return rows if with_day else rows.select(*self.schema.fieldNames())
 
     def append(self, df: DataFrame) -> int:
-        """Append ``df`` (no deduplication); returns rows written."""
+        """Append ``df`` (no deduplication); returns the rows appended.
+
+        An empty batch writes nothing and returns 0.
+        """
         self.create_if_absent()
-        out, obs = _count_while_writing(
-            df.select(*self.schema.fieldNames()).withColumn(self.day_col, F.to_date(F.col(self.day_of)))
-        )
-        out.write.mode("append").partitionBy(self.day_col).parquet(self.path)
-        return int(obs.get.get("rows", 0))
+        rows = df.count()
+        if rows:
+            out = df.select(*self.schema.fieldNames()).withColumn(self.day_col, F.to_date(F.col(self.day_of)))
+            out.write.mode("append").partitionBy(self.day_col).parquet(self.path)
+        return rows
 
 
 class Warehouse:
