@@ -69,16 +69,20 @@ def word_hashes(data: np.ndarray, texts: np.ndarray, apart: np.ndarray = _SPACE)
     return hash_spans(data, starts, ends), np.searchsorted(starts, texts), starts, ends
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of ``data[start:end]`` for spans in order; equal spans (but for A-Z case) have equal hashes."""
-    value, power, inverse = _tables()
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, value: np.ndarray | None = None) -> np.ndarray:
+    """Hash of ``data[start:end]`` for spans in order; ``value`` holds a random number for each byte value.
+
+    By default spans that differ only in the case of A-Z have equal hashes.
+    """
+    folded, power, inverse = _tables()
+    value = folded if value is None else value
     out, i = np.empty(len(starts), np.uint64), 0
     while i < len(starts):
         at = starts[i]
         j = max(i + 1, int(np.searchsorted(ends, at + _BLOCK, "right")))
         if ends[i] - at > _BLOCK:  # one span longer than a block: chain the hashes of its blocks
             cuts = np.arange(at, ends[i], _BLOCK)
-            parts = [hash_spans(data, np.array([c]), np.array([min(c + _BLOCK, ends[i])]))[0] for c in cuts]
+            parts = [hash_spans(data, np.array([c]), np.array([min(c + _BLOCK, ends[i])]), value)[0] for c in cuts]
             out[i] = combine(np.array(parts, np.uint64), len(parts))[0]
         else:
             sums = np.zeros(ends[j - 1] - at + 1, np.uint64)
