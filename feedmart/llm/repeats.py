@@ -61,7 +61,9 @@ def reads(text: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
         first = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
         size = np.r_[first[1:], len(anchor)] - first + length - 1
         found.append((first + at, anchor[first] - first, size, run[anchor[first]], hash_spans(data, first, first + size, _VALUE)))
-    return tuple(map(np.concatenate, zip(*found, strict=True))) if found else tuple(np.empty(0, np.int64) for _ in range(5))
+    # The empty arrays keep the types: numpy would join signed and unsigned hashes as floats.
+    found.append(tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64)))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
 def _read_rows(length: int):
