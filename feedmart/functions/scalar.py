@@ -134,7 +134,7 @@ def _make_loose_key_udf():
         if text is None:
             return None
         decomposed = unicodedata.normalize("NFD", text)
-        stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+        stripped = "".join(ch for ch in decomposed if unicodedata.category(ch)[0] != "M")
         return re.sub(r"\s+", " ", stripped).strip(" ").lower()
 
     def run(names: pd.Series) -> pd.Series:

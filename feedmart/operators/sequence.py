@@ -35,6 +35,9 @@ BROADCAST_MAX_KEYS = 1_000_000
 
 BUCKET = "_seq_bucket"
 _BUCKETS = "_seq_buckets"
+_CUTS = "_seq_cuts"
+# Most buckets of one key; its buckets grow beyond rows_per_bucket times this.
+MAX_BUCKETS = 4096
 _ORDER = "_seq_ord"
 _CONST_KEY = "_seq_key"
 
@@ -91,55 +94,50 @@ class KeyedSequence:
         types = dict(self.df.dtypes)
         return len(self.order_cols) >= 2 and types.get(self.order_cols[1]) == "bigint"
 
+    def _position(self) -> Column:
+        """A double that never decreases along the order of a hot key.
+
+        The time in microseconds; for a ``(timestamp, bigint)`` ordering
+        ``(t - t0) * 2^k + (id - id0)``, with ``2^k`` above the key's id range,
+        so that rows which share one time are still told apart by id.
+        """
+        position = (F.unix_micros(F.col(self.order_cols[0])) - F.col("_seq_t0")).cast("double")
+        if self._with_id():
+            position = position * F.col("_seq_scale") + (F.col(self.order_cols[1]) - F.col("_seq_i0")).cast("double")
+        return position
+
     def _hot_keys(self) -> DataFrame:
-        """Bucket count and width of every key with more than a bucket of rows.
+        """Every key with more than a bucket of rows, and where its buckets are cut.
 
-        Ranges are cut on the time in microseconds; for a ``(timestamp,
-        bigint)`` ordering on ``(t - t0) * 2^k + (id - id0)`` in double
-        precision, with ``2^k`` above the key's id range. Scaling by a power
-        of two is exact, so the value never decreases along the order, and
-        rows that share one time are still spread over buckets by id.
+        The cuts are approximate quantiles of the rows' positions, so buckets
+        hold about equally many rows however unevenly these lie in time.
         """
         t = F.unix_micros(F.col(self.order_cols[0]))
-        aggs = [F.count(F.lit(1)).alias("_seq_n"), F.min(t).alias("_seq_t0"), F.max(t).alias("_seq_t1")]
+        aggs = [F.count(F.lit(1)).alias("_seq_n"), F.min(t).alias("_seq_t0")]
         if self._with_id():
             idc = self.order_cols[1]
-            aggs += [F.min(idc).alias("_seq_i0"), F.max(idc).alias("_seq_i1")]
-        stats = self.df.groupBy(*self.keys).agg(*aggs).where(F.col("_seq_n") > F.lit(self.rows_per_bucket))
-        n_buckets = F.ceil(F.col("_seq_n") / F.lit(self.rows_per_bucket))
-        span = (F.col("_seq_t1") - F.col("_seq_t0")).cast("double")
-        extra = []
-        if self._with_id():
-            id_span = (F.col("_seq_i1") - F.col("_seq_i0")).cast("double")
-            scale = F.pow(F.lit(2.0), F.ceil(F.log2(id_span + F.lit(1.0))))
-            span = span * scale + id_span
-            extra = ["_seq_i0", scale.alias("_seq_scale")]
-        return stats.select(
-            *self.keys,
-            "_seq_t0",
-            *extra,
-            n_buckets.cast("long").alias(_BUCKETS),
-            (span / n_buckets).alias("_seq_width"),
+            id_span = (F.max(idc) - F.min(idc)).cast("double")
+            aggs += [F.min(idc).alias("_seq_i0"), F.pow(F.lit(2.0), F.ceil(F.log2(id_span + F.lit(1.0)))).alias("_seq_scale")]
+        hot = self.df.groupBy(*self.keys).agg(*aggs).where(F.col("_seq_n") > F.lit(self.rows_per_bucket)).checkpoint(eager=True)
+        most, keys = hot.agg(F.max("_seq_n"), F.count(F.lit(1))).first()
+        buckets = min(MAX_BUCKETS, -(-(most or 1) // self.rows_per_bucket))
+        side = F.broadcast(hot) if keys <= BROADCAST_MAX_KEYS else hot
+        shares = [i / buckets for i in range(1, buckets)] or [1.0]
+        cuts = self.df.join(side, self.keys).groupBy(*self.keys).agg(
+            F.array_distinct(F.percentile_approx(self._position(), shares, max(10_000, 10 * buckets))).alias(_CUTS)
         )
+        return hot.drop("_seq_n").join(cuts, self.keys).withColumn(_BUCKETS, F.size(_CUTS).cast("long") + 1)
 
     def _bucketed(self) -> DataFrame:
         """The rows with ``_seq_bucket`` and ``_seq_buckets`` (1 for keys not cut)."""
         side = F.broadcast(self.hot) if self.hot_keys <= BROADCAST_MAX_KEYS else self.hot
-        t = F.unix_micros(F.col(self.order_cols[0]))
-        position = (t - F.col("_seq_t0")).cast("double")
-        if self._with_id():
-            position = position * F.col("_seq_scale") + (
-                F.col(self.order_cols[1]) - F.col("_seq_i0")
-            ).cast("double")
-        # Any rounding in the division is monotonic, so buckets keep the row order.
-        bucket = F.when(
-            F.col(_BUCKETS).isNull() | (F.col("_seq_width") <= 0), F.lit(0).cast("long")
-        ).otherwise(F.floor(position / F.col("_seq_width")).cast("long"))
+        # A row's bucket is the number of cuts below its position.
+        below = F.size(F.filter(F.col(_CUTS), lambda cut: cut < F.col("_seq_at"))).cast("long")
+        rows = self.df.join(side, self.keys, "left").withColumn("_seq_at", self._position())
         return (
-            self.df.join(side, self.keys, "left")
-            .withColumn(BUCKET, bucket)
+            rows.withColumn(BUCKET, F.when(F.col(_CUTS).isNull(), F.lit(0).cast("long")).otherwise(below))
             .withColumn(_BUCKETS, F.coalesce(F.col(_BUCKETS), F.lit(1).cast("long")))
-            .drop("_seq_t0", "_seq_i0", "_seq_scale", "_seq_width")
+            .drop("_seq_t0", "_seq_i0", "_seq_scale", "_seq_at", _CUTS)
         )
 
     def _bucket_last_rows(self, df: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -142,13 +142,15 @@ def read_quarantine(warehouse: Warehouse) -> DataFrame:
 
 
 def quarantine(
-    warehouse: Warehouse, payloads: DataFrame, feed: str, builtin_rules: bool = True, pages: DataFrame | None = None
+    warehouse: Warehouse, payloads: DataFrame, feed: str, builtin_rules: bool = True, pages: DataFrame | None = None,
+    merge: bool = False,
 ) -> int:
     """Append responses of ``feed`` that yield no record to its quarantine log.
 
     With ``builtin_rules`` the built-in decoder's own reasons apply (missing
     fields, empty lists, pages after a stop); a user's decoder gets only the
-    transport, HTTP and JSON failures.
+    transport, HTTP and JSON failures. With ``merge``, responses already in the
+    log are left out, so a rerun adds nothing.
     """
     mine = payloads.where(F.col("feed") == feed)
     if not builtin_rules:
@@ -157,7 +159,12 @@ def quarantine(
         rows = quarantine_bad_payloads(mine, pages)
     else:
         rows = unpaged_quarantine(mine)
-    return quarantine_log(warehouse, feed).append(rows)
+    log = quarantine_log(warehouse, feed)
+    if merge:
+        log.create_if_absent()
+        key = ["fetch_id", "page_no"]
+        rows = rows.dropDuplicates(key).join(log.read().select(*key), key, "left_anti")
+    return log.append(rows)
 
 
 def load_feed(

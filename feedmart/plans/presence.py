@@ -36,7 +36,11 @@ def presence_daily_counts(presence: DataFrame) -> DataFrame:
 
 
 def _loads(presence: DataFrame) -> DataFrame:
-    """Distinct loads with their position and the loads before and after."""
+    """Distinct loads with their position and the loads before and after.
+
+    One row per daily load, so it is broadcast: joined by shuffle, all members
+    would meet on a few load times.
+    """
     order = Window.orderBy("load_ts")
     return (
         _upper(presence)
@@ -58,7 +62,7 @@ def _members(presence: DataFrame) -> DataFrame:
 def crew_changes(presence: DataFrame) -> DataFrame:
     """Arrivals and departures of name keys between consecutive loads."""
     loads = _loads(presence)
-    members = _members(presence).join(loads, "load_ts")
+    members = _members(presence).join(F.broadcast(loads), "load_ts")
     arrivals = (
         members.where(F.col("prev_load").isNotNull())
         .join(
@@ -87,7 +91,7 @@ def presence_stints(presence: DataFrame) -> DataFrame:
     along a run. A key has at most one row per load, so its window is bounded
     by the number of loads.
     """
-    members = _members(presence).join(_loads(presence).select("load_ts", "load_no"), "load_ts")
+    members = _members(presence).join(F.broadcast(_loads(presence).select("load_ts", "load_no")), "load_ts")
     per_key = Window.partitionBy("name_key").orderBy("load_no")
     runs = members.withColumn("_run", F.col("load_no") - F.row_number().over(per_key))
     return runs.groupBy("name_key", "_run").agg(

@@ -141,8 +141,15 @@ def stage_positions(spark: SparkSession, folder: str) -> DataFrame:
     return tracks.stage_positions(_t(spark, folder, "position_fixes"))
 
 
+def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Store a mart in place of its previous version and read it back."""
+    wh = _warehouse(spark, name.replace("_", "-"))
+    mart_jobs.store_mart(wh, name, df)
+    return wh.scan("marts", name)
+
+
 def track_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return tracks.track_metrics(_t(spark, folder, "position_fixes"))
+    return _stored(spark, "track_metrics", tracks.track_metrics(_t(spark, folder, "position_fixes")))
 
 
 def global_track_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,11 +205,11 @@ def position_log_quality(spark: SparkSession, folder: str) -> DataFrame:
 # Media ------------------------------------------------------------------------
 
 def stage_media(spark: SparkSession, folder: str) -> DataFrame:
-    return media_models.stage_media(_t(spark, folder, "media"))
+    return mart_jobs.publish_view(media_models.stage_media(_t(spark, folder, "media")), "stage_media")
 
 
 def latest_media(spark: SparkSession, folder: str) -> DataFrame:
-    return media_models.latest_media(stage_media(spark, folder))
+    return _stored(spark, "latest_media", media_models.latest_media(stage_media(spark, folder)))
 
 
 def media_of_the_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,11 +223,12 @@ def media_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
 # Roster and presence ------------------------------------------------------------
 
 def stage_roster(spark: SparkSession, folder: str) -> DataFrame:
-    return roster_models.stage_roster(_t(spark, folder, "people"), _t(spark, folder, "presence"))
+    staged = roster_models.stage_roster(_t(spark, folder, "people"), _t(spark, folder, "presence"))
+    return mart_jobs.publish_view(staged, "stage_roster")
 
 
 def roster(spark: SparkSession, folder: str) -> DataFrame:
-    return roster_models.roster(stage_roster(spark, folder))
+    return _stored(spark, "roster", roster_models.roster(stage_roster(spark, folder)))
 
 
 def roster_from_latest_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,6 +291,12 @@ def presence_stints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
+def _stream_path(folder: str, table: str) -> str:
+    """A pattern that names the table alone: a stream then takes one file and a
+    folder of part files alike."""
+    return f"{folder.rstrip('/')}/{table}.parque[t]"
+
+
 def _drain(queries) -> None:
     for q in queries:
         q.awaitTermination()
@@ -291,7 +305,7 @@ def _drain(queries) -> None:
 def stream_append_positions(spark: SparkSession, folder: str) -> DataFrame:
     session.prepare(spark)
     wh = _warehouse(spark, "stream-append")
-    src = streaming.payload_stream(spark, folder, glob="payloads.parquet")
+    src = streaming.payload_stream(spark, _stream_path(folder, "payloads"))
     log = wh.path("raw", "position_log_stream")
     _drain(streaming.stream_append_positions(src, log, wh.path("_checkpoints", "append"), wh.path("quarantine")))
     return streaming.jobs.read_position_log(spark, log)
@@ -300,7 +314,7 @@ def stream_append_positions(spark: SparkSession, folder: str) -> DataFrame:
 def stream_snapshot_feeds(spark: SparkSession, folder: str) -> DataFrame:
     session.prepare(spark)
     wh = _warehouse(spark, "stream-snapshots")
-    src = streaming.payload_stream(spark, folder, glob="payloads.parquet")
+    src = streaming.payload_stream(spark, _stream_path(folder, "payloads"))
     _drain([streaming.stream_snapshot_feeds(src, wh, wh.path("_checkpoints", "snapshots"))])
     return streaming.jobs.snapshot_fetches(spark, wh)
 
@@ -308,7 +322,7 @@ def stream_snapshot_feeds(spark: SparkSession, folder: str) -> DataFrame:
 def stream_latest_position(spark: SparkSession, folder: str) -> DataFrame:
     session.prepare(spark)
     wh = _warehouse(spark, "stream-latest")
-    src = streaming.fixes_stream(spark, folder, glob="position_fixes.parquet")
+    src = streaming.fixes_stream(spark, _stream_path(folder, "position_fixes"))
     _drain([streaming.stream_latest_position(src, wh, wh.path("_checkpoints", "latest"))])
     return wh.snapshot("marts", "latest_position").read()
 
@@ -316,7 +330,7 @@ def stream_latest_position(spark: SparkSession, folder: str) -> DataFrame:
 def stream_feed_health(spark: SparkSession, folder: str) -> DataFrame:
     session.prepare(spark)
     wh = _warehouse(spark, "stream-health")
-    src = streaming.payload_stream(spark, folder, glob="payloads.parquet")
+    src = streaming.payload_stream(spark, _stream_path(folder, "payloads"))
     _drain([streaming.stream_feed_health(src, wh, wh.path("_checkpoints", "health"))])
     return wh.snapshot("marts", "feed_health").read()
 
@@ -324,7 +338,7 @@ def stream_feed_health(spark: SparkSession, folder: str) -> DataFrame:
 def stream_track_metrics(spark: SparkSession, folder: str) -> DataFrame:
     session.prepare(spark)
     wh = _warehouse(spark, "stream-tracks")
-    src = streaming.fixes_stream(spark, folder, glob="position_fixes.parquet")
+    src = streaming.fixes_stream(spark, _stream_path(folder, "position_fixes"))
     query, mart = streaming.stream_track_metrics(src, wh, wh.path("_checkpoints", "tracks"))
     _drain([query])
     mart.flush()
@@ -334,7 +348,7 @@ def stream_track_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def stream_track_sessions(spark: SparkSession, folder: str) -> DataFrame:
     session.prepare(spark)
     wh = _warehouse(spark, "stream-sessions")
-    src = streaming.fixes_stream(spark, folder, glob="position_fixes.parquet")
+    src = streaming.fixes_stream(spark, _stream_path(folder, "position_fixes"))
     query, tracker = streaming.stream_track_sessions(src, wh, wh.path("_checkpoints", "sessions"))
     _drain([query])
     tracker.flush()

@@ -15,6 +15,8 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # A JSON object that repeats a key is still an object; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -184,10 +184,17 @@ class AppendLog:
         An empty batch writes nothing and returns 0.
         """
         self.create_if_absent()
-        rows = df.count()
+        # The batch is computed once, into a staging folder; its rows are counted from the files' footers.
+        staging = f"{self.path}-staging-{uuid.uuid4().hex}"
+        df.select(*self.schema.fieldNames()).write.parquet(staging)
+        batch = self.spark.read.schema(self.schema).parquet(staging)
+        rows = batch.count()
         if rows:
-            out = df.select(*self.schema.fieldNames()).withColumn(self.day_col, F.to_date(F.col(self.day_of)))
+            # Rows of a day go to a few tasks, so each day gets a few files.
+            out = batch.withColumn(self.day_col, F.to_date(F.col(self.day_of))).hint("rebalance", self.day_col)
             out.write.mode("append").partitionBy(self.day_col).parquet(self.path)
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(staging)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
         return rows
 
 

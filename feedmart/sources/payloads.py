@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from feedmart.schemas import PEOPLE_OBJECT_FIELDS, PEOPLE_RECORD_FIELDS
 
 _OBJECT_START = r"^[ \t\r\n]*\{"
-# Largest epoch second that still maps to a valid timestamp (year 9999).
-_MAX_EPOCH_SECONDS = 253402300799
+# Largest epoch second whose microseconds still fit a timestamp.
+_MAX_EPOCH_SECONDS = 9223372036854
+_DECIMAL = r"^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
+_DATE_START = r"^\s*[+-]?[0-9]{4,}"
 
 
 PARSED = "_body"
@@ -80,9 +82,10 @@ def _finite(c: Column) -> Column:
 
 
 def _coordinate(v: Column, path: str) -> Column:
-    # A number or numeric text both read as text first, then cast; booleans,
-    # objects and words fail the cast.
-    return F.try_variant_get(v, path, "string").try_cast("double")
+    # A number or numeric text both read as text first, then cast. The pattern
+    # keeps out what a cast alone accepts: type suffixes and hexadecimal.
+    text = F.try_variant_get(v, path, "string")
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
 def _epoch_seconds(v: Column, path: str) -> Column:
@@ -97,7 +100,7 @@ def _epoch_seconds(v: Column, path: str) -> Column:
         F.when(numeric, F.try_variant_get(raw, "$", "bigint"))
         .when((kind == "STRING") & text.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.trim(text).try_cast("bigint"))
     )
-    return F.when(F.abs(secs) <= _MAX_EPOCH_SECONDS, secs)
+    return F.when(secs.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS), secs)
 
 
 def position_fields(v: Column) -> tuple[Column, Column, Column]:
@@ -150,7 +153,8 @@ def parse_instant_or_fail(text: Column, what: str) -> Column:
 
     Date-only text gives midnight UTC; text with an offset is converted to UTC.
     """
-    parsed = F.try_to_timestamp(text)
+    # Text of a time alone would parse as that time today.
+    parsed = F.when(text.rlike(_DATE_START), F.try_to_timestamp(text))
     return F.when(text.isNull(), F.lit(None).cast("timestamp")).when(
         parsed.isNotNull(), parsed
     ).otherwise(F.raise_error(F.concat(F.lit(f"unparseable {what}: "), text)).cast("timestamp"))

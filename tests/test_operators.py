@@ -52,3 +52,16 @@ def test_scan_by_logical_name(spark, warehouse):
     assert warehouse.scan("raw", "presence", PRESENCE).count() == 1
     spark.createDataFrame([(1,)], "x int").createOrReplaceTempView("some_view")
     assert warehouse.scan("views", "some_view").count() == 1
+
+
+def test_a_burst_at_one_time_is_split(spark):
+    """5,000 of 5,080 rows share one time: buckets still hold about equally many rows, in order."""
+    rows = spark.range(5080).select(
+        F.lit(1).cast("long").alias("k"),
+        F.timestamp_seconds(F.when(F.col("id") < 40, F.col("id") * 1000).when(F.col("id") < 5040, 50_000).otherwise(F.col("id") * 100)).alias("t"),
+        F.col("id"),
+    )
+    seq = O.KeyedSequence(rows, ["k"], ["t", "id"], rows_per_bucket=100)
+    buckets = seq._bucketed().groupBy("_seq_bucket").agg(F.count("*").alias("n"), F.min("id").alias("lo"), F.max("id").alias("hi")).orderBy("_seq_bucket").collect()
+    assert max(b.n for b in buckets) <= 200
+    assert all(a.hi < b.lo for a, b in zip(buckets, buckets[1:], strict=False))

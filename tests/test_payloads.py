@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from py4j.protocol import Py4JJavaError
 
 from feedmart.plans.payload_reports import payload_unknown_keys, quarantine_bad_payloads
@@ -134,3 +135,29 @@ def test_unknown_keys(spark):
     ]
     got = {(r["feed"], r["level"], r["json_key"]): r["responses"] for r in payload_unknown_keys(landed(spark, rows)).collect()}
     assert got == {("media", "body", "shiny"): 1, ("people", "record", "nick"): 1}
+
+
+def test_odd_values_stop_no_load(spark):
+    """Made-up responses: extreme timestamps, number text that only a cast takes, repeated keys, a time without a date."""
+    from feedmart import session
+    from feedmart.functions import loose_key
+    from feedmart.sources.payloads import parse_instant_or_fail
+
+    session.prepare(spark)
+    bodies = [
+        '{"timestamp": -9223372036854775808, "iss_position": {"latitude": "1", "longitude": "2"}}',
+        '{"timestamp": 300000000000, "iss_position": {"latitude": "1", "longitude": "2"}}',
+        '{"timestamp": 5, "iss_position": {"latitude": "1.5d", "longitude": "2"}}',
+        '{"timestamp": 5, "iss_position": {"latitude": "0x1p3", "longitude": "2"}}',
+        '{"timestamp": 5, "timestamp": 6, "iss_position": {"latitude": "-1.5e0", "longitude": 2}}',
+    ]
+    rows = spark.createDataFrame(
+        [(i, 1, "positions", 200, b) for i, b in enumerate(bodies)], "fetch_id long, page_no int, feed string, status int, body string"
+    ).withColumn("fetched_at", F.timestamp_seconds(F.lit(0)))
+    got = S.decode_positions(rows).select("fetch_id", F.unix_seconds("API_TIMESTAMP").alias("t")).collect()
+    assert sorted((r.fetch_id, r.t) for r in got) == [(1, 300000000000), (4, 6)]
+    time_only = spark.createDataFrame([("12:30",)], "d string").select(parse_instant_or_fail(F.col("d"), "date"))
+    with pytest.raises(Exception, match="unparseable date"):
+        time_only.collect()
+    # U+0903 is a mark of combining class 0.
+    assert spark.createDataFrame([("a\u0903b",)], "n string").select(loose_key("n")).first()[0] == "ab"
