@@ -29,6 +29,21 @@ from feedmart.llm.words import text_bytes
 LIST_WORDS = 400_000
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """All lowest bytes of the values, then all second ones, and so on: small numbers then compress well."""
+    return np.ascontiguousarray(values, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _values(planes: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(planes.as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+
+def _pick(flat: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The runs of ``flat`` with these starts and sizes, one after the other."""
+    ends = np.cumsum(size)
+    return flat[np.repeat(start - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
+
+
 @lru_cache(maxsize=2)
 def _tokenizer(vocabulary: str | None) -> Tokenizer:
     tokenizer = Tokenizer.from_file(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
@@ -67,7 +82,7 @@ def _split(vocabulary: str | None):
             for text in batch.column("text").to_pylist():
                 parts = apart.split(text or "") if apart else [text or ""]
                 order = [w for i, part in enumerate(parts) for w in ([part] if i % 2 else words.findall(part))]
-                found.append(np.fromiter((places.setdefault(w, len(places)) for w in order), np.int32, len(order)).tobytes())
+                found.append(_planes(np.fromiter((places.setdefault(w, len(places)) for w in order), np.uint32, len(order))))
             n = len(found)
             yield _rows([(task << 32) + number] * n, batch.column("doc_id"), found, [None] * n, pa.nulls(n, pa.large_string()))
             if len(places) >= LIST_WORDS:
@@ -100,14 +115,33 @@ def _list_words(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _encode_words(vocabulary: str | None):
-    """The ids of each distinct word, for all its places."""
+    """The ids of each distinct word, gathered into rows that hold many words of one list."""
+
+    def packed(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        lists, places, sizes = (np.concatenate([f[i] for f in found]) for i in range(3))
+        ids, start = np.concatenate([f[3] for f in found]), np.cumsum(sizes) - sizes
+        order = np.argsort(lists, kind="stable")
+        cuts = np.flatnonzero(np.diff(lists[order])) + 1
+        rows = [(lists[o[0]], _planes(places[o]), _planes(sizes[o]), _planes(_pick(ids, start[o], sizes[o]))) for o in np.split(order, cuts)]
+        types = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=["list", "at", "sizes", "data"])
 
     def batches(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(vocabulary)
+        tokenizer, found, held = _tokenizer(vocabulary), [], 0
         for batch in it:
-            found = tokenizer.encode_batch_fast(batch.column("word").to_pylist(), add_special_tokens=False)
-            ids = pa.array([np.array(e.ids, np.uint32).tobytes() for e in found], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("at"), ids], names=["at", "ids"])
+            words = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(batch.column("word").to_pylist(), add_special_tokens=False)]
+            if not words:
+                continue
+            size, at = np.array([len(w) for w in words]), batch.column("at")
+            word = np.repeat(np.arange(len(words)), at.value_lengths().to_numpy())
+            lists, places = (c.to_numpy() for c in at.flatten().flatten())
+            found.append((lists, places, size[word], _pick(np.concatenate(words), (np.cumsum(size) - size)[word], size[word])))
+            held += len(word)
+            if held >= LIST_WORDS:
+                yield packed(found)
+                found, held = [], 0
+        if found:
+            yield packed(found)
 
     return batches
 
@@ -126,17 +160,16 @@ def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
     words = split.where("sizes is not null").select("list", "sizes", "words").mapInArrow(_list_words, "word string, list long, place int")
     words = words.groupBy("word").agg(F.collect_list(F.struct("list", "place")).alias("at"))
-    words = words.mapInArrow(_encode_words(vocabulary), "at array<struct<list: long, place: int>>, ids binary")
-    words = words.select(F.inline("at"), "ids")
+    words = words.mapInArrow(_encode_words(vocabulary), "list long, at binary, sizes binary, data binary")
 
-    both = split.where("places is not null").select("list", F.lit(None).cast("int").alias("place"), "doc_id", F.col("places").alias("data"))
-    both = both.unionByName(words.withColumnRenamed("ids", "data"), allowMissingColumns=True)
-    both = both.repartition("list").sortWithinPartitions("list", F.col("place").asc_nulls_last())
-    return both.mapInArrow(_join, "doc_id long, n_tokens long, ids binary")
+    both = split.where("places is not null").select("list", "doc_id", F.col("places").alias("data"))
+    both = both.unionByName(words, allowMissingColumns=True)
+    both = both.repartition("list").sortWithinPartitions("list", F.col("at").isNull())
+    return both.select("list", "doc_id", "at", "sizes", "data").mapInArrow(_join, "doc_id long, n_tokens long, ids binary")
 
 
 def _join(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each list's words come first, in the order of their places, then its documents."""
+    """Each list's words come first, then its documents."""
     number, parts, ready = None, [], None
     for batch in it:
         column = batch.column("list").to_numpy()
@@ -147,26 +180,30 @@ def _join(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = batch.slice(a, b - a)
             if column[a] != number:
                 number, parts, ready = column[a], [], None
-            n = own.num_rows - own.column("place").null_count
-            if n:
-                parts.append(own.column("data").slice(0, n))
+            n = own.num_rows - own.column("at").null_count
+            parts += [[_values(own.column(c)[i]) for c in ("at", "sizes", "data")] for i in range(n)]
             if n == own.num_rows:
                 continue
             if ready is None:
-                data, at = text_bytes(pa.chunked_array(parts, pa.binary()).combine_chunks() if parts else pa.array([], pa.binary()))
-                ready = np.frombuffer(data.tobytes(), np.uint32), at // 4
-                parts = []
-            flat, at = ready
+                ready, parts = _by_place(parts), []
+            flat, start, size = ready
             ids = []
             for places in own.column("data").slice(n):
-                p = np.frombuffer(places.as_buffer(), np.int32)
-                size = at[p + 1] - at[p]
-                ends = np.cumsum(size)
-                ids.append(flat[np.repeat(at[p] - ends + size, size) + np.arange(ends[-1] if len(p) else 0)].tobytes())
+                p = _values(places)
+                ids.append(_pick(flat, start[p], size[p]).tobytes())
             sizes = pa.array([len(x) // 4 for x in ids], pa.int64())
             yield pa.RecordBatch.from_arrays([own.column("doc_id").slice(n), sizes, pa.array(ids, pa.binary())], names=["doc_id", "n_tokens", "ids"])
 
 
+def _by_place(parts: list[list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All ids of a list, and for each place where its word's ids start and how many they are."""
+    at, sizes, flat = (np.concatenate([p[i] for p in parts] or [np.zeros(0, np.uint32)]) for i in range(3))
+    start, size = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
+    size[at] = sizes
+    start[at] = np.cumsum(sizes, dtype=np.int64) - sizes
+    return flat, start, size
+
+
 def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """The columns of ``encoded`` with ``ids`` replaced by ``text``; bytes that form no character become U+FFFD."""
     fields = [f for f in encoded.schema if f.name not in ("ids", "text")]
