@@ -13,11 +13,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedmart.plans.media import latest_media, stage_media
+from feedmart.operators import filter_flag
+from feedmart.plans.media import latest_media, media_of_the_day, stage_media
 from feedmart.plans.roster import roster, stage_roster
-from feedmart.plans.tracks import log_track_metrics, stage_positions, track_metrics
+from feedmart.plans.tracks import current_position, log_track_metrics, stage_positions, track_metrics
 from feedmart.schemas import MEDIA, PEOPLE, POSITION_LOG, PRESENCE
 from feedmart.sinks import Warehouse, with_comments
 
@@ -186,3 +188,21 @@ def read_mart(warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse.snapshot("marts", name).read()
 
 
+def dashboard(track_metrics: DataFrame, latest_media: DataFrame, roster: DataFrame) -> DataFrame:
+    """What the dashboard shows by default, from the stored marts: one row per item, told apart by ``panel``.
+
+    The media card, everyone up now, and the current position of each object.
+    An empty mart leaves the other panels as they are.
+    """
+
+    def panel(df: DataFrame, name: str, as_of: str, **columns: str) -> DataFrame:
+        kinds = {"item_id": "long", "as_of": "timestamp", "media_title": "string", "person_name": "string", "speed_label": "string"}
+        source = {"as_of": as_of, **columns}
+        return df.select(F.lit(name).alias("panel"), *[(F.col(source[c]) if c in source else F.lit(None)).cast(t).alias(c) for c, t in kinds.items()])
+
+    people = filter_flag(roster, "IS_IN_SPACE")
+    return (
+        panel(media_of_the_day(latest_media), "media", "APOD_DATE", media_title="TITLE")
+        .unionByName(panel(people, "roster", "LOAD_TS", item_id="ASTRONAUT_ID", person_name="NAME"))
+        .unionByName(panel(current_position(track_metrics), "position", "RETRIEVED_AT", item_id="track_id", speed_label="SPEED_LABEL"))
+    )

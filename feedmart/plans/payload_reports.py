@@ -65,13 +65,15 @@ def quarantine_bad_payloads(payloads: DataFrame, pages: DataFrame | None = None)
         "fetch_id", "page_no", "results_null", "read", "n_records"
     )
     adds_nothing = F.col("n_records") == 0
+    # Judged before the join, so that no body is shuffled.
     people = (
         base.where(F.col("feed") == "people")
+        .select("fetch_id", "page_no", "feed", "status", "fetched_at", generic.alias("generic"))
         .join(pages, ["fetch_id", "page_no"])
         .withColumn(
             "reason",
             F.coalesce(
-                generic,
+                "generic",
                 F.when(F.col("results_null"), F.lit("bad_fields")),
                 F.when(~F.col("read"), F.lit("after_stop")),
                 F.when(adds_nothing, F.lit("no_records")),

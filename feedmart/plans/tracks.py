@@ -180,11 +180,11 @@ def with_position_labels(df: DataFrame) -> DataFrame:
 
 def _newest_leg_order(prev_available: bool) -> list:
     order = [F.col("RETRIEVED_AT").desc(), F.col("fix_id").desc()]
+    # A repeated fix gives two legs with the same time and fix id; the later one
+    # in sequence (whose previous fix is the copy, at no distance) is the newest.
     if prev_available:
-        # A repeated fix gives two legs with the same time and fix id; the
-        # later one in sequence (whose previous fix is the copy) is the newest.
-        order += [F.col("_prev.load_ts").desc(), F.col("_prev.fix_id").desc()]
-    return order
+        return order + [F.col("_prev.load_ts").desc(), F.col("_prev.fix_id").desc()]
+    return order + [F.col("DISTANCE_TRAVELED_KM").asc()]
 
 
 def current_position(metrics: DataFrame) -> DataFrame:
@@ -277,15 +277,13 @@ def assign_sessions(
     fixes: DataFrame,
     gap_seconds: int,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    start_override: str | None = None,
 ) -> DataFrame:
     """Add ``is_start`` and ``session_start`` to each fix.
 
     A fix starts a session when it is its object's first or is loaded more
     than ``gap_seconds`` (exact microseconds) after the previous fix; other
     fixes take the latest start before them, a running maximum (carried
-    across buckets when an object is cut). A start row may carry an earlier
-    start in ``start_override`` (a session continued from before).
+    across buckets when an object is cut).
     """
     seq = KeyedSequence(fixes, ["track_id"], ["load_ts", "fix_id"], rows_per_bucket)
     lagged = seq.lag(out="_prev")
@@ -293,8 +291,7 @@ def assign_sessions(
     marked = lagged.withColumn(
         "is_start", F.col("_prev").isNull() | (gap > F.lit(gap_seconds * 1_000_000))
     ).drop("_prev")
-    start = F.col("load_ts") if start_override is None else F.coalesce(F.col(start_override), F.col("load_ts"))
-    assigned = seq.running_max(marked, F.when(F.col("is_start"), start), "session_start")
+    assigned = seq.running_max(marked, F.when(F.col("is_start"), F.col("load_ts")), "session_start")
     return seq.finish(assigned)
 
 
@@ -366,8 +363,19 @@ def position_log_quality(fixes: DataFrame, late_after_seconds: int = 300) -> Dat
     )
 
 
-def dedupe_position_log(fixes: DataFrame) -> DataFrame:
-    """One row per distinct row of the log (NULLs compare equal)."""
-    return fixes.distinct()
-
+def late_fixes(deliveries: DataFrame, lateness_seconds: int = 600, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Delivered fixes that their object's state had already moved past.
 
+    ``state_ts`` is the newest load time among the object's fixes delivered
+    before this one; fixes delivered at one instant never make each other late.
+    A fix is late when ``state_ts`` is more than ``lateness_seconds`` after its
+    load time, by ``delay_seconds``. Repeated rows are judged alike and all kept.
+    """
+    instants = deliveries.groupBy("track_id", "delivered_at").agg(F.max("load_ts").alias("newest"))
+    seq = KeyedSequence(instants, ["track_id"], ["delivered_at"], rows_per_bucket)
+    before = seq.finish(seq.running_max(seq.lag(["newest"], out="_prev"), F.col("_prev.newest"), "state_ts"))
+    behind = F.unix_micros("state_ts") - F.unix_micros("load_ts")
+    judged = deliveries.join(before.select("track_id", "delivered_at", "state_ts"), ["track_id", "delivered_at"])
+    return judged.where(behind > lateness_seconds * 1_000_000).select(
+        *deliveries.columns, "state_ts", (behind / F.lit(1e6)).alias("delay_seconds")
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmart import session
 from feedmart.plans import feeds as feed_jobs
+from feedmart.plans import history
 from feedmart.plans import marts as mart_jobs
 from feedmart.plans import media as media_models
 from feedmart.plans import payload_reports, position_jobs
@@ -130,6 +131,19 @@ def build_marts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def serve_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the three marts, then answer every panel of the dashboard from them."""
+    return mart_jobs.dashboard(track_metrics(spark, folder), latest_media(spark, folder), roster(spark, folder))
+
+
+def feed_outages(spark: SparkSession, folder: str) -> DataFrame:
+    return history.feed_outages(_t(spark, folder, "payloads"), _t(spark, folder, "feed_specs"))
+
+
+def load_history(spark: SparkSession, folder: str) -> DataFrame:
+    return _stored(spark, "load_history", history.load_history(_t(spark, folder, "payloads"), _t(spark, folder, "feed_specs")))
+
+
 def compact_position_log(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark, "compact")
     return position_jobs.compact_position_log(wh, _t(spark, folder, "position_fixes"))
@@ -349,9 +363,32 @@ def stream_track_sessions(spark: SparkSession, folder: str) -> DataFrame:
     session.prepare(spark)
     wh = _warehouse(spark, "stream-sessions")
     src = streaming.fixes_stream(spark, _stream_path(folder, "position_fixes"))
-    query, tracker = streaming.stream_track_sessions(src, wh, wh.path("_checkpoints", "sessions"))
-    _drain([query])
-    tracker.flush()
-    return tracker.close_all()
+    checkpoint = wh.path("_checkpoints", "sessions")
+    _drain([streaming.stream_track_sessions(src, wh, checkpoint)])
+    return streaming.closed_sessions(spark, wh).unionByName(streaming.open_sessions(spark, checkpoint))
 
 
+def _landed_deliveries(spark: SparkSession, folder: str) -> tuple[Warehouse, DataFrame]:
+    """Stream the relayed fixes into a warehouse, and store those that came too late there."""
+    session.prepare(spark)
+    wh = _warehouse(spark, "deliveries")
+    src = streaming.deliveries_stream(spark, _stream_path(folder, "fix_deliveries"))
+    _drain([streaming.stream_deliveries(src, wh, wh.path("_checkpoints", "deliveries"))])
+    landed = streaming.landed_deliveries(spark, wh)
+    mart_jobs.store_mart(wh, "track_late_fixes", tracks.late_fixes(landed))
+    return wh, landed
+
+
+def track_late_fixes(spark: SparkSession, folder: str) -> DataFrame:
+    wh, _ = _landed_deliveries(spark, folder)
+    return wh.scan("marts", "track_late_fixes")
+
+
+def replay_late_fixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the track mart from the fixes that came in time, then fold the late ones in."""
+    wh, landed = _landed_deliveries(spark, folder)
+    late = wh.scan("marts", "track_late_fixes")
+    in_time = landed.join(late.select("track_id", "fix_id").distinct(), ["track_id", "fix_id"], "left_anti")
+    mart_jobs.store_mart(wh, "track_metrics", tracks.track_metrics(in_time))
+    position_jobs.replay_late_fixes(wh, landed, late)
+    return wh.scan("marts", "track_metrics")

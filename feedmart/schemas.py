@@ -41,6 +41,9 @@ POSITION_FIXES = T.StructType(
     ]
 )
 
+# Fixes as a relay delivers them: out of load order, many at one instant.
+FIX_DELIVERIES = T.StructType([*POSITION_FIXES.fields, T.StructField("delivered_at", T.TimestampType())])
+
 # People record fields, in table order, as the paged roster feed sends them
 # (lower-case JSON keys) with their stored types.
 PEOPLE_RECORD_FIELDS: list[tuple[str, T.DataType]] = [

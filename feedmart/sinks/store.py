@@ -91,6 +91,11 @@ class SnapshotTable:
             return None
         return versions.agg(F.max("batch_id")).first()[0]
 
+    def commits(self) -> int:
+        """How many versions have been committed."""
+        versions = self._versions()
+        return 0 if versions is None else versions.count()
+
     def create_if_absent(self, description: str | None = None) -> bool:
         """Commit an empty typed first version if none exists; True if created."""
         if self.schema is None or self.current() is not None:

@@ -14,11 +14,19 @@ from feedmart.streaming.jobs import (
     stream_snapshot_feeds,
     stream_track_metrics,
     stream_track_sessions,
-    SessionTracker,
+    closed_sessions,
+    deliveries_stream,
+    landed_deliveries,
+    open_sessions,
+    stream_deliveries,
 )
 
 __all__ = [
-    "SessionTracker",
+    "closed_sessions",
+    "deliveries_stream",
+    "landed_deliveries",
+    "open_sessions",
+    "stream_deliveries",
     "fixes_stream",
     "payload_stream",
     "stream_append_positions",

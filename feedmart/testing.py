@@ -10,8 +10,9 @@ import numpy as np
 
 import duckdb
 import pandas as pd
+from pyspark.sql import types as T
 
-TABLES = ("position_fixes", "payloads", "people", "presence", "media", "feed_specs")
+TABLES = ("position_fixes", "fix_deliveries", "payloads", "people", "presence", "media", "feed_specs")
 
 
 def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
@@ -74,8 +75,16 @@ def normalized_rows(df: pd.DataFrame, digits: int = 9) -> list[tuple]:
     return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r)), cols
 
 
+def _whole_numbers(df: pd.DataFrame, schema: T.StructType) -> pd.DataFrame:
+    """Undo pandas' change of integer columns with missing values to floats."""
+    for name, field in zip(df.columns, schema, strict=False):
+        if isinstance(field.dataType, T.IntegralType) and pd.api.types.is_float_dtype(df[name]):
+            df[name] = df[name].astype("Int64")
+    return df
+
+
 def spark_rows(sdf, digits: int = 9):
-    pdf = sdf.toPandas()
+    pdf = _whole_numbers(sdf.toPandas(), sdf.schema)
     for c in pdf.columns:
         if pd.api.types.is_datetime64_any_dtype(pdf[c]):
             pdf[c] = pdf[c].astype(object).where(pdf[c].notna(), None)
@@ -90,7 +99,7 @@ def diff(spark_df, duck_df: pd.DataFrame, digits: int = 9) -> str | None:
         if pd.api.types.is_datetime64_any_dtype(duck_df[c]):
             duck_df[c] = duck_df[c].astype(object).where(duck_df[c].notna(), None)
             duck_df[c] = duck_df[c].map(lambda x: pd.Timestamp(x) if x is not None else None)
-    drows, dcols = normalized_rows(duck_df, digits)
+    drows, dcols = normalized_rows(_whole_numbers(duck_df, spark_df.schema), digits)
     if [c.lower() for c in scols] != [c.lower() for c in dcols]:
         return f"columns differ: {scols} vs {dcols}"
     if srows == drows:
