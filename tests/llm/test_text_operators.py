@@ -154,6 +154,16 @@ def test_one_line_of_each_group_stays(spark):
     assert sorted((r.doc_id, r.text, r.n_removed) for r in got.where("doc_id <> 4").collect()) == [w for w in want if w[0] != 4]
 
 
+def test_lines_unlike_the_leaders_of_their_bands_are_compared(spark):
+    rng = random.Random(4)
+    passage = prose(rng, 40)
+    forms = [f"{passage} {prose(rng, 16)}" for _ in range(500)]
+    variants = [f"{form[:-20]}z{form[-19:]}" for form in forms]
+    table = spark.createDataFrame([*enumerate(forms + variants)], "doc_id long, text string")
+    got = line_dedup.remove_duplicate_lines(table).where("n_removed = 0").collect()
+    assert sorted(r.doc_id for r in got) == [*range(500)]
+
+
 def test_toxic_texts_are_told_on_held_out_rows(spark):
     rng = random.Random(9)
     rows = []
