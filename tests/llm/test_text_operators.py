@@ -164,6 +164,14 @@ def test_lines_unlike_the_leaders_of_their_bands_are_compared(spark):
     assert sorted(r.doc_id for r in got) == [*range(500)]
 
 
+def test_near_duplicate_lines_without_spaces_are_found(spark):
+    rng = random.Random(6)
+    lines = ["".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(n)) for n in (12, 30, 60, 200, 400)]
+    rows = [*enumerate(lines + [line + "新" for line in lines])]
+    got = line_dedup.remove_duplicate_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.doc_id for r in got.where("n_removed = 0").collect()) == [*range(5)]
+
+
 def test_toxic_texts_are_told_on_held_out_rows(spark):
     rng = random.Random(9)
     rows = []
