@@ -27,7 +27,9 @@ TRAINING_PAGES = 2000
 # Elements that flow within a line of text; all others start a block of their own.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = set("head iframe noscript object option script select style svg template textarea title".split())
+HIDDEN = set("datalist head iframe noscript object script select style svg template textarea title".split())
+# Elements that a head can hold; any other ends it, as its end tag can be left out.
+IN_HEAD = set("base basefont bgsound head html link meta noscript script style template title".split())
 # Tags by which pages mark their main part, and how far they speak for it, in log odds.
 MAIN, MAIN_TRUST = {"article", "main"}, 9.0
 # Names by which pages tell boilerplate; they count as seen on PRIOR pages each.
@@ -56,7 +58,9 @@ class PageTree(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.nodes, self.blocks, self.parts = [Node("#page", -1)], [], []
-        self.at = self.hidden = self.links = 0
+        self.at = self.links = 0
+        # Tags of the open elements that are not shown, outermost first.
+        self.hidden: list[str] = []
         self.feed(html)
         self.close()
         self.end_block()
@@ -67,8 +71,13 @@ class PageTree(HTMLParser):
         self.parts = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.hidden == ["head"] and tag not in IN_HEAD:
+            self.show("head")
         if tag in HIDDEN:
-            self.hidden += 1
+            # A select cannot hold another: the next one ends it.
+            if tag == "select":
+                self.show(tag)
+            self.hidden.append(tag)
         elif self.hidden:
             return
         elif tag in INLINE:
@@ -89,7 +98,7 @@ class PageTree(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag in HIDDEN:
-            self.hidden = max(0, self.hidden - 1)
+            self.show(tag)
         elif self.hidden:
             return
         elif tag in INLINE:
@@ -98,6 +107,12 @@ class PageTree(HTMLParser):
             self.end_block()
             self.leave({tag})
 
+    def show(self, tag: str) -> None:
+        """Close the innermost hidden element of this tag, if there is one, and all inside it."""
+        if tag in self.hidden:
+            while self.hidden.pop() != tag:
+                pass
+
     def leave(self, tags: set[str]) -> None:
         """Close the innermost open element of these tags, if there is one, and all inside it."""
         i = self.at
@@ -107,6 +122,8 @@ class PageTree(HTMLParser):
             self.at = self.nodes[i].parent
 
     def handle_data(self, data: str) -> None:
+        if self.hidden == ["head"] and data.strip():
+            self.show("head")
         if not self.hidden:
             self.parts.append(data)
             self.nodes[self.at].size += len(data)

@@ -201,6 +201,21 @@ def test_page_text_is_the_article(spark):
     assert got[1] == (text, len(text)) and got[2] == got[3] == ("", 0) and got[4] == got[1]
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        "<select><option>A<option>B</select>",
+        "<datalist><option>A<option>B</datalist>",
+        "<select><option>A<select><option>B</select>",
+        "<head><title>t</title><meta charset=utf-8><body>",
+        "<head><title>t</title>",
+        "<head><noscript><style>p{}</style></head>",
+    ],
+)
+def test_text_after_left_out_end_tags_is_read(start):
+    assert [text for _, text in page_text.PageTree(f"{start}<p>Story</p>").blocks] == ["Story"]
+
+
 def test_each_speaker_becomes_the_assistant_once(spark):
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", None), (None, 0, None, "who?"), (2, 0, "system", "alone")]
     got = conversations.perspective_messages(spark.createDataFrame([(*r, 1) for r in rows], "conv_id long, turn int, role string, text string, speaker int")).collect()
