@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.llm import contamination, conversations, encoding, fingerprints, line_dedup, near_duplicates, page_text, repeats, token_counts, toxicity
+from feedmart.llm import contamination, conversations, encoding, fingerprints, line_dedup, near_duplicates, page_text, repeats, simhash, token_counts, toxicity
 from feedmart.sources.tables import read_table
 
 
@@ -32,6 +32,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), words=3, percent=85)
 
 
+def documents_with_close_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in two bits or fewer."""
+    return simhash.near_duplicates(read_table(spark, folder, "documents"), words=3, radius=2)
+
+
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur elsewhere too."""
     left = repeats.remove_repeats(read_table(spark, folder, "documents"))

@@ -54,8 +54,8 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def word_hashes(data: np.ndarray, texts: np.ndarray, apart: np.ndarray = _SPACE) -> tuple[np.ndarray, ...]:
-    """Hash of every word, the first word of each text (plus the end), and where each word starts and ends.
+def word_spans(data: np.ndarray, texts: np.ndarray, apart: np.ndarray = _SPACE) -> tuple[np.ndarray, ...]:
+    """The first word of each text (plus the end), and where each word starts and ends.
 
     ``apart`` tells of each byte value whether it stands between words.
     """
@@ -66,7 +66,13 @@ def word_hashes(data: np.ndarray, texts: np.ndarray, apart: np.ndarray = _SPACE)
     before[1:] |= ~inside[:-1]
     after[:-1] |= ~inside[1:]
     starts, ends = np.flatnonzero(inside & before), np.flatnonzero(inside & after) + 1
-    return hash_spans(data, starts, ends), np.searchsorted(starts, texts), starts, ends
+    return np.searchsorted(starts, texts), starts, ends
+
+
+def word_hashes(data: np.ndarray, texts: np.ndarray, apart: np.ndarray = _SPACE) -> tuple[np.ndarray, ...]:
+    """Hash of every word, followed by what :func:`word_spans` tells of the words."""
+    first, starts, ends = word_spans(data, texts, apart)
+    return hash_spans(data, starts, ends), first, starts, ends
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, value: np.ndarray | None = None) -> np.ndarray:
