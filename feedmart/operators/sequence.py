@@ -5,17 +5,17 @@ key to one task, and an unpartitioned ``lag`` sends the whole table to one
 task. :class:`KeyedSequence` first counts rows per key (a partial aggregate
 over the key and ordering columns only) and keeps the *hot* keys, those with
 more than ``rows_per_bucket`` rows. That table is small (at most
-``rows / rows_per_bucket`` rows), is written to ``spark.checkpoint.dir`` and
-counted:
+``rows / rows_per_bucket`` rows) and is written to ``spark.checkpoint.dir``:
 
 * No hot key: the plain window per key is already balanced and is used as is.
-* Hot keys: each is cut into consecutive ranges ("buckets") of about
-  ``rows_per_bucket`` rows. The window runs over ``(key, bucket)``; the last
+* Hot keys: each is cut into as many consecutive ranges ("buckets") of about
+  ``rows_per_bucket`` rows as it needs. A row finds its bucket by a binary
+  search in its key's cuts. The window runs over ``(key, bucket)``; the last
   row of each bucket is found with a hash aggregate and carried to the next
   bucket through a small per-bucket table, joined back on ``(key, bucket)``,
   the window's own partitioning, so the fact rows are not shuffled again. The
-  hot-key table is broadcast only when its counted size is within
-  :data:`BROADCAST_MAX_KEYS`; otherwise it is joined by shuffle, where
+  hot-key table is broadcast only when its keys and cuts take at most
+  :data:`BROADCAST_MAX_BYTES`; otherwise it is joined by shuffle, where
   adaptive execution splits skewed partitions.
 
 Either way the result is exact: the same as the single window per key.
@@ -30,8 +30,10 @@ from pyspark.sql import functions as F
 
 # Rows a single (key, bucket) window partition should hold at most, about.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
-# Hot keys whose bucket table may be broadcast (a few tens of MB at most).
-BROADCAST_MAX_KEYS = 1_000_000
+# Size up to which the table of hot keys and their cuts is broadcast.
+BROADCAST_MAX_BYTES = 64 << 20
+# Bytes of a hot key besides its cuts, about.
+_KEY_BYTES = 128
 
 BUCKET = "_seq_bucket"
 _BUCKETS = "_seq_buckets"
@@ -82,8 +84,13 @@ class KeyedSequence:
         self.order_cols = list(order_cols)
         self.rows_per_bucket = int(rows_per_bucket)
         checkpoint_root(df.sparkSession)
-        self.hot = self._hot_keys().checkpoint(eager=True)
-        self.hot_keys = self.hot.count()
+        sizes = self._hot_sizes().checkpoint(eager=True)
+        self.hot_keys, buckets, most = sizes.agg(F.count("*"), F.sum(_BUCKETS), F.max(_BUCKETS)).first()
+        if self.hot_keys:
+            self.small = self.hot_keys * _KEY_BYTES + 8 * buckets <= BROADCAST_MAX_BYTES
+            # Steps of a binary search in the longest list of cuts.
+            self.steps = [1 << k for k in reversed(range(int(most).bit_length()))]
+            self.hot = self._cuts(sizes, int(most)).checkpoint(eager=True)
 
     @property
     def split(self) -> bool:
@@ -106,36 +113,55 @@ class KeyedSequence:
             position = position * F.col("_seq_scale") + (F.col(self.order_cols[1]) - F.col("_seq_i0")).cast("double")
         return position
 
-    def _hot_keys(self) -> DataFrame:
-        """Every key with more than a bucket of rows, and where its buckets are cut.
-
-        The cuts are approximate quantiles of the rows' positions, so buckets
-        hold about equally many rows however unevenly these lie in time.
-        """
+    def _hot_sizes(self) -> DataFrame:
+        """Every key with more than a bucket of rows, the buckets it needs, and where its positions start."""
         t = F.unix_micros(F.col(self.order_cols[0]))
         aggs = [F.count(F.lit(1)).alias("_seq_n"), F.min(t).alias("_seq_t0")]
         if self._with_id():
             idc = self.order_cols[1]
             id_span = (F.max(idc) - F.min(idc)).cast("double")
             aggs += [F.min(idc).alias("_seq_i0"), F.pow(F.lit(2.0), F.ceil(F.log2(id_span + F.lit(1.0)))).alias("_seq_scale")]
-        hot = self.df.groupBy(*self.keys).agg(*aggs).where(F.col("_seq_n") > F.lit(self.rows_per_bucket)).checkpoint(eager=True)
-        most, keys = hot.agg(F.max("_seq_n"), F.count(F.lit(1))).first()
-        buckets = min(MAX_BUCKETS, -(-(most or 1) // self.rows_per_bucket))
-        side = F.broadcast(hot) if keys <= BROADCAST_MAX_KEYS else hot
-        shares = [i / buckets for i in range(1, buckets)] or [1.0]
-        cuts = self.df.join(side, self.keys).groupBy(*self.keys).agg(
-            F.array_distinct(F.percentile_approx(self._position(), shares, max(10_000, 10 * buckets))).alias(_CUTS)
+        hot = self.df.groupBy(*self.keys).agg(*aggs).where(F.col("_seq_n") > F.lit(self.rows_per_bucket))
+        buckets = F.least(F.ceil(F.col("_seq_n") / self.rows_per_bucket), F.lit(MAX_BUCKETS)).cast("long")
+        return hot.withColumn(_BUCKETS, buckets).drop("_seq_n")
+
+    def _hot(self, hot: DataFrame) -> DataFrame:
+        return F.broadcast(hot) if self.small else hot
+
+    def _cuts(self, sizes: DataFrame, most: int) -> DataFrame:
+        """The hot keys with the positions at which their buckets are cut.
+
+        The cuts are approximate quantiles of the rows' positions, so buckets
+        hold about equally many rows however unevenly these lie in time. All keys
+        are measured at the quantiles of the largest one; each keeps those nearest
+        to its own.
+        """
+        shares = [i / most for i in range(1, most)]
+        facts = [c for c in sizes.columns if c not in self.keys]
+        measured = self.df.join(self._hot(sizes), self.keys).groupBy(*self.keys).agg(
+            F.percentile_approx(self._position(), shares, max(10_000, 10 * most)).alias("_seq_q"),
+            *[F.first(c).alias(c) for c in facts],
+        )
+        own = F.transform(
+            F.sequence(F.lit(1).cast("long"), F.col(_BUCKETS) - 1),
+            lambda i: F.get("_seq_q", F.floor(i * most / F.col(_BUCKETS)).cast("int") - 1),
         )
-        return hot.drop("_seq_n").join(cuts, self.keys).withColumn(_BUCKETS, F.size(_CUTS).cast("long") + 1)
+        cuts = measured.withColumn(_CUTS, F.array_distinct(own)).drop("_seq_q")
+        return cuts.withColumn(_BUCKETS, F.size(_CUTS).cast("long") + 1)
 
     def _bucketed(self) -> DataFrame:
         """The rows with ``_seq_bucket`` and ``_seq_buckets`` (1 for keys not cut)."""
-        side = F.broadcast(self.hot) if self.hot_keys <= BROADCAST_MAX_KEYS else self.hot
+        cuts, at = F.col(_CUTS), F.col("_seq_at")
+
+        def onward(found: Column, step: Column) -> Column:
+            """Take the step if the cuts up to there all lie below the position."""
+            return F.when(F.get(cuts, found + step - 1) < at, found + step).otherwise(found)
+
         # A row's bucket is the number of cuts below its position.
-        below = F.size(F.filter(F.col(_CUTS), lambda cut: cut < F.col("_seq_at"))).cast("long")
-        rows = self.df.join(side, self.keys, "left").withColumn("_seq_at", self._position())
+        below = F.reduce(F.array(*map(F.lit, self.steps)), F.lit(0), onward).cast("long")
+        rows = self.df.join(self._hot(self.hot), self.keys, "left").withColumn("_seq_at", self._position())
         return (
-            rows.withColumn(BUCKET, F.when(F.col(_CUTS).isNull(), F.lit(0).cast("long")).otherwise(below))
+            rows.withColumn(BUCKET, F.when(cuts.isNull(), F.lit(0).cast("long")).otherwise(below))
             .withColumn(_BUCKETS, F.coalesce(F.col(_BUCKETS), F.lit(1).cast("long")))
             .drop("_seq_t0", "_seq_i0", "_seq_scale", "_seq_at", _CUTS)
         )

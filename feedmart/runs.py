@@ -353,10 +353,9 @@ def stream_track_metrics(spark: SparkSession, folder: str) -> DataFrame:
     session.prepare(spark)
     wh = _warehouse(spark, "stream-tracks")
     src = streaming.fixes_stream(spark, _stream_path(folder, "position_fixes"))
-    query, mart = streaming.stream_track_metrics(src, wh, wh.path("_checkpoints", "tracks"))
-    _drain([query])
-    mart.flush()
-    return mart.mart()
+    checkpoint = wh.path("_checkpoints", "tracks")
+    _drain([streaming.stream_track_metrics(src, wh, checkpoint)])
+    return streaming.streamed_track_metrics(spark, wh, checkpoint)
 
 
 def stream_track_sessions(spark: SparkSession, folder: str) -> DataFrame:

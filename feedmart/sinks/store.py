@@ -2,20 +2,23 @@
 
 No transactional table format is assumed. Two kinds of table:
 
-* :class:`AppendLog`: one Parquet dataset, partitioned by UTC load day, that
-  only ever grows. Each append is one Spark write job, committed by Spark's
-  file commit protocol.
+* :class:`AppendLog`: a log partitioned by UTC load day that only ever grows.
+  Each append writes one folder, once, and is visible from its commit record on.
 * :class:`SnapshotTable`: every replacement is written to a new version
-  folder first; only after the write has finished is a row appended to the
-  table's ``_versions`` manifest. Readers resolve the newest manifest row, so
-  they never see a half-written version, a failed write leaves the previous
-  version current, and older versions stay readable for running readers.
-
-A single writer per table is assumed. Nothing is deleted.
+  folder first; only after the write has finished is a version record added.
+  Readers use the newest record, so they never see a half-written version, a
+  failed write leaves the previous version current, and older versions stay
+  readable for running readers. An upsert rewrites only the parts of the table
+  that hold its keys.
+
+A single writer per table is assumed. Nothing is deleted but what the writing
+object itself has made: versions it has replaced (:meth:`SnapshotTable.expire`)
+and appends without rows.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
 from collections.abc import Mapping, Sequence
@@ -23,21 +26,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
-
-_MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.StringType()),
-        T.StructField("data_path", T.StringType()),
-        T.StructField("row_count", T.LongType()),
-        T.StructField("committed_at", T.TimestampType()),
-        T.StructField("description", T.StringType()),
-        T.StructField("source", T.StringType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("fetch_id", T.LongType()),
-        T.StructField("fetched_at", T.TimestampType()),
-    ]
-)
+
+from feedmart.session import checkpoint_root
+from feedmart.sinks.records import RecordFolder
+
+# Parts of a table that is updated by key. Each version record names them all.
+PARTS = 64
+_PART = "part"
+
+
+def _new_name() -> str:
+    """A name that sorts after all earlier ones."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def with_comments(df: DataFrame, comments: Mapping[str, str] | None) -> DataFrame:
@@ -55,46 +55,35 @@ def with_comments(df: DataFrame, comments: Mapping[str, str] | None) -> DataFram
     )
 
 
-def _exists(spark: SparkSession, path: str, schema: T.StructType) -> bool:
-    try:
-        spark.read.schema(schema).parquet(path)
-        return True
-    except AnalysisException:
-        return False
-
-
 class SnapshotTable:
-    """A table replaced whole, with write-then-switch versions."""
+    """A table replaced whole or by key, with write-then-switch versions."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self._manifest = f"{self.path}/_versions"
+        self._versions = RecordFolder(spark, f"{self.path}/_versions")
+        # Version records and data folders that this object has written.
+        self._made: list[dict] = []
+        self._folders: set[str] = set()
 
-    def _versions(self) -> DataFrame | None:
-        if not _exists(self.spark, self._manifest, _MANIFEST_SCHEMA):
-            return None
-        return self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self._manifest)
+    def current(self) -> dict | None:
+        """The newest version's record, or None before the first write.
 
-    def current(self):
-        """The newest committed manifest row, or None before the first write."""
-        versions = self._versions()
-        if versions is None:
+        Only this one record is read, however many versions there are.
+        """
+        names = self._versions.names()
+        if not names:
             return None
-        return versions.orderBy(F.col("version").desc()).limit(1).first()
+        record = self._versions.read(names[-1])
+        if record["fetched_at"]:
+            record["fetched_at"] = dt.datetime.fromisoformat(record["fetched_at"])
+        return record
 
     def committed_batch(self) -> int | None:
         """Greatest streaming batch id recorded with a version, if any."""
-        versions = self._versions()
-        if versions is None:
-            return None
-        return versions.agg(F.max("batch_id")).first()[0]
-
-    def commits(self) -> int:
-        """How many versions have been committed."""
-        versions = self._versions()
-        return 0 if versions is None else versions.count()
+        current = self.current()
+        return None if current is None else current["batch_id"]
 
     def create_if_absent(self, description: str | None = None) -> bool:
         """Commit an empty typed first version if none exists; True if created."""
@@ -103,17 +92,31 @@ class SnapshotTable:
         self.replace(self.spark.createDataFrame([], self.schema), description=description)
         return True
 
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        return reader.parquet(*paths)
+
     def read(self) -> DataFrame:
         """The current version; an empty typed table before the first write."""
-        row = self.current()
-        if row is None:
+        current = self.current()
+        if current is None:
             if self.schema is None:
                 raise FileNotFoundError(f"no version of {self.path} and no schema to start from")
             return self.spark.createDataFrame([], self.schema)
-        reader = self.spark.read
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        return reader.parquet(row["data_path"])
+        return self._read(list(current["parts"].values()))
+
+    def _commit(self, version: str, parts: dict[str, str], batch_id: int | None = None, **facts) -> None:
+        before = self.committed_batch()
+        record = {
+            "version": version,
+            "parts": parts,
+            "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
+            "batch_id": before if batch_id is None else max(batch_id, -1 if before is None else before),
+            **{name: facts.get(name) for name in ("row_count", "description", "source", "fetch_id", "fetched_at")},
+        }
+        self._versions.write(f"{version}.json", record)
+        self._made.append(record)
+        self._folders |= {path for path in parts.values() if path.startswith(f"{self.path}/v={version}")}
 
     def replace(
         self,
@@ -132,25 +135,72 @@ class SnapshotTable:
         ``batch_id`` and ``fetch`` (``(fetched_at, fetch_id)``) record which
         stream batch and which landed fetch the version came from.
         """
-        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        data_path = f"{self.path}/v={version}"
+        version = _new_name()
+        folder = f"{self.path}/v={version}"
         writer = with_comments(df, comments).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(data_path)
+        writer.parquet(folder)
         # Counted from the written files' footers: no second pass over the input.
-        rows = self.spark.read.parquet(data_path).count()
+        rows = self.spark.read.schema(df.schema).parquet(folder).count()
         fetched_at, fetch_id = fetch if fetch is not None else (None, None)
-        row = (version, data_path, rows, None, description, source, batch_id, fetch_id, fetched_at)
-        manifest = self.spark.createDataFrame([row], _MANIFEST_SCHEMA).withColumn(
-            "committed_at", F.current_timestamp()
+        self._commit(
+            version, {"": folder}, batch_id, row_count=rows, description=description, source=source,
+            fetch_id=fetch_id, fetched_at=fetched_at and fetched_at.isoformat(),
         )
-        manifest.coalesce(1).write.mode("append").parquet(self._manifest)
         return rows
 
+    def upsert(self, updates: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> bool:
+        """Replace all rows whose ``keys`` occur in ``updates`` by the rows of ``updates``.
+
+        Rows are dealt over :data:`PARTS` parts by a hash of the keys, and only
+        parts with updates are written anew. A ``batch_id`` that is already
+        committed changes nothing; returns whether anything was written.
+        """
+        current = self.current() or {"parts": {}, "batch_id": None}
+        if batch_id is not None and current["batch_id"] is not None and batch_id <= current["batch_id"]:
+            return False
+        part = F.pmod(F.hash(*keys), F.lit(PARTS)).cast("string")
+        # Used three times below; a streaming batch would work through its state each time.
+        checkpoint_root(self.spark)
+        updates = updates.select(*self.schema.fieldNames()).checkpoint()
+        touched = {r[0] for r in updates.select(part).distinct().collect()}
+        if not touched:
+            return False
+        # A version written whole is dealt over the parts first.
+        old = [path for name, path in current["parts"].items() if name in touched or name == ""]
+        rows = updates
+        if old:
+            rows = self._read(old).join(updates.select(*keys).distinct(), list(keys), "left_anti").unionByName(updates)
+        version = _new_name()
+        folder = f"{self.path}/v={version}"
+        rows.withColumn(_PART, part).repartition(_PART).write.mode("errorifexists").partitionBy(_PART).parquet(folder)
+        written = [name for name in RecordFolder(self.spark, folder).names() if name.startswith(f"{_PART}=")]
+        kept = {name: path for name, path in current["parts"].items() if name}
+        self._commit(version, kept | {name[len(_PART) + 1 :]: f"{folder}/{name}" for name in written}, batch_id)
+        return True
+
+    def expire(self, keep: int = 10) -> None:
+        """Delete what only versions before the last ``keep`` use, as far as this object wrote them.
+
+        Readers of the last ``keep`` versions are not disturbed.
+        """
+        for record in self._made[:-keep]:
+            self._versions.delete(f"{record['version']}.json")
+        self._made = self._made[-keep:]
+        used = {path for record in self._made for path in record["parts"].values()}
+        folder = RecordFolder(self.spark, self.path)
+        for path in self._folders - used:
+            folder.delete(path[len(self.path) + 1 :])
+        self._folders &= used
+
 
 class AppendLog:
-    """An append-only Parquet log partitioned by UTC day of a time column."""
+    """An append-only Parquet log partitioned by UTC day of a time column.
+
+    Each append is a folder ``append_id=...`` of its own, partitioned by day,
+    and counts once ``_commits`` holds a record of the same name.
+    """
 
     def __init__(
         self,
@@ -165,41 +215,52 @@ class AppendLog:
         self.schema = schema
         self.day_of = day_of
         self.day_col = day_col
+        self._commits = RecordFolder(spark, f"{self.path}/_commits")
 
     def create_if_absent(self) -> bool:
         """Create the empty log if it does not exist; True if it was created."""
-        if _exists(self.spark, self.path, self.schema):
+        if self._commits.names():
             return False
-        empty = self.spark.createDataFrame([], self.schema).withColumn(
-            self.day_col, F.to_date(F.col(self.day_of))
-        )
-        empty.write.mode("errorifexists").partitionBy(self.day_col).parquet(self.path)
+        self._commits.write("0", {"rows": 0})
         return True
 
     def read(self, with_day: bool = False) -> DataFrame:
-        """The log's rows with exactly the declared columns (plus the day
-        partition column when ``with_day``, for partition pruning)."""
-        full = T.StructType(self.schema.fields + [T.StructField(self.day_col, T.DateType())])
-        rows = self.spark.read.schema(full).parquet(self.path)
-        return rows if with_day else rows.select(*self.schema.fieldNames())
-
-    def append(self, df: DataFrame) -> int:
+        """The log's committed rows with exactly the declared columns (plus the
+        day partition column when ``with_day``, for partition pruning)."""
+        columns = self.schema.fieldNames() + ([self.day_col] if with_day else [])
+        committed = self._commits.names()
+        full = T.StructType([*self.schema.fields, T.StructField("append_id", T.StringType()), T.StructField(self.day_col, T.DateType())])
+        if not committed:
+            return self.spark.createDataFrame([], full).select(*columns)
+        written = {name[len("append_id=") :] for name in RecordFolder(self.spark, self.path).names()}
+        # A running append sorts after all committed ones; stopped ones are left out by name.
+        rows = self.spark.read.schema(full).parquet(self.path).where(F.col("append_id") <= committed[-1])
+        if stopped := sorted(written - set(committed)):
+            rows = rows.where(~F.col("append_id").isin(stopped))
+        return rows.select(*columns)
+
+    def append(self, df: DataFrame, batch_id: int | None = None) -> int:
         """Append ``df`` (no deduplication); returns the rows appended.
 
-        An empty batch writes nothing and returns 0.
+        An empty batch writes nothing and returns 0. Appends of a stream name
+        their ``batch_id``: one that is already committed is not repeated.
         """
         self.create_if_absent()
-        # The batch is computed once, into a staging folder; its rows are counted from the files' footers.
-        staging = f"{self.path}-staging-{uuid.uuid4().hex}"
-        df.select(*self.schema.fieldNames()).write.parquet(staging)
-        batch = self.spark.read.schema(self.schema).parquet(staging)
-        rows = batch.count()
+        name = _new_name()
+        if batch_id is not None:
+            name = f"{batch_id:020d}-{name[-8:]}"
+            if done := [c for c in self._commits.names() if c.startswith(name[:21])]:
+                return self._commits.read(done[0])["rows"]
+        folder = f"append_id={name}"
+        # Rows of a day go to a few tasks, so each day gets a few files.
+        out = df.select(*self.schema.fieldNames()).withColumn(self.day_col, F.to_date(F.col(self.day_of))).hint("rebalance", self.day_col)
+        out.write.mode("errorifexists").partitionBy(self.day_col).parquet(f"{self.path}/{folder}")
+        # Counted from the written files' footers.
+        rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}").count()
         if rows:
-            # Rows of a day go to a few tasks, so each day gets a few files.
-            out = batch.withColumn(self.day_col, F.to_date(F.col(self.day_of))).hint("rebalance", self.day_col)
-            out.write.mode("append").partitionBy(self.day_col).parquet(self.path)
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(staging)
-        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._commits.write(name, {"rows": rows})
+        else:
+            RecordFolder(self.spark, self.path).delete(folder)
         return rows
 
 

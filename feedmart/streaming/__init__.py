@@ -19,6 +19,7 @@ from feedmart.streaming.jobs import (
     landed_deliveries,
     open_sessions,
     stream_deliveries,
+    streamed_track_metrics,
 )
 
 __all__ = [
@@ -35,4 +36,5 @@ __all__ = [
     "stream_snapshot_feeds",
     "stream_track_metrics",
     "stream_track_sessions",
+    "streamed_track_metrics",
 ]

@@ -65,3 +65,14 @@ def test_a_burst_at_one_time_is_split(spark):
     buckets = seq._bucketed().groupBy("_seq_bucket").agg(F.count("*").alias("n"), F.min("id").alias("lo"), F.max("id").alias("hi")).orderBy("_seq_bucket").collect()
     assert max(b.n for b in buckets) <= 200
     assert all(a.hi < b.lo for a, b in zip(buckets, buckets[1:], strict=False))
+
+
+def test_each_hot_key_is_cut_by_its_own_size(spark):
+    rows = spark.range(4050).selectExpr("if(id < 50, 1L, 2L) as k", "timestamp_micros(id * id * 1000) as ts", "id")
+    seq = O.KeyedSequence(rows, ["k"], ["ts", "id"], rows_per_bucket=40)
+    lagged = seq.lag().persist()
+    sizes = {(r.k, r._seq_bucket): r["count"] for r in lagged.groupBy("k", "_seq_bucket").count().collect()}
+    assert sum(k == 1 for k, _ in sizes) == 2 and sum(k == 2 for k, _ in sizes) == 100
+    assert max(sizes.values()) <= 60
+    assert lagged.where("prev is null").count() == 2
+    assert lagged.where("prev.id <> id - 1").count() == 0

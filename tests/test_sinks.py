@@ -4,9 +4,10 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedmart.plans import feeds, marts
-from feedmart.plans.position_jobs import IncrementalTrackMetrics, compact_position_log, merge_positions
+from feedmart.plans.position_jobs import TrackMart, compact_position_log, merge_positions
 from feedmart.plans.tracks import track_metrics
 from feedmart.schemas import POSITION_LOG
 from feedmart.testing import spark_rows
@@ -42,6 +43,42 @@ def test_failed_replace_keeps_previous(spark, warehouse):
     assert snap.read().count() == 2
 
 
+def test_append_is_seen_only_once_committed(spark, warehouse):
+    log = warehouse.log("positions", POSITION_LOG, day_of="LOAD_TS")
+    assert log.append(log_rows(spark, 3), batch_id=0) == 3
+    broken = log_rows(spark, 3).withColumn("LATITUDE", F.when(F.col("LATITUDE") > 1, F.raise_error(F.lit("boom"))).cast("double"))
+    with pytest.raises(Exception):
+        log.append(broken, batch_id=1)
+    # What an append leaves that stopped before its commit.
+    log_rows(spark, 2).withColumn("LOAD_DATE", F.to_date("LOAD_TS")).write.partitionBy("LOAD_DATE").parquet(f"{log.path}/append_id={1:020d}-stopped0")
+    assert log.read().count() == 3
+    assert log.append(log_rows(spark, 2, day=2), batch_id=2) == 2
+    assert log.append(log_rows(spark, 9), batch_id=0) == 3
+    assert log.read().count() == 5 and log.append(log_rows(spark, 0)) == 0
+    assert log.read(with_day=True).where("LOAD_DATE = date'2024-01-02'").count() == 2
+
+
+def test_upsert_rewrites_only_touched_parts(spark, warehouse):
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    table = warehouse.snapshot("marts", "counts", schema)
+    table.replace(spark.range(500).selectExpr("id as k", "0L as v"))
+    assert table.upsert(spark.createDataFrame([(3, 1), (700, 1), (700, 2)], schema), ["k"], batch_id=4)
+    first = table.current()["parts"]
+    assert table.upsert(spark.createDataFrame([(3, 5)], schema), ["k"], batch_id=4) is False
+    reader = table.read()
+    for batch in range(5, 12):
+        assert table.upsert(spark.createDataFrame([(3, batch)], schema), ["k"], batch_id=batch)
+        table.expire(keep=8)
+    second = table.current()["parts"]
+    assert len(first) == 64 and sum(first[p] != second[p] for p in first) == 1
+    assert reader.where("k = 3").first()["v"] == 1
+    assert table.read().where("v > 0").orderBy("k", "v").collect() == [(3, 11), (700, 1), (700, 2)]
+    assert table.read().count() == 502
+    table.expire(keep=1)
+    assert table.read().count() == 502 and table.committed_batch() == 11
+    assert len(table._versions.names()) == 1
+
+
 def payload_rows(spark, rows):
     return spark.createDataFrame(rows, "fetch_id long, page_no int, feed string, status int, body string, fetched_at timestamp")
 
@@ -121,13 +158,17 @@ def test_incremental_runs_equal_full_rebuild(spark, warehouse, data_root):
 
     fixes = spark.read.parquet(f"{data_root}/odd/position_fixes.parquet")
     runs = split_by_load_time(fixes, load_run_bounds(fixes, 3))
-    job = IncrementalTrackMetrics(spark, warehouse)
-    job.run(0, runs[0])
-    restarted = IncrementalTrackMetrics(spark, warehouse)
-    assert restarted.run(0, runs[0]) is False
-    restarted.run(1, runs[1])
-    restarted.run(2, runs[2])
-    assert spark_rows(restarted.mart())[0] == spark_rows(track_metrics(fixes))[0]
+    mart = TrackMart(spark, warehouse, "tracks")
+    assert mart.add_new(0, runs[0]) is True
+    mart = TrackMart(spark, warehouse, "tracks")
+    assert mart.add_new(0, runs[0]) is False
+    mart.add_new(1, runs[1])
+    mart.add_new(2, runs[2])
+    assert spark_rows(mart.read())[0] == spark_rows(track_metrics(fixes))[0]
+    # Fixes that an object has moved past are stored apart.
+    mart.add_new(3, runs[0])
+    assert mart.late.read().count() == runs[0].count()
+    assert mart.read().count() == track_metrics(fixes).count()
 
 
 def test_custom_feed_round_trip(spark, warehouse):
