@@ -44,7 +44,7 @@ _ORDER = "_seq_ord"
 _CONST_KEY = "_seq_key"
 
 
-def _order_key(df: DataFrame, order_cols: Sequence[str]) -> Column | None:
+def order_key(df: DataFrame, order_cols: Sequence[str]) -> Column | None:
     """One exact, hash-aggregatable sort key for ``(timestamp, bigint)`` orderings.
 
     ``unix_micros(ts) * 2^64 + (id + 2^63)`` as ``DECIMAL(38,0)`` sorts like the
@@ -60,6 +60,20 @@ def _order_key(df: DataFrame, order_cols: Sequence[str]) -> Column | None:
     return micros * F.lit(str(2**64)).cast(big) + seq
 
 
+def join_small(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join a table with one row of a few numbers per key, sparing ``rows`` a shuffle if it is small.
+
+    The table is checkpointed and counted, and broadcast only if it takes at
+    most :data:`BROADCAST_MAX_BYTES`.
+    """
+    from feedmart.session import checkpoint_root
+
+    checkpoint_root(rows.sparkSession)
+    per_key = per_key.checkpoint(eager=True)
+    small = per_key.count() * _KEY_BYTES <= BROADCAST_MAX_BYTES
+    return rows.join(F.broadcast(per_key) if small else per_key, list(keys))
+
+
 class KeyedSequence:
     """Rows of ``df`` in ``order_cols`` order (ascending, the first a timestamp)
     within ``keys``; an empty ``keys`` reads the whole table as one sequence.
@@ -173,7 +187,7 @@ class KeyedSequence:
         computed for them alone.
         """
         cols = [*self.order_cols, *fields]
-        key = _order_key(df, self.order_cols)
+        key = order_key(df, self.order_cols)
         if key is None:
             rec = F.struct(*[F.col(c).alias(c) for c in cols])
             return df.groupBy(*self.keys, BUCKET).agg(F.max(rec).alias("_seq_last"))

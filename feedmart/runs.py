@@ -171,13 +171,13 @@ def global_track_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_position(spark: SparkSession, folder: str) -> DataFrame:
-    return tracks.current_position(tracks.track_metrics(_t(spark, folder, "position_fixes"), keep_prev=True))
+    newest = tracks.newest_legs(_t(spark, folder, "position_fixes"))
+    return tracks.with_position_labels(newest)
 
 
 def current_position_global(spark: SparkSession, folder: str) -> DataFrame:
-    return tracks.current_position_global(
-        tracks.global_track_metrics(_t(spark, folder, "position_fixes"), keep_prev=True)
-    )
+    newest = tracks.newest_legs(_t(spark, folder, "position_fixes"), by_track=False)
+    return tracks.with_position_labels(newest.drop("track_id"))
 
 
 def latest_position_per_track(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,11 +185,11 @@ def latest_position_per_track(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_track_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return tracks.daily_track_summary(track_metrics(spark, folder))
+    return tracks.daily_track_summary(tracks.track_metrics(_t(spark, folder, "position_fixes")))
 
 
 def approx_speed_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return tracks.approx_speed_quantiles(track_metrics(spark, folder))
+    return tracks.approx_speed_quantiles(tracks.track_metrics(_t(spark, folder, "position_fixes")))
 
 
 def track_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,7 +227,7 @@ def latest_media(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def media_of_the_day(spark: SparkSession, folder: str) -> DataFrame:
-    return media_models.media_of_the_day(latest_media(spark, folder))
+    return media_models.media_of_the_day(media_models.latest_media(stage_media(spark, folder)))
 
 
 def media_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -245,24 +245,29 @@ def roster(spark: SparkSession, folder: str) -> DataFrame:
     return _stored(spark, "roster", roster_models.roster(stage_roster(spark, folder)))
 
 
+def _roster_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The roster as its mart holds it, for views that need not store it."""
+    return roster_models.roster(stage_roster(spark, folder))
+
+
 def roster_from_latest_load(spark: SparkSession, folder: str) -> DataFrame:
     return roster_models.roster_from_latest_load(_t(spark, folder, "people"), _t(spark, folder, "presence"))
 
 
 def roster_page(spark: SparkSession, folder: str) -> DataFrame:
-    return roster_models.roster_page(roster(spark, folder))
+    return roster_models.roster_page(_roster_view(spark, folder))
 
 
 def roster_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return roster_models.roster_summary(roster(spark, folder))
+    return roster_models.roster_summary(_roster_view(spark, folder))
 
 
 def roster_cards(spark: SparkSession, folder: str) -> DataFrame:
-    return roster_models.roster_cards(roster(spark, folder))
+    return roster_models.roster_cards(_roster_view(spark, folder))
 
 
 def roster_agency_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return roster_models.roster_agency_counts(roster(spark, folder))
+    return roster_models.roster_agency_counts(_roster_view(spark, folder))
 
 
 def unmatched_presence_names(spark: SparkSession, folder: str) -> DataFrame:

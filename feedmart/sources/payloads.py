@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -230,18 +231,33 @@ def _json_present(v: Column, path: str) -> Column:
     return F.when(value.isNotNull() & ~F.is_variant_null(value), value)
 
 
+def with_address(rows: DataFrame) -> DataFrame:
+    """Add ``address``, where each row is stored: its file and its place there.
+
+    Rows that do not come straight from files have none and get no such column.
+    """
+    try:
+        return rows.withColumn("address", F.struct("_metadata.file_path", "_metadata.row_index"))
+    except AnalysisException:
+        return rows
+
+
 def _people_page_flags(payloads: DataFrame) -> DataFrame:
     """One narrow row per distinct page of each ``people`` fetch.
 
-    Columns: ``fetch_id, page_no, fetched_at, status, ok, results_null,
-    n_records, last``. Copies of a page are identical, so a hash aggregate on
-    the page key removes them; bodies are parsed here once and not carried.
+    Columns: ``fetch_id, page_no, address, fetched_at, status, ok, results_null,
+    n_records, last``. Copies of a page are identical, so an aggregate on
+    the page key removes them, keeping the address of one; bodies are parsed
+    here once and not carried.
     """
     v = F.col(PARSED)
     records = F.try_variant_get(v, "$.results", "array<variant>")
-    per_row = parse_bodies(payloads.where(F.col("feed") == "people")).select(
+    people = with_address(payloads.where(F.col("feed") == "people"))
+    address = ["address"] if "address" in people.columns else []
+    per_row = parse_bodies(people).select(
         "fetch_id",
         "page_no",
+        *address,
         "fetched_at",
         "status",
         "ok",
@@ -250,6 +266,7 @@ def _people_page_flags(payloads: DataFrame) -> DataFrame:
         (F.col("ok") & (F.coalesce(F.try_variant_get(v, "$.next", "string"), F.lit("")) == "")).alias("last"),
     )
     return per_row.groupBy("fetch_id", "page_no").agg(
+        *[F.min(c).alias(c) for c in address],
         F.max("fetched_at").alias("fetched_at"),
         F.max("status").alias("status"),
         F.max("ok").alias("ok"),
@@ -275,7 +292,7 @@ def people_pages(payloads: DataFrame, materialize: bool = True) -> DataFrame:
     are computed once and their lineage cut with a reliable checkpoint in
     ``spark.checkpoint.dir``, so bodies are not parsed once per branch.
 
-    Columns: ``fetch_id, page_no, fetched_at, status, ok, results_null,
+    Columns: ``fetch_id, page_no, address, fetched_at, status, ok, results_null,
     n_records, read, stop_page, pages_landed, complete``.
     """
     flags = _people_page_flags(payloads)
@@ -337,24 +354,26 @@ def decode_people_pages(payloads: DataFrame, pages: DataFrame | None = None) ->
 
     One row per element of ``results`` on each read page, repeated records
     kept. ``STATUS``, ``TYPE`` and ``AGENCY`` hold the JSON text of those
-    objects; dates and timestamps are parsed from ISO text in UTC. Bodies are
-    parsed here only for read pages, and one copy of each page is kept.
+    objects; dates and timestamps are parsed from ISO text in UTC. One copy of
+    each page counts: the one whose address ``pages`` names. Records are taken
+    from the bodies where these are stored, so no body is moved. Only rows that
+    do not come straight from files have no address; their copies are removed
+    by page first.
     """
     pages = people_pages(payloads) if pages is None else pages
-    read = pages.where(F.col("read")).select("fetch_id", "page_no")
-    bodies = (
-        payloads.where(F.col("feed") == "people")
-        .select("fetch_id", "page_no", "body", "fetched_at")
-        .join(read, ["fetch_id", "page_no"], "left_semi")
-        .dropDuplicates(["fetch_id", "page_no"])
-    )
-    v = F.try_parse_json(F.col("body"))
-    exploded = bodies.select(
-        "fetch_id", "page_no", F.explode(F.try_variant_get(v, "$.results", "array<variant>")).alias("_rec"), "fetched_at"
-    )
-    return exploded.select(
-        "fetch_id", "page_no", *people_record_columns(F.col("_rec")), "fetched_at"
+    people = with_address(payloads.where(F.col("feed") == "people"))
+    key = ["address"]
+    if "address" not in people.columns:
+        key = ["fetch_id", "page_no"]
+        people = people.dropDuplicates(key)
+    records = F.try_variant_get(F.try_parse_json("body"), "$.results", "array<variant>")
+    decoded = people.select("*", F.explode(records).alias("_rec")).select(
+        *[c for c in key if c == "address"], "fetch_id", "page_no", *people_record_columns(F.col("_rec")), "fetched_at"
     )
+    # An inner join: a semi join would be moved below the records, to the bodies.
+    read = pages.where("read").select(*[F.col(c).alias(f"_{c}") for c in key])
+    same = [F.col(c) == F.col(f"_{c}") for c in key]
+    return decoded.join(read, same).drop("address", *read.columns)
 
 
 def people_fetch_completeness(payloads: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Decoders: every response shape the feeds can land, one by one."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,6 +10,7 @@ from py4j.protocol import Py4JJavaError
 
 from feedmart.plans.payload_reports import payload_unknown_keys, quarantine_bad_payloads
 from feedmart.sources import payloads as S
+from feedmart.testing import spark_rows
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 SCHEMA = "fetch_id long, page_no int, feed string, status int, body string, fetched_at timestamp"
@@ -161,3 +163,20 @@ def test_odd_values_stop_no_load(spark):
         time_only.collect()
     # U+0903 is a mark of combining class 0.
     assert spark.createDataFrame([("a\u0903b",)], "n string").select(loose_key("n")).first()[0] == "ab"
+
+
+def test_no_exchange_carries_page_bodies(spark, data_root):
+    """Stored pages are decoded in place, with the same records as pages without a place."""
+    payloads = spark.read.parquet(f"{data_root}/odd/payloads.parquet")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        decoded = S.decode_people_pages(payloads)
+        plan = decoded._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        stored = spark_rows(decoded)[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    exchanges = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert exchanges and not any("body" in e for e in exchanges)
+    in_memory = payloads.union(payloads.where("page_no = 1"))
+    assert spark_rows(S.decode_people_pages(in_memory))[0] == stored

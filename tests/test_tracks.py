@@ -1,6 +1,7 @@
 """Track mart: golden legs, the bucketed ordered scan, sessions and gaps."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -155,3 +156,22 @@ def test_hot_object_with_one_load_time_is_still_split(spark):
 
 
 T_BULK = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_newest_legs_equal_the_last_rows_of_the_mart(spark, seed):
+    """Objects with repeated and unlocated fixes anywhere, at their ends above all."""
+    rng = random.Random(seed)
+    rows, fix_id = [], 0
+    for track in range(60):
+        for _ in range(rng.randint(1, 6)):
+            fix_id += 1
+            place = rng.choice([(1.0, 2.0), (rng.random() * 50, 3.0), (None, 4.0), (5.0, None)])
+            time = dt.datetime(2024, 1, 1, 0, 0, rng.randint(0, 5))
+            rows += [(fix_id, track, *place, time, time)] * rng.choice([1, 1, 1, 2, 3])
+    fixes = spark.createDataFrame(rows, "fix_id long, track_id long, latitude double, longitude double, api_timestamp timestamp, load_ts timestamp")
+    expected = tracks.current_position(tracks.track_metrics(fixes, keep_prev=True))
+    assert spark_rows(tracks.with_position_labels(tracks.newest_legs(fixes)))[0] == spark_rows(expected)[0]
+    alone = tracks.current_position_global(tracks.global_track_metrics(fixes, keep_prev=True))
+    found = tracks.with_position_labels(tracks.newest_legs(fixes, by_track=False).drop("track_id"))
+    assert spark_rows(found)[0] == spark_rows(alone)[0]
