@@ -17,9 +17,7 @@ from feedmart.operators.relational import (
 from feedmart.operators.sequence import (
     DEFAULT_ROWS_PER_BUCKET,
     KeyedSequence,
-    join_small,
     lag_struct,
-    order_key,
 )
 
 __all__ = [
@@ -30,11 +28,9 @@ __all__ = [
     "filter_flag",
     "filter_not_null",
     "first_row",
-    "join_small",
     "lag_struct",
     "latest_per_key",
     "latest_rows",
-    "order_key",
     "page_count",
     "paginate",
     "project_rename",

@@ -28,6 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmart.session import stored
+
 # Rows a single (key, bucket) window partition should hold at most, about.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 # Size up to which the table of hot keys and their cuts is broadcast.
@@ -44,7 +46,7 @@ _ORDER = "_seq_ord"
 _CONST_KEY = "_seq_key"
 
 
-def order_key(df: DataFrame, order_cols: Sequence[str]) -> Column | None:
+def _order_key(df: DataFrame, order_cols: Sequence[str]) -> Column | None:
     """One exact, hash-aggregatable sort key for ``(timestamp, bigint)`` orderings.
 
     ``unix_micros(ts) * 2^64 + (id + 2^63)`` as ``DECIMAL(38,0)`` sorts like the
@@ -60,20 +62,6 @@ def order_key(df: DataFrame, order_cols: Sequence[str]) -> Column | None:
     return micros * F.lit(str(2**64)).cast(big) + seq
 
 
-def join_small(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join a table with one row of a few numbers per key, sparing ``rows`` a shuffle if it is small.
-
-    The table is checkpointed and counted, and broadcast only if it takes at
-    most :data:`BROADCAST_MAX_BYTES`.
-    """
-    from feedmart.session import checkpoint_root
-
-    checkpoint_root(rows.sparkSession)
-    per_key = per_key.checkpoint(eager=True)
-    small = per_key.count() * _KEY_BYTES <= BROADCAST_MAX_BYTES
-    return rows.join(F.broadcast(per_key) if small else per_key, list(keys))
-
-
 class KeyedSequence:
     """Rows of ``df`` in ``order_cols`` order (ascending, the first a timestamp)
     within ``keys``; an empty ``keys`` reads the whole table as one sequence.
@@ -91,20 +79,17 @@ class KeyedSequence:
         order_cols: Sequence[str],
         rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     ):
-        from feedmart.session import checkpoint_root
-
         self.keys = list(keys) if keys else [_CONST_KEY]
         self.df = df if keys else df.withColumn(_CONST_KEY, F.lit(0))
         self.order_cols = list(order_cols)
         self.rows_per_bucket = int(rows_per_bucket)
-        checkpoint_root(df.sparkSession)
-        sizes = self._hot_sizes().checkpoint(eager=True)
+        sizes = stored(self._hot_sizes(), "hot-keys")
         self.hot_keys, buckets, most = sizes.agg(F.count("*"), F.sum(_BUCKETS), F.max(_BUCKETS)).first()
         if self.hot_keys:
             self.small = self.hot_keys * _KEY_BYTES + 8 * buckets <= BROADCAST_MAX_BYTES
             # Steps of a binary search in the longest list of cuts.
             self.steps = [1 << k for k in reversed(range(int(most).bit_length()))]
-            self.hot = self._cuts(sizes, int(most)).checkpoint(eager=True)
+            self.hot = stored(self._cuts(sizes, int(most)), "cuts")
 
     @property
     def split(self) -> bool:
@@ -187,7 +172,7 @@ class KeyedSequence:
         computed for them alone.
         """
         cols = [*self.order_cols, *fields]
-        key = order_key(df, self.order_cols)
+        key = _order_key(df, self.order_cols)
         if key is None:
             rec = F.struct(*[F.col(c).alias(c) for c in cols])
             return df.groupBy(*self.keys, BUCKET).agg(F.max(rec).alias("_seq_last"))

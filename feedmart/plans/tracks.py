@@ -28,11 +28,10 @@ from feedmart.functions import (
 from feedmart.operators import (
     DEFAULT_ROWS_PER_BUCKET,
     KeyedSequence,
-    join_small,
     lag_struct,
     latest_per_key,
-    order_key,
 )
+from feedmart.session import stored
 
 TRACK_METRICS_COLUMNS = [
     "track_id",
@@ -93,15 +92,6 @@ def legs(
         out="_prev",
         rows_per_bucket=rows_per_bucket,
     )
-    measured = measure_legs(lagged, time_col, lat_col, lon_col, radius_km, default_speed)
-    return measured.drop(*([] if keep_prev else ["_prev"]))
-
-
-def measure_legs(
-    lagged: DataFrame, time_col: str = "load_ts", lat_col: str = "latitude", lon_col: str = "longitude",
-    radius_km: float = EARTH_RADIUS_KM, default_speed: float = DEFAULT_SPEED_KPH,
-) -> DataFrame:
-    """The measures of :func:`legs` for fixes that come with their previous one as ``_prev``."""
     prev = F.col("_prev")
     km = geo_distance_km(prev[lat_col], prev[lon_col], F.col(lat_col), F.col(lon_col), radius_km)
     hours = elapsed_hours(prev[time_col], F.col(time_col))
@@ -109,6 +99,7 @@ def measure_legs(
         lagged.where(prev[lat_col].isNotNull() & prev[lon_col].isNotNull())
         .withColumn("DISTANCE_TRAVELED_KM", km)
         .withColumn("SPEED_KPH", speed_or_default(F.col("DISTANCE_TRAVELED_KM"), hours, default_speed))
+        .drop(*([] if keep_prev else ["_prev"]))
     )
 
 
@@ -226,43 +217,22 @@ def current_position_global(metrics: DataFrame) -> DataFrame:
     return with_position_labels(newest).select(*GLOBAL_TRACK_METRICS_COLUMNS, "TIME_LABEL", "SPEED_LABEL")
 
 
-def newest_legs(fixes: DataFrame, by_track: bool = True) -> DataFrame:
-    """The last row that :func:`track_metrics` has for each object, found without ordering its fixes.
+def last_stretch(fixes: DataFrame, by_track: bool = True) -> DataFrame:
+    """The end of each object's track that its current position depends on.
 
-    It belongs to the fix that follows the newest located fix with a successor.
-    Three aggregates over the fixes find the newest fix, then that located one,
-    then its successor; no object's fixes meet in one task. With ``by_track``
-    unset, all fixes are read as one sequence.
+    The newest leg starts at a located fix that has a successor. A located fix
+    older than the newest fix has one, so nothing before the last such load time
+    matters. Both times come from aggregates; the fixes are not moved while the
+    table of these times is small enough to broadcast. With ``by_track`` unset,
+    all fixes are read as one track.
     """
-    keys = ["track_id"] if by_track else ["_all"]
+    key = "track_id" if by_track else "_all"
     rows = fixes.select("track_id", "fix_id", "load_ts", "latitude", "longitude", F.lit(0).alias("_all"))
-    rows = rows.withColumn("_at", order_key(rows, ["load_ts", "fix_id"]))
-    at, located = F.col("_at"), F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-
-    newest = rows.groupBy(*keys).agg(F.max("_at").alias("_top"), F.max(F.when(located, at)).alias("_fixed"))
-    # Copies of the newest fix follow each other.
-    copies, below = F.count_if(at == F.col("_top")), F.max(F.when(located & (at < F.col("_top")), at))
-    top, fixed = F.first("_top"), F.first("_fixed")
-    start = F.when(fixed < top, fixed).when((fixed == top) & (copies > 1), top).otherwise(below)
-    starts = join_small(rows, newest, keys).groupBy(*keys).agg(start.alias("_from"), F.first("_top").alias("_top"))
-
-    # The successor of a repeated newest fix is its own last copy.
-    own = F.col("_from") == F.col("_top")
-    after, before = F.when((at > F.col("_from")) | own & (at == F.col("_top")), at), F.when(at <= F.col("_from"), at)
-    columns = [c for c in ("track_id", "fix_id", "load_ts", "latitude", "longitude") if c not in keys]
-    found = join_small(rows, starts.where("_from is not null"), keys).groupBy(*keys).agg(
-        *[F.min_by(c, after).alias(c) for c in columns],
-        F.struct(*[F.max_by(c, before).alias(c) for c in ("load_ts", "latitude", "longitude")]).alias("_prev"),
-    )
-    return measure_legs(found).select(
-        "track_id",
-        "fix_id",
-        F.col("latitude").alias("LATITUDE"),
-        F.col("longitude").alias("LONGITUDE"),
-        F.col("load_ts").alias("RETRIEVED_AT"),
-        "DISTANCE_TRAVELED_KM",
-        "SPEED_KPH",
-    )
+    newest = stored(rows.groupBy(key).agg(F.max("load_ts").alias("_newest")), "newest")
+    older = F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & (F.col("load_ts") < F.col("_newest"))
+    start = F.coalesce(F.max(F.when(older, F.col("load_ts"))), F.max("_newest"))
+    starts = stored(rows.join(newest, key).groupBy(key).agg(start.alias("_start")), "starts")
+    return rows.join(starts, key).where(F.col("load_ts") >= F.col("_start")).drop("_start", "_all")
 
 
 def latest_position_per_track(fixes: DataFrame) -> DataFrame:

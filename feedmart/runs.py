@@ -171,13 +171,13 @@ def global_track_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_position(spark: SparkSession, folder: str) -> DataFrame:
-    newest = tracks.newest_legs(_t(spark, folder, "position_fixes"))
-    return tracks.with_position_labels(newest)
+    last = tracks.last_stretch(_t(spark, folder, "position_fixes"))
+    return tracks.current_position(tracks.track_metrics(last, keep_prev=True))
 
 
 def current_position_global(spark: SparkSession, folder: str) -> DataFrame:
-    newest = tracks.newest_legs(_t(spark, folder, "position_fixes"), by_track=False)
-    return tracks.with_position_labels(newest.drop("track_id"))
+    last = tracks.last_stretch(_t(spark, folder, "position_fixes"), by_track=False)
+    return tracks.current_position_global(tracks.global_track_metrics(last, keep_prev=True))
 
 
 def latest_position_per_track(spark: SparkSession, folder: str) -> DataFrame:

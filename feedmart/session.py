@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs: UTC wall clock for all day and hour boundaries,
 # and adaptive execution so joins against small per-key summaries become
@@ -64,3 +64,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder below :func:`checkpoint_root` for one run."""
     return f"{checkpoint_root(spark)}/feedmart-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Store a small intermediate table below :func:`checkpoint_root` and read it back.
+
+    It is computed once, whatever uses it, and Spark plans its joins by the size
+    of its files.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.schemas import PEOPLE_OBJECT_FIELDS, PEOPLE_RECORD_FIELDS
+from feedmart.session import stored
 
 _OBJECT_START = r"^[ \t\r\n]*\{"
 # Largest epoch second whose microseconds still fit a timestamp.
@@ -289,18 +290,15 @@ def people_pages(payloads: DataFrame, materialize: bool = True) -> DataFrame:
     aggregations and joins on ``fetch_id`` whatever the number of pages.
 
     The narrow per-page flags feed several branches; with ``materialize`` they
-    are computed once and their lineage cut with a reliable checkpoint in
-    ``spark.checkpoint.dir``, so bodies are not parsed once per branch.
+    are computed once and stored below ``spark.checkpoint.dir``, so bodies are
+    not parsed once per branch.
 
     Columns: ``fetch_id, page_no, address, fetched_at, status, ok, results_null,
     n_records, read, stop_page, pages_landed, complete``.
     """
     flags = _people_page_flags(payloads)
     if materialize:
-        from feedmart.session import checkpoint_root
-
-        checkpoint_root(payloads.sparkSession)
-        flags = flags.checkpoint(eager=True)
+        flags = stored(flags, "people-pages")
     bad = ~F.col("ok") | F.col("results_null")
     per_fetch = flags.groupBy("fetch_id").agg(
         F.min(F.when(bad, F.col("page_no"))).alias("_first_bad"),

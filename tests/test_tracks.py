@@ -159,7 +159,7 @@ T_BULK = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 
 
 @pytest.mark.parametrize("seed", range(4))
-def test_newest_legs_equal_the_last_rows_of_the_mart(spark, seed):
+def test_current_positions_need_only_the_last_stretch(spark, seed):
     """Objects with repeated and unlocated fixes anywhere, at their ends above all."""
     rng = random.Random(seed)
     rows, fix_id = [], 0
@@ -170,8 +170,7 @@ def test_newest_legs_equal_the_last_rows_of_the_mart(spark, seed):
             time = dt.datetime(2024, 1, 1, 0, 0, rng.randint(0, 5))
             rows += [(fix_id, track, *place, time, time)] * rng.choice([1, 1, 1, 2, 3])
     fixes = spark.createDataFrame(rows, "fix_id long, track_id long, latitude double, longitude double, api_timestamp timestamp, load_ts timestamp")
-    expected = tracks.current_position(tracks.track_metrics(fixes, keep_prev=True))
-    assert spark_rows(tracks.with_position_labels(tracks.newest_legs(fixes)))[0] == spark_rows(expected)[0]
-    alone = tracks.current_position_global(tracks.global_track_metrics(fixes, keep_prev=True))
-    found = tracks.with_position_labels(tracks.newest_legs(fixes, by_track=False).drop("track_id"))
-    assert spark_rows(found)[0] == spark_rows(alone)[0]
+    for by_track, metrics, newest in ((True, tracks.track_metrics, tracks.current_position), (False, tracks.global_track_metrics, tracks.current_position_global)):
+        last = tracks.last_stretch(fixes, by_track)
+        assert last.count() < fixes.count()
+        assert spark_rows(newest(metrics(last, keep_prev=True)))[0] == spark_rows(newest(metrics(fixes, keep_prev=True)))[0]
