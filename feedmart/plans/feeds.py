@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -177,7 +177,7 @@ def load_feed(
     to any record replaces the snapshot (written first, then switched); when
     nothing decodes the previous snapshot stays. The feed's marts are rebuilt
     afterwards, even after an empty load (unless ``rebuild`` is False, when the
-    caller rebuilds them).
+    caller rebuilds them). What the load did is stored (see :func:`load_reports`).
     """
     mine = payloads.where(F.col("feed") == feed.name)
     builtin_rules = BUILTIN.get(feed.name, (None,))[0] is feed.decode
@@ -210,7 +210,14 @@ def load_feed(
         [lambda: quarantine(warehouse, mine, feed.name, builtin_rules, pages), load]
     )
     rebuilt = rebuild_marts(warehouse, feed.marts) if rebuild else tuple(feed.marts)
-    return LoadResult(feed.name, feed.raw_table, action, rows, rebuilt, complete)
+    result = LoadResult(feed.name, feed.raw_table, action, rows, rebuilt, complete)
+    warehouse.report_load(asdict(result))
+    return result
+
+
+def load_reports(warehouse: Warehouse) -> DataFrame:
+    """One row for every load so far: what :class:`LoadResult` tells, and ``loaded_at``."""
+    return warehouse.load_reports(f"{RESULT_SCHEMA}, loaded_at timestamp")
 
 
 def _create_raw_table(warehouse: Warehouse, feed: Feed) -> None:

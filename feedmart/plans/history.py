@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmart.functions import json_name_field
 from feedmart.operators import lag_struct
 from feedmart.sources.payloads import (
     classify_payloads,
@@ -98,3 +99,29 @@ def load_history(payloads: DataFrame, specs: DataFrame) -> DataFrame:
     return fetches.join(following, ["feed", "fetch_id"], "left").select(
         "feed", "fetch_id", "fetched_at", "action", F.coalesce("rows_written", F.lit(0)).alias("rows_written"), "complete", "replaced_at"
     )
+
+
+# What a new version of a person's record must differ in.
+_VERSIONED = ["NAME", "STATUS", "AGENCY", "NATIONALITY", "AGE", "BIO", "PROFILE_IMAGE", "WIKI"]
+
+
+def people_history(payloads: DataFrame) -> DataFrame:
+    """Every version of each person's record, with the time from which and until which it held.
+
+    Fetches are taken in order of landing. One that lacks a person, as partial
+    fetches do, says nothing about them; one that holds them several times counts
+    with its last record. A version lasts over successive equal records, and a
+    former value that returns is a version of its own. Each person has one row a
+    fetch at most, so their windows stay small.
+    """
+    record = F.struct(*[json_name_field(c).alias(c) if c in ("STATUS", "AGENCY") else F.col(c) for c in _VERSIONED])
+    records = decode_people_pages(payloads, numbered=True).where("ID is not null")
+    seen = records.groupBy("ID", "fetch_id").agg(
+        F.max("fetched_at").alias("valid_from"), F.max_by(record, F.struct("page_no", "record_no")).alias("record")
+    )
+    order = Window.partitionBy("ID").orderBy("valid_from", "fetch_id")
+    first = F.row_number().over(order) == 1
+    versions = seen.withColumn("new", first | ~F.col("record").eqNullSafe(F.lag("record").over(order))).where("new")
+    return versions.select(
+        "ID", F.col("fetch_id").alias("first_fetch_id"), "record.*", "valid_from", F.lead("valid_from").over(order).alias("valid_to")
+    )

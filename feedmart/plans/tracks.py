@@ -382,19 +382,43 @@ def position_log_quality(fixes: DataFrame, late_after_seconds: int = 300) -> Dat
     )
 
 
-def late_fixes(deliveries: DataFrame, lateness_seconds: int = 600, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def delivery_states(deliveries: DataFrame, known: DataFrame | None = None, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Newest load time of each object at every instant of delivery, and before it (``state_ts``).
+
+    ``known`` holds what :func:`last_delivery_states` kept of earlier deliveries.
+    """
+    instants = deliveries.select("track_id", "delivered_at", F.col("load_ts").alias("newest"))
+    if known is not None:
+        instants = instants.unionByName(known)
+    instants = instants.groupBy("track_id", "delivered_at").agg(F.max("newest").alias("newest"))
+    seq = KeyedSequence(instants, ["track_id"], ["delivered_at"], rows_per_bucket)
+    return seq.finish(seq.running_max(seq.lag(["newest"], out="_prev"), F.col("_prev.newest"), "state_ts")).drop("_prev")
+
+
+def last_delivery_states(states: DataFrame) -> DataFrame:
+    """What later deliveries must know of each object: two rows ``track_id, delivered_at, newest``.
+
+    One stands for its last instant, which may have more deliveries to come, and
+    one for all instants before it.
+    """
+    last = states.groupBy("track_id").agg(F.max_by(F.struct("delivered_at", "newest", "state_ts"), "delivered_at").alias("r"))
+    earlier = F.struct((F.col("r.delivered_at") - F.expr("INTERVAL 0.000001 SECOND")).alias("delivered_at"), F.col("r.state_ts").alias("newest"))
+    latest = F.struct("r.delivered_at", F.greatest("r.newest", "r.state_ts").alias("newest"))
+    return last.select("track_id", F.inline(F.array(earlier, latest))).where("newest is not null")
+
+
+def late_fixes(deliveries: DataFrame, lateness_seconds: int = 600, states: DataFrame | None = None) -> DataFrame:
     """Delivered fixes that their object's state had already moved past.
 
     ``state_ts`` is the newest load time among the object's fixes delivered
     before this one; fixes delivered at one instant never make each other late.
     A fix is late when ``state_ts`` is more than ``lateness_seconds`` after its
     load time, by ``delay_seconds``. Repeated rows are judged alike and all kept.
+    ``states`` are the deliveries' own :func:`delivery_states`, if at hand.
     """
-    instants = deliveries.groupBy("track_id", "delivered_at").agg(F.max("load_ts").alias("newest"))
-    seq = KeyedSequence(instants, ["track_id"], ["delivered_at"], rows_per_bucket)
-    before = seq.finish(seq.running_max(seq.lag(["newest"], out="_prev"), F.col("_prev.newest"), "state_ts"))
+    states = delivery_states(deliveries) if states is None else states
     behind = F.unix_micros("state_ts") - F.unix_micros("load_ts")
-    judged = deliveries.join(before.select("track_id", "delivered_at", "state_ts"), ["track_id", "delivered_at"])
+    judged = deliveries.join(states.select("track_id", "delivered_at", "state_ts"), ["track_id", "delivered_at"])
     return judged.where(behind > lateness_seconds * 1_000_000).select(
         *deliveries.columns, "state_ts", (behind / F.lit(1e6)).alias("delay_seconds")
     )

@@ -144,6 +144,10 @@ def load_history(spark: SparkSession, folder: str) -> DataFrame:
     return _stored(spark, "load_history", history.load_history(_t(spark, folder, "payloads"), _t(spark, folder, "feed_specs")))
 
 
+def people_history(spark: SparkSession, folder: str) -> DataFrame:
+    return _stored(spark, "people_history", history.people_history(_t(spark, folder, "payloads")))
+
+
 def compact_position_log(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark, "compact")
     return position_jobs.compact_position_log(wh, _t(spark, folder, "position_fixes"))
@@ -372,26 +376,33 @@ def stream_track_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return streaming.closed_sessions(spark, wh).unionByName(streaming.open_sessions(spark, checkpoint))
 
 
-def _landed_deliveries(spark: SparkSession, folder: str) -> tuple[Warehouse, DataFrame]:
-    """Stream the relayed fixes into a warehouse, and store those that came too late there."""
+def _stream_late_fixes(spark: SparkSession, folder: str) -> Warehouse:
     session.prepare(spark)
     wh = _warehouse(spark, "deliveries")
     src = streaming.deliveries_stream(spark, _stream_path(folder, "fix_deliveries"))
-    _drain([streaming.stream_deliveries(src, wh, wh.path("_checkpoints", "deliveries"))])
-    landed = streaming.landed_deliveries(spark, wh)
-    mart_jobs.store_mart(wh, "track_late_fixes", tracks.late_fixes(landed))
-    return wh, landed
+    _drain([streaming.stream_late_fixes(src, wh, wh.path("_checkpoints", "late-fixes"))])
+    return wh
 
 
 def track_late_fixes(spark: SparkSession, folder: str) -> DataFrame:
-    wh, _ = _landed_deliveries(spark, folder)
-    return wh.scan("marts", "track_late_fixes")
+    return streaming.stored_late_fixes(spark, _stream_late_fixes(spark, folder)).read()
+
+
+def stream_crew_changes(spark: SparkSession, folder: str) -> DataFrame:
+    session.prepare(spark)
+    wh = _warehouse(spark, "crew-changes")
+    src = streaming.presence_stream(spark, _stream_path(folder, "presence"))
+    _drain([streaming.stream_crew_changes(src, wh, wh.path("_checkpoints", "crew-changes"))])
+    return streaming.streamed_crew_changes(wh)
 
 
 def replay_late_fixes(spark: SparkSession, folder: str) -> DataFrame:
     """Build the track mart from the fixes that came in time, then fold the late ones in."""
-    wh, landed = _landed_deliveries(spark, folder)
-    late = wh.scan("marts", "track_late_fixes")
+    wh = _stream_late_fixes(spark, folder)
+    src = streaming.deliveries_stream(spark, _stream_path(folder, "fix_deliveries"))
+    _drain([streaming.stream_deliveries(src, wh, wh.path("_checkpoints", "deliveries"))])
+    landed = streaming.landed_deliveries(spark, wh)
+    late = streaming.stored_late_fixes(spark, wh).read()
     in_time = landed.join(late.select("track_id", "fix_id").distinct(), ["track_id", "fix_id"], "left_anti")
     mart_jobs.store_mart(wh, "track_metrics", tracks.track_metrics(in_time))
     position_jobs.replay_late_fixes(wh, landed, late)

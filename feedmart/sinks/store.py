@@ -280,6 +280,19 @@ class Warehouse:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
+    def report_load(self, report: dict) -> None:
+        """Store what one load did, in a folder per UTC day."""
+        now = dt.datetime.now(dt.timezone.utc)
+        folder = RecordFolder(self.spark, self.path("meta", "loads", f"day={now:%Y-%m-%d}"))
+        folder.write(f"{_new_name()}.json", report | {"loaded_at": now.isoformat()})
+
+    def load_reports(self, schema: str) -> DataFrame:
+        """All stored reports; none before the first load."""
+        root = self.path("meta", "loads")
+        if not RecordFolder(self.spark, root).names():
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).json(root).drop("day")
+
     def scan(self, layer: str, name: str, schema: T.StructType | None = None, day_of: str = "LOAD_TS") -> DataFrame:
         """Read a table by logical name: a published view (``layer="views"``), a
         stored snapshot or mart, or an append-only log (``layer="log"``)."""

@@ -347,7 +347,7 @@ def people_record_columns(rec: Column) -> list[Column]:
     return [_record_field(rec, key, dtype).alias(key.upper()) for key, dtype in PEOPLE_RECORD_FIELDS]
 
 
-def decode_people_pages(payloads: DataFrame, pages: DataFrame | None = None) -> DataFrame:
+def decode_people_pages(payloads: DataFrame, pages: DataFrame | None = None, numbered: bool = False) -> DataFrame:
     """People records concatenated over the read pages of each fetch.
 
     One row per element of ``results`` on each read page, repeated records
@@ -356,7 +356,7 @@ def decode_people_pages(payloads: DataFrame, pages: DataFrame | None = None) ->
     each page counts: the one whose address ``pages`` names. Records are taken
     from the bodies where these are stored, so no body is moved. Only rows that
     do not come straight from files have no address; their copies are removed
-    by page first.
+    by page first. ``numbered`` adds each record's place on its page, ``record_no``.
     """
     pages = people_pages(payloads) if pages is None else pages
     people = with_address(payloads.where(F.col("feed") == "people"))
@@ -365,8 +365,9 @@ def decode_people_pages(payloads: DataFrame, pages: DataFrame | None = None) ->
         key = ["fetch_id", "page_no"]
         people = people.dropDuplicates(key)
     records = F.try_variant_get(F.try_parse_json("body"), "$.results", "array<variant>")
-    decoded = people.select("*", F.explode(records).alias("_rec")).select(
-        *[c for c in key if c == "address"], "fetch_id", "page_no", *people_record_columns(F.col("_rec")), "fetched_at"
+    kept = [*(["address"] if "address" in key else []), *(["record_no"] if numbered else [])]
+    decoded = people.select("*", F.posexplode(records).alias("record_no", "_rec")).select(
+        "fetch_id", "page_no", *people_record_columns(F.col("_rec")), "fetched_at", *kept
     )
     # An inner join: a semi join would be moved below the records, to the bodies.
     read = pages.where("read").select(*[F.col(c).alias(f"_{c}") for c in key])

@@ -20,6 +20,12 @@ from feedmart.streaming.jobs import (
     open_sessions,
     stream_deliveries,
     streamed_track_metrics,
+    crew_change_alerts,
+    presence_stream,
+    stored_late_fixes,
+    stream_crew_changes,
+    stream_late_fixes,
+    streamed_crew_changes,
 )
 
 __all__ = [
@@ -37,4 +43,10 @@ __all__ = [
     "stream_track_metrics",
     "stream_track_sessions",
     "streamed_track_metrics",
+    "crew_change_alerts",
+    "presence_stream",
+    "stored_late_fixes",
+    "stream_crew_changes",
+    "stream_late_fixes",
+    "streamed_crew_changes",
 ]
