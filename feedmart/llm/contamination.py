@@ -71,53 +71,75 @@ def _items(items: DataFrame, words: int) -> DataFrame:
         for batch in it:
             hashes, bounds, _, _ = word_hashes(*text_bytes(pc.utf8_lower(batch.column("text"))))
             sets = shingles(hashes, bounds, words)
-            ids = batch.column("item_id").filter(pa.array([len(s) > 0 for s in sets], pa.bool_()))
-            sets = [s for s in sets if len(s)]
+            held = np.diff(bounds) > 0
+            ids, sets = batch.column("item_id").filter(pa.array(held)), [s for s in sets if len(s)]
             yield pa.RecordBatch.from_arrays(
                 [
                     ids,
+                    pa.array(np.minimum(np.diff(bounds)[held], words).astype(np.int32)),
                     pa.array([_class(len(s)) for s in sets], pa.int32()),
                     pa.array([s.tobytes() for s in sets], pa.binary()),
-                    pa.array([item_keys(s).view(np.int64) for s in sets], pa.list_(pa.int64())),
+                    pa.array([(item_keys(s) if n >= words else s).view(np.int64) for s, n in zip(sets, np.diff(bounds)[held], strict=True)], pa.list_(pa.int64())),
                 ],
-                names=["item_id", "size_class", "item", "keys"],
+                names=["item_id", "run", "size_class", "item", "keys"],
             )
 
     rows = items.select(F.col("item_id").cast("long").alias("item_id"), "text")
-    return rows.mapInArrow(batches, "item_id long, size_class int, item binary, keys array<long>")
+    return rows.mapInArrow(batches, "item_id long, run int, size_class int, item binary, keys array<long>")
+
+
+def _seen_bits(keys: DataFrame, shifts: tuple[int, ...]) -> np.ndarray:
+    """A bitmap of fixed size in which the bits of each ``key`` at all shifts are set."""
+    mask = F.lit((1 << FILTER_BITS) - 1)
+    bits = keys.select(F.explode(F.array(*(F.shiftright("key", s).bitwiseAND(mask) for s in shifts))).alias("bit"))
+    bits = bits.groupBy(F.shiftright("bit", 5).alias("cell")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 31 as int))")).alias("bits")).toArrow()
+    seen = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
+    seen[bits.column("cell").to_numpy()] = bits.column("bits").to_numpy()
+    return seen
+
+
+def _passes(seen: np.ndarray, keys: np.ndarray, shift: int) -> np.ndarray:
+    bit = (keys >> np.uint64(shift)) & np.uint64((1 << FILTER_BITS) - 1)
+    return (seen[bit >> np.uint64(5)] >> (bit & np.uint64(31)).astype(np.uint32)) & 1 == 1
 
 
 def contained_items(docs: DataFrame, items: DataFrame, words: int = 5, share: float = 0.8) -> DataFrame:
     """(doc_id, item_id, containment) where at least ``share`` of an item's word shingles occur in a document.
 
-    An item of fewer words than a shingle is one shingle and found only as a
-    whole document. Items and texts without words, or null, match nothing.
+    An item of fewer words than a shingle is found wherever its words follow each
+    other. Items and texts without words, or null, match nothing.
     Rows that repeat an id count once, with their highest containment. Columns
     other than (doc_id, text) and (item_id, text) are ignored.
     """
     scratch = Scratch(docs.sparkSession, "contamination")
-    found = scratch.save(_items(items, words), "items")
+    every = scratch.save(_items(items, words), "items")
+    found = every.where(F.col("run") == words)
     keys = scratch.save(found.select("item_id", F.explode("keys").alias("key")), "keys")
     classes = sorted(r.size_class for r in found.select("size_class").distinct().collect())
-    mask = F.lit((1 << FILTER_BITS) - 1)
-    bits = keys.select(F.explode(F.array(*(F.shiftright("key", s).bitwiseAND(mask) for s in (0, 20, 40)))).alias("bit"))
-    bits = bits.groupBy(F.shiftright("bit", 5).alias("cell")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 31 as int))")).alias("bits")).toArrow()
-    passed = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
-    passed[bits.column("cell").to_numpy()] = bits.column("bits").to_numpy()
+    passed = _seen_bits(keys, FILTER_SHIFTS)
+    # Short items are looked up by the hash of all their words.
+    brief = every.where(F.col("run") < words).select("item_id", "run", F.get("keys", F.lit(0)).alias("key"))
+    lengths = sorted(r.run for r in brief.select("run").distinct().collect())
+    passed_brief = _seen_bits(brief, (0,)) if lengths else None
 
     def batches(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in it:
             hashes, bounds, _, _ = word_hashes(*text_bytes(pc.utf8_lower(batch.column("text"))))
             row, hits, sets = [], [], []
             for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-                if a == b or not classes:
+                short = [combine(hashes[a:b], k) for k in lengths if k <= b - a]
+                short = [np.unique(r[_passes(passed_brief, r, 0)]).view(np.int64) for r in short]
+                if any(map(len, short)):
+                    row.append(i)
+                    hits.append(np.concatenate(short))
+                    sets.append(None)
+                if b - a < words or not classes:
                     continue
-                runs = combine(hashes[a:b], min(words, b - a))
+                runs = combine(hashes[a:b], words)
                 near = window_keys(runs, classes)
                 passes = np.ones(near.shape, bool)
                 for shift in FILTER_SHIFTS:
-                    bit = (near >> np.uint64(shift)) & np.uint64((1 << FILTER_BITS) - 1)
-                    passes &= (passed[bit >> np.uint64(5)] >> (bit & np.uint64(31)).astype(np.uint32)) & 1 == 1
+                    passes &= _passes(passed, near, shift)
                     likely = passes.sum(axis=1) >= SHARED
                     near, passes = near[likely], passes[likely]
                 near = near[passes]
@@ -132,6 +154,9 @@ def contained_items(docs: DataFrame, items: DataFrame, words: int = 5, share: fl
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     near = scratch.save(texts.mapInArrow(batches, "doc_id long, keys array<long>, document binary"), "near")
+    whole = near.where("document is null").select("doc_id", F.explode("keys").alias("key")).join(brief.select("item_id", "key"), "key")
+    whole = whole.select("doc_id", "item_id", F.lit(1.0).alias("containment"))
+    near = near.where("document is not null")
     pairs = near.select("doc_id", F.explode("keys").alias("key")).join(keys, "key").select("doc_id", "item_id").distinct()
     pairs = pairs.join(near.select("doc_id", "document"), "doc_id").join(found.select("item_id", "item"), "item_id")
 
@@ -144,4 +169,4 @@ def contained_items(docs: DataFrame, items: DataFrame, words: int = 5, share: fl
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("item_id"), pa.array(part, pa.float64())], names=["doc_id", "item_id", "containment"])
 
     pairs = pairs.select("doc_id", "item_id", "item", "document").mapInArrow(contained, "doc_id long, item_id long, containment double")
-    return pairs.where(F.col("containment") >= share).groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
+    return pairs.where(F.col("containment") >= share).union(whole).groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))

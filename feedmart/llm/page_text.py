@@ -1,10 +1,12 @@
 """Main text of web pages by a tree-structured graphical model.
 
-Every element that holds blocks of text is a node with a hidden label, content
-or boilerplate. A node's features (tag, class and id words, length, share of
-link text) speak for a label, and each parent speaks for its children's labels
-and they for its own. Messages passed from the leaves to the root and back
-give each node's exact marginal. All potentials are counts from labelled pages.
+Every element that holds blocks of text is a node with a hidden label: frame,
+content or aside. A node's features (tag, class and id words, length, share of
+link text) speak for content or against it, and each parent speaks for its
+children's labels and they for its own. Asides such as sidebars, notices and
+comments look like any content; only their names tell them, and nothing in them
+is content again. Messages passed from the leaves to the root and back give each
+node's exact marginal. All potentials are counts from labelled pages.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from math import exp, log
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +37,18 @@ IN_HEAD = set("base basefont bgsound head html link meta noscript script style t
 MAIN, MAIN_TRUST = {"article", "main"}, 9.0
 # Names by which pages tell boilerplate; they count as seen on PRIOR pages each.
 BOILERPLATE = set("ad ads advert advertisement aside banner breadcrumb button comment comments cookie disclaimer discussion footer form header menu nav navigation newsletter notice popup promo related replies share sidebar social sponsored subscribe widget".split())
+# Those of them that set a part aside with all it holds.
+ASIDE = set("ad ads advert advertisement aside comment comments cookie disclaimer discussion newsletter notice popup promo related replies sidebar sponsored".split())
+# How far such a name speaks for an aside, in log odds.
+ASIDE_TRUST = 5.0
+# Class names such as has-sidebar tell what else a page holds, not what an element is.
+LAYOUT = ("has", "with", "no", "without")
 CONTENT = set("article content entry main post story".split())
 PRIOR = 20
 # Least share of children whose label differs from their parent's.
 LEAST_CHANGE = 0.05
+# Log potential of what cannot be.
+NEVER = -60.0
 # How far one feature of a kind may speak for a label, in log odds. Names and the tags above
 # are meant to tell the parts of a page apart; other features only hint at it.
 TRUST = {"tag": 1.0, "length": 1.0, "links": 2.0, "name": 5.0}
@@ -50,6 +61,13 @@ class Node:
     names: list[str] = field(default_factory=list)
     size: int = 0
     linked: int = 0
+    # Whether an element around it marks the main part.
+    within: bool = False
+
+    @property
+    def aside(self) -> bool:
+        """Whether its name sets it aside."""
+        return self.tag in ASIDE or not ASIDE.isdisjoint(self.names) and self.tag not in ("html", "body", *MAIN)
 
 
 class PageTree(HTMLParser):
@@ -92,8 +110,11 @@ class PageTree(HTMLParser):
             elif self.nodes[self.at].tag == "p":
                 self.at = self.nodes[self.at].parent
             if tag not in VOID:
-                names = [w for k, v in attrs if k in ("class", "id", "role", "itemprop") and v for w in re.findall(r"[a-z]+", v.lower())]
-                self.nodes.append(Node(tag, self.at, names))
+                given = [v.lower() for k, v in attrs if k in ("class", "id", "role", "itemprop") and v]
+                words = [re.findall(r"[a-z]+", name) for value in given for name in value.split()]
+                above = self.nodes[self.at]
+                names = [w for name in words if name and name[0] not in LAYOUT for w in name]
+                self.nodes.append(Node(tag, self.at, names, within=above.within or above.tag in MAIN))
                 self.at = len(self.nodes) - 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -132,11 +153,20 @@ class PageTree(HTMLParser):
     def unknown_decl(self, data: str) -> None:
         """Sections of unknown kinds hold no text."""
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip a marked section; one of no known kind ends like a comment, at the next ``>``."""
+        if self.rawdata.startswith("<![CDATA[", i):
+            end = self.rawdata.find("]]>", i)
+            return end + 3 if end >= 0 else -1
+        return self.rawdata.find(">", i) + 1 or -1
+
 
 def features(node: Node) -> list[str]:
     length = min(6, node.size.bit_length() // 2)
     link = "none" if not node.linked else "some" if 2 * node.linked < node.size else "most"
-    return [f"tag {node.tag}", f"length {length}", f"links {link}", *(f"name {w}" for w in sorted(set(node.names)))]
+    # Comments may be articles of their own within the main part.
+    tag = "part" if node.within and node.tag in MAIN else node.tag
+    return [f"tag {tag}", f"length {length}", f"links {link}", *(f"name {w}" for w in sorted(set(node.names)))]
 
 
 def known_labels(tree: PageTree) -> list[int] | None:
@@ -152,7 +182,7 @@ def known_labels(tree: PageTree) -> list[int] | None:
 
 @dataclass(frozen=True)
 class PageModel:
-    """Log potentials: content against boilerplate for each feature; start and parent-to-child by label."""
+    """Log potentials: content against frame for each feature, and child by parent for these two labels."""
 
     feature: dict[str, float]
     child: np.ndarray
@@ -178,36 +208,54 @@ class PageModel:
         child = np.maximum(child, LEAST_CHANGE * child.sum(axis=1, keepdims=True))
         return PageModel(feature, np.log(child / child.sum(axis=1, keepdims=True)))
 
+    def scores(self, node: Node) -> list[float]:
+        """How the node's features speak for a frame, for content and for an aside."""
+        found = {f: self.feature.get(f, 0.0) for f in features(node)}
+        content = sum(found.values())
+        if not node.aside:
+            return [0.0, content, content]
+        # Apart from its name, an aside may look like content.
+        return [0.0, content, ASIDE_TRUST + sum(x for f, x in found.items() if f.split(" ")[1] not in BOILERPLATE)]
+
+    def step(self, node: Node) -> list[list[float]]:
+        """Log potentials of a node's label (columns) given its parent's (rows)."""
+        even = float(np.log(0.5))
+        begin = even if node.aside else NEVER
+        return [[*self.child[0], begin], [*self.child[1], begin], [NEVER, NEVER, 0.0]]
+
     def marginals(self, tree: PageTree) -> np.ndarray:
         """P(content) of every node, by messages up and then down the tree."""
-        n, pair = len(tree.nodes), self.child.tolist()
-        own = [[0.0, sum(self.feature.get(f, 0.0) for f in features(node))] for node in tree.nodes]
-        up = [[0.0, 0.0] for _ in range(n)]
+        n, labels = len(tree.nodes), range(3)
+        own = [self.scores(node) for node in tree.nodes]
+        # The page itself is the frame around its content.
+        own[0] = [own[0][0], own[0][1] + NEVER, own[0][2] + NEVER]
+        pair, up = [self.step(node) for node in tree.nodes], [[0.0] * 3 for _ in range(n)]
         for i in range(n - 1, 0, -1):
-            up[i] = [_log_sum(pair[a][0] + own[i][0], pair[a][1] + own[i][1]) for a in (0, 1)]
+            up[i] = [_log_sum([pair[i][a][b] + own[i][b] for b in labels]) for a in labels]
             above = own[tree.nodes[i].parent]
-            above[0] += up[i][0]
-            above[1] += up[i][1]
-        # own now holds all messages from below; the page itself is boilerplate around its content.
-        whole = [[0.0, 0.0] for _ in range(n)]
-        whole[0] = [own[0][0], own[0][1] - 10.0]
+            for a in labels:
+                above[a] += up[i][a]
+        # own now holds all messages from below.
+        whole = [own[0]] * n
         for i in range(1, n):
-            above = whole[tree.nodes[i].parent]
-            rest = [above[a] - up[i][a] for a in (0, 1)]
-            down = [_log_sum(rest[0] + pair[0][b], rest[1] + pair[1][b]) for b in (0, 1)]
+            rest = [x - y for x, y in zip(whole[tree.nodes[i].parent], up[i], strict=True)]
+            down = [_log_sum([rest[a] + pair[i][a][b] for a in labels]) for b in labels]
             top = max(down)
-            whole[i] = [own[i][b] + down[b] - top for b in (0, 1)]
-        return np.array([1 / (1 + np.exp(np.clip(a - b, -50, 50))) for a, b in whole])
+            whole[i] = [own[i][b] + down[b] - top for b in labels]
+        return np.array([exp(w[1] - _log_sum(w)) for w in whole])
 
 
-def _log_sum(a: float, b: float) -> float:
-    return max(a, b) + float(np.log1p(np.exp(-abs(a - b))))
+def _log_sum(values: list[float]) -> float:
+    top = max(values)
+    return top + log(sum(exp(x - top) for x in values))
 
 
 def train(pages: DataFrame, most: int = TRAINING_PAGES) -> PageModel:
     """Count potentials over labelled pages: those whose markup names one main part; at most ``most`` are read."""
     Scratch(pages.sparkSession, "page-text")
-    marked = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]")).select(F.xxhash64("page_id").alias("order"), "page_id", "html")
+    marked = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]"))
+    # Chosen by id first, so that no task holds the pages themselves.
+    ids = marked.select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(most)
 
     def batches(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
@@ -222,7 +270,7 @@ def train(pages: DataFrame, most: int = TRAINING_PAGES) -> PageModel:
                         counts[f"child {labels[node.parent]}", label] += 1
         yield pa.RecordBatch.from_pydict({"what": [w for w, _ in counts], "label": [k for _, k in counts], "n": list(counts.values())}, schema=pa.schema([("what", pa.string()), ("label", pa.int32()), ("n", pa.int64())]))
 
-    chosen = marked.orderBy("order", "page_id").limit(most).select("html").repartition(16)
+    chosen = marked.join(F.broadcast(ids), "page_id").select("html")
     rows = chosen.mapInArrow(batches, "what string, label int, n long").groupBy("what", "label").agg(F.sum("n").alias("n"))
     return PageModel.from_counts({(r.what, r.label): r.n for r in rows.collect()})
 

@@ -6,6 +6,7 @@ All texts, pages and chats here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -133,10 +134,15 @@ def test_fingerprints_estimate_generalised_jaccard(docs, texts):
 def test_contained_items_equal_exact_containment(spark, docs, texts):
     passage = " ".join(texts[-9][1].split()[22:60])
     items = [(1, passage), (2, texts[6][1]), (3, "not in any text at all, as far as anyone can see"), (4, None), (5, ""), (6, "two words")]
+    items += [(7, " ".join(words_of(texts[6][1])[9:12])), (8, words_of(texts[8][1])[40].upper()), (9, "changed")]
     want = set()
     for i, t in texts:
         for k, item in items:
             s = shingles_of(item, 5)
+            if 0 < len(words_of(item)) < 5:
+                if f" {' '.join(words_of(item))} " in f" {' '.join(words_of(t))} ":
+                    want.add((i, k))
+                continue
             if s and len(s & shingles_of(t, 5)) >= 0.8 * len(s):
                 want.add((i, k))
     got = contamination.contained_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
@@ -201,6 +207,46 @@ def test_page_text_is_the_article(spark):
     assert got[1] == (text, len(text)) and got[2] == got[3] == ("", 0) and got[4] == got[1]
 
 
+LONG = "<p>" + "A sentence that goes on and on for a while, as told here. " * 6 + "</p>"
+
+
+@pytest.mark.parametrize(
+    "part",
+    [
+        f"<aside>{LONG}</aside>",
+        f"<div class='sidebar'>{LONG}</div>",
+        f"<div class='cookie-notice'>{LONG * 2}</div>",
+        f"<div class='comments'>{LONG * 3}</div>",
+        f"<section class='comments'><article class='post'>{LONG}</article><article class='post'>{LONG}</article></section>",
+        "<![foo[bar]]>",
+        "<![ x ]>",
+        "<![CDATA[ x > y ]]>",
+        "<![",
+    ],
+)
+@pytest.mark.parametrize("page", ["<main>{}{}</main>", "<div class='layout with-sidebar'><div>{}</div>{}</div>"])
+def test_parts_set_aside_are_left_out(part, page):
+    model = page_text.PageModel.from_counts({("nodes", 0): 50, ("nodes", 1): 50})
+    story = LONG.replace("A sentence", "The story")
+    html = f"<html><body class='has-sidebar'>{page.format(story * 2, part)}</body></html>"
+    assert page_text.extract(html, model) == "\n\n".join([" ".join(story[3:-4].split())] * 2)
+
+
+def test_marginals_equal_a_sum_over_all_labellings():
+    model = page_text.PageModel.from_counts({("nodes", 0): 50, ("nodes", 1): 50, ("child 0", 1): 20, ("child 1", 1): 70, ("links most", 0): 9})
+    tree = page_text.PageTree("<div><p>One<p><a>Two</a></div><div class=comments><ul><li>Three</ul></div><article>Four</article>")
+    total, content = 0.0, np.zeros(len(tree.nodes))
+    for labels in itertools.product(range(3), repeat=len(tree.nodes)):
+        score = page_text.NEVER * (labels[0] > 0)
+        for node, label in zip(tree.nodes, labels, strict=True):
+            score += model.scores(node)[label]
+            if node.parent >= 0:
+                score += model.step(node)[labels[node.parent]][label]
+        total += np.exp(score)
+        content += np.exp(score) * (np.array(labels) == 1)
+    assert np.allclose(model.marginals(tree), content / total)
+
+
 @pytest.mark.parametrize(
     "start",
     [
