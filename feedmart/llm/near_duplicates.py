@@ -183,8 +183,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     bands = bands.groupBy("who", "size", "leader").agg(F.min("band").alias("band"))
     members = scratch.save(rows.join(bands.select("band", "leader", "size"), "band"), "members")
 
-    wanted = members.select(F.col("id").alias("doc_id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id", "left_semi")
+    # The condition holds for all; it lets Spark sift the texts by these ids before it moves them.
+    wanted = scratch.save(members.groupBy(F.col("id").alias("doc_id")).agg(F.count("*").alias("bands")), "wanted").where("bands > 0")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted.select("doc_id"), "doc_id", "left_semi")
     sets = scratch.save(_full_sets(texts, words).dropDuplicates(["id"]), "sets")
 
     def with_sets(pairs: DataFrame) -> DataFrame:
@@ -199,6 +200,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     # What the leaders left apart: bands whose other members are not all in one component.
     part = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     part = scratch.save(part, "parts")
+    scratch.drop("members", "wanted")
     split = part.where("id <> leader").groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
     part = part.join(split.select("band"), "band")
     weight = part.groupBy("band", "component").agg(F.count("*").alias("k"), F.sum("n").alias("n"))
@@ -219,6 +221,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     links = links.union(more).union(copies)
     found = connected_components(links, scratch, "last").withColumnRenamed("id", "doc_id")
+    scratch.drop("distinct", "sets", "links", "parts")
     component = F.coalesce("component", "doc_id")
     return sketches.select("doc_id", "n_shingles").join(found, "doc_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")
