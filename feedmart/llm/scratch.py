@@ -19,8 +19,8 @@ class Scratch:
         # Text rows vary from one word to whole books: small Arrow batches bound a worker's memory.
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
         # Before texts are shuffled for a join, those without a partner are sifted out by a
-        # Bloom filter of at most 8 MB, whatever the number of texts.
-        for name, value in (("applicationSideScanSizeThreshold", "0"), ("creationSideThreshold", "1TB"), ("expectedNumItems", "4000000"), ("numBits", str(1 << 26))):
+        # Bloom filter of at most 2 MB, whatever the number of texts.
+        for name, value in (("applicationSideScanSizeThreshold", "0"), ("creationSideThreshold", "1TB"), ("expectedNumItems", "2000000"), ("numBits", str(1 << 24))):
             spark.conf.set(f"spark.sql.optimizer.runtime.bloomFilter.{name}", value)
         self.spark = spark
         self.root = session.new_work_dir(spark, label)
