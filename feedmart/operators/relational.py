@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Select ``source -> target`` columns in mapping order; a source may repeat."""
+    """Select columns under new names, given as ``{new: old}``, in that order; an old one may repeat."""
     return df.select(*[F.col(src).alias(dst) for dst, src in mapping.items()])
 
 

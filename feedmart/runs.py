@@ -204,6 +204,10 @@ def track_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return tracks.track_sessions(_t(spark, folder, "position_fixes"))
 
 
+def resample_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    return tracks.resample_tracks(_t(spark, folder, "position_fixes"))
+
+
 def ground_cell_counts(spark: SparkSession, folder: str) -> DataFrame:
     return tracks.ground_cell_counts(_t(spark, folder, "position_fixes"))
 

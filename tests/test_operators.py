@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from feedmart import operators as O
 from feedmart.plans.tracks import log_track_metrics
+from feedmart.schemas import PAYLOADS
+from feedmart.sources.tables import scan_payloads
 from feedmart.testing import spark_rows
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -76,3 +78,11 @@ def test_each_hot_key_is_cut_by_its_own_size(spark):
     assert max(sizes.values()) <= 60
     assert lagged.where("prev is null").count() == 2
     assert lagged.where("prev.id <> id - 1").count() == 0
+
+
+def test_landed_files_are_read_with_their_declared_schema(spark, tmp_path):
+    path = str(tmp_path / "landed")
+    spark.createDataFrame([(1, "media", "{}")], "fetch_id int, feed string, body string").write.json(path)
+    rows = scan_payloads(spark, path, "json")
+    assert rows.schema == PAYLOADS and rows.first()["feed"] == "media"
+    assert O.project_rename(rows, {"id": "fetch_id"}).columns == ["id"]

@@ -174,3 +174,28 @@ def test_current_positions_need_only_the_last_stretch(spark, seed):
         last = tracks.last_stretch(fixes, by_track)
         assert last.count() < fixes.count()
         assert spark_rows(newest(metrics(last, keep_prev=True)))[0] == spark_rows(newest(metrics(fixes, keep_prev=True)))[0]
+
+
+def test_resampled_positions(spark, data_root):
+    start = dt.datetime(2024, 1, 1)
+
+    def fix(i, track, seconds, lat, lon, loaded=0):
+        return i, track, lat, lon, None if seconds is None else start + dt.timedelta(seconds=seconds), start + dt.timedelta(hours=1 + loaded)
+
+    rows = [
+        fix(1, 1, 30, 0.0, 179.0), fix(2, 1, 90, 0.0, -178.0),  # across the antimeridian
+        fix(3, 2, 0, 10.0, 180.0), fix(4, 2, 240, 50.0, 0.0), fix(5, 2, 240, 10.0, -180.0, 1), fix(5, 2, 240, 10.0, -180.0, 1),
+        fix(6, 3, 10, 1.0, 1.0), fix(7, 3, 611, 2.0, 2.0),  # a gap too long
+        fix(8, 4, 50, 91.0, 0.0), fix(9, 4, None, 1.0, 1.0), fix(10, 4, 70, None, 1.0),
+        fix(11, 5, 0, 0.0, 0.0), fix(12, 5, 180, 0.0, 90.0), fix(13, 5, 240, 90.0, 7.0),
+    ]
+    fixes = spark.createDataFrame(rows, "fix_id long, track_id long, latitude double, longitude double, api_timestamp timestamp, load_ts timestamp")
+    found = {(r.track_id, (r.minute - start).seconds // 60): (round(r.LATITUDE, 9), round(r.LONGITUDE, 9), r.measured) for r in tracks.resample_tracks(fixes).collect()}
+    assert found == {
+        (1, 1): (0, -179.5, False),
+        **{(2, m): (10, -180, m in (0, 4)) for m in range(5)},
+        (5, 0): (0, 0, True), (5, 1): (0, 30, False), (5, 2): (0, 60, False), (5, 3): (0, 90, True), (5, 4): (90, 7, True),
+    }
+    odd = spark.read.parquet(f"{data_root}/odd/position_fixes.parquet")
+    assert spark_rows(tracks.resample_tracks(odd, rows_per_bucket=50))[0] == spark_rows(tracks.resample_tracks(odd))[0]
+    assert tracks.resample_tracks(odd).groupBy("track_id", "minute").count().where("count > 1").count() == 0
