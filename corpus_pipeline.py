@@ -61,7 +61,9 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to ``<folder>/documents.parquet``, storing each result for the next stage."""
     scratch = Scratch(spark, "pipeline")
-    docs = read_table(spark, folder, "documents")
+    docs, last = read_table(spark, folder, "documents"), ""
     for number, (name, stage) in enumerate(STAGES):
         docs = scratch.save(stage(spark, docs, folder), f"{number} {name}".replace(" ", "-"))
+        scratch.drop(last)
+        last = f"{number} {name}".replace(" ", "-")
     return docs
