@@ -2,9 +2,10 @@
 
 Documents are split into words once. A run of documents becomes a list of its
 distinct words and, for each document, the places of its words in that list.
-Every distinct word of the whole collection is encoded once; its ids go back
-to the lists by place, and from there into the documents. Decoding joins ids
-with the table of pieces.
+The words of all lists are dealt to tasks by their text, so that every distinct
+word of the whole collection is encoded once; its ids go back to the lists by
+place, and from there into the documents. Decoding joins ids with the table of
+pieces.
 """
 
 from __future__ import annotations
@@ -12,10 +13,13 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import regex
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,15 +31,34 @@ from feedmart.llm.words import text_bytes
 
 # Distinct words of one list: bounds the memory of a task that reads or joins it.
 LIST_WORDS = 400_000
+# Words at which a row of documents, or of encoded words, is closed.
+ROW_WORDS = 400_000
+# Groups by which words are dealt to tasks, and the most encoded words that a task remembers.
+GROUPS, KNOWN_WORDS = 2048, 2_000_000
 
+_LIST = [("list", pa.int64())]
+_NUMBERS = [(name, pa.binary()) for name in ("at", "sizes", "data")]
+SPLIT = pa.schema([*_LIST, ("doc_id", pa.list_(pa.int64())), ("word_group", pa.int32()), *_NUMBERS, ("words", pa.string())])
+WORD_IDS = pa.schema([*_LIST, *_NUMBERS])
 
-def _planes(values: np.ndarray) -> bytes:
+
+def _planes(values) -> bytes:
     """All lowest bytes of the values, then all second ones, and so on: small numbers then compress well."""
     return np.ascontiguousarray(values, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def _values(planes: pa.Scalar) -> np.ndarray:
-    return np.frombuffer(planes.as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+def _values(planes: pa.Scalar | bytes) -> np.ndarray:
+    data = planes if isinstance(planes, bytes) else planes.as_buffer()
+    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+
+def _packed(values) -> bytes:
+    """Compressed planes: for rows that hold many values, this beats the compression of shuffled data."""
+    return zstandard.compress(_planes(values))
+
+
+def _unpacked(data: pa.Scalar) -> np.ndarray:
+    return _values(zstandard.decompress(data.as_buffer()))
 
 
 def _pick(flat: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -62,86 +85,90 @@ def pieces(vocabulary: str | None = None) -> pa.Array:
 
 
 def _split(vocabulary: str | None):
-    """Rows of two kinds: documents as places in a list, and lists of distinct words."""
+    """Rows of two kinds: documents as places in a list, and the list's distinct words, dealt into GROUPS by their text."""
 
     def batches(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         special = [t.content for t in _tokenizer(vocabulary).get_added_tokens_decoder().values()]
         special = sorted(special, key=len, reverse=True)
         apart = regex.compile(f"({'|'.join(map(regex.escape, special))})") if special else None
-        words, task, number = regex.compile(WORD_PATTERN), TaskContext.get().partitionId(), 0
+        words, number = regex.compile(WORD_PATTERN), TaskContext.get().partitionId() << 32
         places: dict[str, int] = {}
 
-        def list_rows() -> pa.RecordBatch:
-            n = len(places)
-            whole = pa.array(["".join(places)], pa.large_string())
-            sizes = np.fromiter(map(len, places), np.int32, n)
-            return _rows([(task << 32) + number], [None], [None], [sizes.tobytes()], whole)
-
         for batch in it:
-            found = []
-            for text in batch.column("text").to_pylist():
+            ids, found, held = batch.column("doc_id").to_pylist(), [], 0
+            for i, text in enumerate(batch.column("text").to_pylist()):
                 parts = apart.split(text or "") if apart else [text or ""]
-                order = [w for i, part in enumerate(parts) for w in ([part] if i % 2 else words.findall(part))]
-                found.append(_planes(np.fromiter((places.setdefault(w, len(places)) for w in order), np.uint32, len(order))))
-            n = len(found)
-            yield _rows([(task << 32) + number] * n, batch.column("doc_id"), found, [None] * n, pa.nulls(n, pa.large_string()))
+                order = [w for k, part in enumerate(parts) for w in ([part] if k % 2 else words.findall(part))]
+                found.append(np.fromiter((places.setdefault(w, len(places)) for w in order), np.uint32, len(order)))
+                held += len(order)
+                if held >= ROW_WORDS or i + 1 == len(ids):
+                    sizes = np.array([len(f) for f in found])
+                    yield _rows([{"list": number, "doc_id": ids[i + 1 - len(found) : i + 1], "sizes": _packed(sizes), "data": _packed(np.concatenate(found))}])
+                    found, held = [], 0
             if len(places) >= LIST_WORDS:
-                yield list_rows()
+                yield _rows(_list_rows(number, places))
                 places.clear()
                 number += 1
         if places:
-            yield list_rows()
+            yield _rows(_list_rows(number, places))
 
     return batches
 
 
-def _rows(part, doc_id, places, sizes, words) -> pa.RecordBatch:
-    arrays = [pa.array(part, pa.int64()), doc_id if isinstance(doc_id, pa.Array) else pa.array(doc_id, pa.int64())]
-    arrays += [pa.array(places, pa.binary()), pa.array(sizes, pa.binary()), words.cast(pa.string())]
-    return pa.RecordBatch.from_arrays(arrays, names=["list", "doc_id", "places", "sizes", "words"])
+def _list_rows(number: int, places: dict[str, int]) -> list[dict]:
+    words = list(places)
+    group = np.fromiter((crc32(w.encode()) % GROUPS for w in words), np.int64, len(words))
+    order = np.argsort(group, kind="stable")
+    rows = []
+    for at in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+        own = [words[i] for i in at.tolist()]
+        # Places rise within a row, so their steps are small numbers.
+        rows.append({"list": number, "word_group": int(group[at[0]]), "at": _planes(np.diff(at, prepend=0)), "sizes": _planes([len(w) for w in own]), "words": "".join(own)})
+    return rows
 
 
-def _list_words(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each word of each list, with its place."""
-    for batch in it:
-        for number, sizes, words in zip(*(batch.column(c).to_pylist() for c in ("list", "sizes", "words")), strict=True):
-            ends = np.cumsum(np.frombuffer(sizes, np.int32)).tolist()
-            for at in range(0, len(ends), 20_000):
-                own = [words[a:b] for a, b in zip([0, *ends][at : at + 20_000], ends[at : at + 20_000], strict=False)]
-                n = len(own)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(own, pa.string()), pa.array(np.full(n, number)), pa.array(np.arange(at, at + n, dtype=np.int32))], names=["word", "list", "place"]
-                )
+def _rows(rows: list[dict]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist(rows, schema=SPLIT)
 
 
 def _encode_words(vocabulary: str | None):
     """The ids of each distinct word, gathered into rows that hold many words of one list."""
 
-    def packed(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        lists, places, sizes = (np.concatenate([f[i] for f in found]) for i in range(3))
-        ids, start = np.concatenate([f[3] for f in found]), np.cumsum(sizes) - sizes
-        order = np.argsort(lists, kind="stable")
-        cuts = np.flatnonzero(np.diff(lists[order])) + 1
-        rows = [(lists[o[0]], _planes(places[o]), _planes(sizes[o]), _planes(_pick(ids, start[o], sizes[o]))) for o in np.split(order, cuts)]
-        types = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=["list", "at", "sizes", "data"])
+    def gathered(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        lists, places, sizes, ids = (np.concatenate([f[i] for f in found]) for i in range(4))
+        start, order = np.cumsum(sizes) - sizes, np.lexsort((places, lists))
+        rows = []
+        for o in np.split(order, np.flatnonzero(np.diff(lists[order])) + 1):
+            rows.append({"list": int(lists[o[0]]), "at": _packed(np.diff(places[o], prepend=0)), "sizes": _packed(sizes[o]), "data": _packed(_pick(ids, start[o], sizes[o]))})
+        return pa.RecordBatch.from_pylist(rows, schema=WORD_IDS)
 
     def batches(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, found, held = _tokenizer(vocabulary), [], 0
+        known: dict[str, int] = {}
+        size, flat = np.zeros(0, np.int64), np.zeros(0, np.uint32)
         for batch in it:
-            words = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(batch.column("word").to_pylist(), add_special_tokens=False)]
+            words, lists, places = [], [], []
+            for number, at, sizes, text in zip(*(batch.column(c) for c in ("list", "at", "sizes", "words")), strict=True):
+                ends, text = np.cumsum(_values(sizes)).tolist(), text.as_py()
+                words += [text[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+                places.append(np.cumsum(_values(at), dtype=np.int64))
+                lists.append(np.full(len(ends), number.as_py()))
             if not words:
                 continue
-            size, at = np.array([len(w) for w in words]), batch.column("at")
-            word = np.repeat(np.arange(len(words)), at.value_lengths().to_numpy())
-            lists, places = (c.to_numpy() for c in at.flatten().flatten())
-            found.append((lists, places, size[word], _pick(np.concatenate(words), (np.cumsum(size) - size)[word], size[word])))
+            if len(known) >= KNOWN_WORDS:
+                known, size, flat = {}, size[:0], flat[:0]
+            before = len(known)
+            word = np.fromiter((known.setdefault(w, len(known)) for w in words), np.int64, len(words))
+            new = [*islice(reversed(known), len(known) - before)][::-1]
+            ids = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            size, flat = np.concatenate([size, [len(i) for i in ids]]).astype(np.int64), np.concatenate([flat, *ids])
+            found.append((np.concatenate(lists), np.concatenate(places), size[word], _pick(flat, (np.cumsum(size) - size)[word], size[word])))
             held += len(word)
-            if held >= LIST_WORDS:
-                yield packed(found)
+            if held >= ROW_WORDS:
+                yield gathered(found)
                 found, held = [], 0
         if found:
-            yield packed(found)
+            yield gathered(found)
 
     return batches
 
@@ -156,14 +183,12 @@ def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession, "encoding")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    split = scratch.save(rows.mapInArrow(_split(vocabulary), "list long, doc_id long, places binary, sizes binary, words string"), "split")
+    split = "list long, doc_id array<long>, word_group int, at binary, sizes binary, data binary, words string"
+    split = scratch.save(rows.mapInArrow(_split(vocabulary), split), "split")
 
-    words = split.where("sizes is not null").select("list", "sizes", "words").mapInArrow(_list_words, "word string, list long, place int")
-    words = words.groupBy("word").agg(F.collect_list(F.struct("list", "place")).alias("at"))
+    words = split.where("word_group is not null").select("word_group", "list", "at", "sizes", "words").repartition("word_group")
     words = words.mapInArrow(_encode_words(vocabulary), "list long, at binary, sizes binary, data binary")
-
-    both = split.where("places is not null").select("list", "doc_id", F.col("places").alias("data"))
-    both = both.unionByName(words, allowMissingColumns=True)
+    both = split.where("doc_id is not null").select("list", "doc_id", "sizes", "data").unionByName(words, allowMissingColumns=True)
     both = both.repartition("list").sortWithinPartitions("list", F.col("at").isNull())
     return both.select("list", "doc_id", "at", "sizes", "data").mapInArrow(_join, "doc_id long, n_tokens long, ids binary")
 
@@ -172,30 +197,23 @@ def _join(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each list's words come first, then its documents."""
     number, parts, ready = None, [], None
     for batch in it:
-        column = batch.column("list").to_numpy()
-        cuts = [0, *(np.flatnonzero(np.diff(column)) + 1).tolist(), len(column)]
-        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            if a == b:
-                continue
-            own = batch.slice(a, b - a)
-            if column[a] != number:
-                number, parts, ready = column[a], [], None
-            n = own.num_rows - own.column("at").null_count
-            parts += [[_values(own.column(c)[i]) for c in ("at", "sizes", "data")] for i in range(n)]
-            if n == own.num_rows:
+        for own, ids, *packed in zip(*(batch.column(c) for c in ("list", "doc_id", "at", "sizes", "data")), strict=True):
+            if own.as_py() != number:
+                number, parts, ready = own.as_py(), [], None
+            at, sizes, data = (_unpacked(p) if p.is_valid else None for p in packed)
+            if at is not None:
+                parts.append((np.cumsum(at, dtype=np.int64), sizes, data))
                 continue
             if ready is None:
                 ready, parts = _by_place(parts), []
             flat, start, size = ready
-            ids = []
-            for places in own.column("data").slice(n):
-                p = _values(places)
-                ids.append(_pick(flat, start[p], size[p]).tobytes())
-            sizes = pa.array([len(x) // 4 for x in ids], pa.int64())
-            yield pa.RecordBatch.from_arrays([own.column("doc_id").slice(n), sizes, pa.array(ids, pa.binary())], names=["doc_id", "n_tokens", "ids"])
+            found = [_pick(flat, start[p], size[p]) for p in np.split(data, np.cumsum(sizes[:-1], dtype=np.int64))]
+            yield pa.RecordBatch.from_arrays(
+                [ids.values, pa.array([len(f) for f in found], pa.int64()), pa.array([f.tobytes() for f in found], pa.binary())], names=["doc_id", "n_tokens", "ids"]
+            )
 
 
-def _by_place(parts: list[list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _by_place(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All ids of a list, and for each place where its word's ids start and how many they are."""
     at, sizes, flat = (np.concatenate([p[i] for p in parts] or [np.zeros(0, np.uint32)]) for i in range(3))
     start, size = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
