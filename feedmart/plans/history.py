@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmart.functions import json_name_field
-from feedmart.operators import lag_struct
+from feedmart.functions import json_name_field, normalize_key
+from feedmart.operators import KeyedSequence, lag_struct
+from feedmart.session import stored
 from feedmart.sources.payloads import (
     classify_payloads,
     decode_media,
@@ -125,3 +126,37 @@ def people_history(payloads: DataFrame) -> DataFrame:
     return versions.select(
         "ID", F.col("fetch_id").alias("first_fetch_id"), "record.*", "valid_from", F.lead("valid_from").over(order).alias("valid_to")
     )
+
+
+def roster_panel_history(payloads: DataFrame) -> DataFrame:
+    """Whom the dashboard listed as up after every past rebuild of the roster mart.
+
+    Each presence fetch, failed ones included, rebuilds the mart from the presence
+    and people snapshots live by then: the last fetch of either feed that brought
+    a row. Every pair of snapshots is joined once, however many rebuilds saw it.
+    A name listed on several crafts has the first of them.
+    """
+    listed = decode_presence(payloads).where("NAME is not null").groupBy("fetch_id", normalize_key("NAME").alias("name_key")).agg(F.min("CRAFT").alias("CRAFT"))
+    records = stored(decode_people_pages(payloads).select("fetch_id", "ID", "NAME", json_name_field("AGENCY").alias("agency")), "panel-people")
+    brought = decode_presence(payloads).select("fetch_id", F.lit("presence").alias("feed")).union(records.select("fetch_id", F.lit("people")))
+    fetches = payloads.where("feed in ('presence', 'people')").groupBy("feed", "fetch_id").agg(F.max("fetched_at").alias("rebuilt_at"))
+    fetches = fetches.join(brought.distinct().withColumn("live", F.lit(True)), ["feed", "fetch_id"], "left")
+    feeds = {f"{feed}_live": F.max((F.col("feed") == feed) & F.coalesce("live", F.lit(False))) for feed in ("presence", "people")}
+    fetches = fetches.groupBy("rebuilt_at", "fetch_id").agg(F.max(F.col("feed") == "presence").alias("rebuilds"), *[c.alias(name) for name, c in feeds.items()])
+
+    seq = KeyedSequence(stored(fetches, "panel-fetches"), [], ["rebuilt_at", "fetch_id"])
+    rows = seq.lag(out="before")
+    for name in feeds:
+        rows = seq.running_max(rows, F.when(F.col(name), F.struct("rebuilt_at", "fetch_id")), f"last_{name}")
+    rebuilds = seq.finish(rows).where("rebuilds").select(
+        "fetch_id", "rebuilt_at", F.col("last_presence_live.fetch_id").alias("presence_fetch_id"), F.col("last_people_live.fetch_id").alias("people_fetch_id")
+    )
+    rebuilds = stored(rebuilds, "panel-rebuilds")
+
+    snapshots = ["presence_fetch_id", "people_fetch_id"]
+    people = records.where("agency is not null and NAME is not null").select(
+        F.col("fetch_id").alias("people_fetch_id"), normalize_key("NAME").alias("name_key"), F.col("ID").alias("ASTRONAUT_ID"), "NAME"
+    )
+    shown = rebuilds.select(*snapshots).distinct().join(listed.withColumnRenamed("fetch_id", "presence_fetch_id"), "presence_fetch_id")
+    shown = shown.join(people.distinct(), ["people_fetch_id", "name_key"])
+    return rebuilds.join(shown, snapshots).select("fetch_id", "rebuilt_at", *snapshots, "ASTRONAUT_ID", "NAME", F.col("CRAFT").alias("CURRENT_CRAFT"))

@@ -17,7 +17,7 @@ from feedmart.plans import feeds as feed_jobs
 from feedmart.plans import history
 from feedmart.plans import marts as mart_jobs
 from feedmart.plans import media as media_models
-from feedmart.plans import payload_reports, position_jobs
+from feedmart.plans import orbits, payload_reports, position_jobs
 from feedmart.plans import presence as presence_reports
 from feedmart.plans import roster as roster_models
 from feedmart.plans import tracks
@@ -148,6 +148,10 @@ def people_history(spark: SparkSession, folder: str) -> DataFrame:
     return _stored(spark, "people_history", history.people_history(_t(spark, folder, "payloads")))
 
 
+def roster_panel_history(spark: SparkSession, folder: str) -> DataFrame:
+    return _stored(spark, "roster_panel_history", history.roster_panel_history(_t(spark, folder, "payloads")))
+
+
 def compact_position_log(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark, "compact")
     return position_jobs.compact_position_log(wh, _t(spark, folder, "position_fixes"))
@@ -208,6 +212,14 @@ def resample_tracks(spark: SparkSession, folder: str) -> DataFrame:
     return tracks.resample_tracks(_t(spark, folder, "position_fixes"))
 
 
+def overhead_passes(spark: SparkSession, folder: str) -> DataFrame:
+    return orbits.overhead_passes(_t(spark, folder, "position_fixes"))
+
+
+def forecast_positions(spark: SparkSession, folder: str) -> DataFrame:
+    return orbits.forecast_positions(_t(spark, folder, "position_fixes"))
+
+
 def ground_cell_counts(spark: SparkSession, folder: str) -> DataFrame:
     return tracks.ground_cell_counts(_t(spark, folder, "position_fixes"))
 
