@@ -170,6 +170,37 @@ def test_lines_unlike_the_leaders_of_their_bands_are_compared(spark):
     assert sorted(r.doc_id for r in got) == [*range(500)]
 
 
+def test_similar_lines_share_a_rare_shingle(spark):
+    rng = random.Random(8)
+    lines = [prose(rng, n) for n in (1, 2, 4, 9, 20, 40)]
+    for line in lines[:]:
+        for _ in range(12):
+            at = sorted(rng.choices(range(len(line) + 1), k=2))
+            lines.append(line[: at[0]] + "x" + line[at[0] : at[1]] + "y" * rng.randint(0, 3) + line[at[1] :])
+    sets = [{line[i : i + 5] for i in range(max(1, len(line) - 4))} for line in lines]
+    alike = {(i, j) for i, j in itertools.combinations(range(len(lines)), 2) if 10 * len(sets[i] & sets[j]) >= 8 * len(sets[i] | sets[j])}
+    rare = line_dedup.rare_shingles(spark.createDataFrame([*enumerate(lines)], "id long, line string"), 80).collect()
+    found = {i: {r.shingle for r in rare if r.id == i} for i in range(len(lines))}
+    assert len(alike) > 50 and all(found[i] & found[j] for i, j in alike)
+    assert all(5 * len(found[i]) <= len(sets[i]) + 5 for i in found)
+
+
+def test_kept_lines_equal_comparing_all_pairs(spark):
+    rng = random.Random(9)
+    passage = prose(rng, 30)
+    lines = [f"{passage} {prose(rng, 12)}" for _ in range(60)] + [prose(rng, 8) for _ in range(40)]
+    lines += [line[:k] + "z" + line[k:] for line in lines for k in (3, len(line) // 2)]
+    rng.shuffle(lines)
+    sets = [{line[i : i + 5] for i in range(max(1, len(line) - 4))} for line in lines]
+    group = list(range(len(lines)))
+    for i, j in itertools.combinations(range(len(lines)), 2):
+        if 10 * len(sets[i] & sets[j]) >= 8 * len(sets[i] | sets[j]):
+            old, new = max(group[i], group[j]), min(group[i], group[j])
+            group = [new if g == old else g for g in group]
+    got = line_dedup.remove_duplicate_lines(spark.createDataFrame([*enumerate(lines)], "doc_id long, text string")).where("n_removed = 0")
+    assert sorted(r.doc_id for r in got.collect()) == sorted(set(group))
+
+
 def test_near_duplicate_lines_without_spaces_are_found(spark):
     rng = random.Random(6)
     lines = ["".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(n)) for n in (12, 30, 60, 200, 400)]
