@@ -28,6 +28,7 @@ from feedmart.llm import (
     token_counts,
     toxicity,
 )
+from feedmart.llm.scratch import Scratch
 
 DOCS = "doc_id long, text string, keys int, component string"
 
@@ -315,3 +316,26 @@ def test_empty_tables(spark):
         toxicity.score(none, model), page_text.page_texts(pages, page_text.train(pages)),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_lines_left_apart_take_one_row_for_each_common_band(spark, tmp_path):
+    rng = random.Random(11)
+    line = prose(rng, 60)
+    texts = spark.createDataFrame([(i, f"{line} {'abcdefgh'[i] * 5}") for i in range(8)], "id long, line string")
+    members = spark.createDataFrame([(1, i, 0, 7, 8) for i in range(8)], "key long, id long, low long, high long, size long")
+    groups = spark.createDataFrame([(i, 0) for i in (0, 1, 2, 3, 7)], "id long, component long")
+    got = line_dedup.left_apart(members, groups, texts, 80, Scratch(spark, "apart")).collect()
+    pairs = {(a, b) for a in (4, 5, 6) for b in (1, 2, 3)} | {(4, 5), (4, 6), (5, 6)}
+    assert sorted((r.a, r.b) for r in got) == sorted(pairs)
+
+
+def test_shuffle_files_go_once_a_table_is_stored(spark):
+    def files() -> int:
+        disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return sum(f.getName().startswith("shuffle_") for f in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(disk.getAllFiles()))
+
+    before = files()
+    scratch = Scratch(spark, "shuffled")
+    saved = scratch.save(spark.range(1000).repartition(3, "id"), "numbers")
+    assert files() <= before
+    assert saved.count() == 1000
