@@ -184,11 +184,14 @@ def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "encoding")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     split = "list long, doc_id array<long>, word_group int, at binary, sizes binary, data binary, words string"
-    split = scratch.save(rows.mapInArrow(_split(vocabulary), split), "split")
-
-    words = split.where("word_group is not null").select("word_group", "list", "at", "sizes", "words").repartition("word_group")
-    words = words.mapInArrow(_encode_words(vocabulary), "list long, at binary, sizes binary, data binary")
-    both = split.where("doc_id is not null").select("list", "doc_id", "sizes", "data").unionByName(words, allowMissingColumns=True)
+    split = rows.mapInArrow(_split(vocabulary), split).withColumn("kind", F.when(F.col("word_group").isNull(), "places").otherwise("words"))
+    split = scratch.save(split, "split", by="kind")
+
+    words = split.where("kind = 'words'").select("word_group", "list", "at", "sizes", "words").repartition("word_group")
+    words = scratch.save(words.mapInArrow(_encode_words(vocabulary), "list long, at binary, sizes binary, data binary"), "word-ids")
+    # The words themselves go before the documents' places are moved, so that both never take disk at once.
+    scratch.drop("split/kind=words")
+    both = split.where("kind = 'places'").select("list", "doc_id", "sizes", "data").unionByName(words, allowMissingColumns=True)
     both = both.repartition("list").sortWithinPartitions("list", F.col("at").isNull())
     return both.select("list", "doc_id", "at", "sizes", "data").mapInArrow(_join, "doc_id long, n_tokens long, ids binary")
 

@@ -329,6 +329,15 @@ def test_lines_left_apart_take_one_row_for_each_common_band(spark, tmp_path):
     assert sorted((r.a, r.b) for r in got) == sorted(pairs)
 
 
+def test_words_are_dropped_once_they_are_encoded(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr(encoding, "Scratch", lambda *a: made.append(Scratch(*a)) or made[-1])
+    encoded = encoding.encode(spark.createDataFrame([(1, "one two two"), (2, None)], "doc_id long, text string"))
+    stored = spark.read.parquet(f"{made[0].root}/split")
+    assert stored.where("words is not null").count() == 0 < stored.where("doc_id is not null").count()
+    assert sorted((r.doc_id, r.n_tokens > 0) for r in encoded.collect()) == [(1, True), (2, False)]
+
+
 def test_shuffle_files_go_once_a_table_is_stored(spark):
     def files() -> int:
         disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
