@@ -329,6 +329,17 @@ def test_lines_left_apart_take_one_row_for_each_common_band(spark, tmp_path):
     assert sorted((r.a, r.b) for r in got) == sorted(pairs)
 
 
+def test_lines_that_share_one_rare_word_only_are_not_paired(spark):
+    rng = random.Random(12)
+    one, two = prose(rng, 40), prose(rng, 40)
+    lines = [f"{one} vwxyzvwx", one, one, f"{two} vwxyzvwx", two, two]
+    texts = spark.createDataFrame([*enumerate(lines, 1)], "id long, line string")
+    members = spark.createDataFrame([(1, i, 0, 7, 8) for i in range(8)], "key long, id long, low long, high long, size long")
+    groups = spark.createDataFrame([(i, 0) for i in (0, 4, 5, 6, 7)], "id long, component long")
+    got = line_dedup.left_apart(members, groups, texts, 80, Scratch(spark, "apart")).collect()
+    assert sorted((r.a, r.b) for r in got) == [(1, 2), (1, 3), (2, 3)]
+
+
 def test_words_are_dropped_once_they_are_encoded(spark, monkeypatch):
     made = []
     monkeypatch.setattr(encoding, "Scratch", lambda *a: made.append(Scratch(*a)) or made[-1])
