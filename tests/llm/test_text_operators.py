@@ -329,6 +329,17 @@ def test_lines_left_apart_take_one_row_for_each_common_band(spark, tmp_path):
     assert sorted((r.a, r.b) for r in got) == sorted(pairs)
 
 
+def test_lines_left_apart_in_several_bands_are_paired_once(spark):
+    rng = random.Random(13)
+    line = prose(rng, 60)
+    texts = spark.createDataFrame([(i, f"{line} {'abcdefgh'[i] * 5}") for i in range(8)], "id long, line string")
+    members = spark.createDataFrame([(k, i, 0, 7, 8) for k in (1, 2, 3) for i in range(8)], "key long, id long, low long, high long, size long")
+    groups = spark.createDataFrame([(i, 0) for i in (0, 1, 2, 3, 7)], "id long, component long")
+    got = line_dedup.left_apart(members, groups, texts, 80, Scratch(spark, "apart")).collect()
+    pairs = {(a, b) for a in (4, 5, 6) for b in (1, 2, 3)} | {(4, 5), (4, 6), (5, 6)}
+    assert sorted((r.a, r.b) for r in got) == sorted(pairs)
+
+
 def test_lines_that_share_one_rare_word_only_are_not_paired(spark):
     rng = random.Random(12)
     one, two = prose(rng, 40), prose(rng, 40)
