@@ -14,6 +14,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedmart.llm import (
@@ -370,3 +371,8 @@ def test_shuffle_files_go_once_a_table_is_stored(spark):
     saved = scratch.save(spark.range(1000).repartition(3, "id"), "numbers")
     assert files() <= before
     assert saved.count() == 1000
+
+
+def test_first_shingles_of_lines_are_found_without_moving_them(spark):
+    lines = spark.range(5).select("id", F.col("id").cast("string").alias("line"))
+    assert "Exchange" not in line_dedup.rare_shingles(lines, 80)._jdf.queryExecution().toString()
