@@ -55,13 +55,16 @@ class SeverityModel:
 def fit(features: list[np.ndarray], grades: np.ndarray, rounds: int = 150, sparsity: float = 1e-4) -> SeverityModel:
     """Fit by proximal gradient steps on the features that tell grades apart; ``sparsity`` pulls weights to zero."""
     grades = np.asarray(grades, np.int64)
-    row = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    flat = np.concatenate([*features, np.empty(0, np.int32)])
-    texts = np.bincount(flat, minlength=FEATURES)
-    excess = np.bincount(flat, (grades - grades.mean())[row] if len(row) else None, minlength=FEATURES)
+    texts, excess = np.zeros(FEATURES, np.int64), np.zeros(FEATURES)
+    # Text by text, as the features of all texts side by side would take much more memory.
+    for places, over in zip(features, grades - (grades.mean() if len(grades) else 0), strict=True):
+        texts[places] += 1
+        excess[places] += over
     spread = np.sqrt(np.maximum(texts * (1 - texts / max(1, len(grades))), 1e-9)) * max(grades.std() if len(grades) else 0, 1e-9)
     told = (texts >= LEAST_TEXTS) & (np.abs(excess) >= LEAST_EVIDENCE * spread)
-    row, (used, flat) = row[told[flat]], np.unique(flat[told[flat]], return_inverse=True)
+    features = [f[told[f]] for f in features]
+    row = np.repeat(np.arange(len(features)), [len(f) for f in features])
+    used, flat = np.unique(np.concatenate([*features, np.empty(0, np.int32)]), return_inverse=True)
     levels = int(grades.max(initial=0)) + 1
     share = np.array([(grades <= k).mean() if len(grades) else 0.5 for k in range(levels - 1)]).clip(1e-3, 1 - 1e-3)
     cuts, w = np.log(share / (1 - share)) + 1e-3 * np.arange(levels - 1), np.zeros(len(used))
@@ -102,7 +105,7 @@ def train(docs: DataFrame, grades: DataFrame, most: int = TRAINING_ROWS) -> Seve
 
     table = texts.select("grade", "doc_id", "text").mapInArrow(batches, "grade int, doc_id long, features binary").toArrow()
     table = table.sort_by([("doc_id", "ascending"), ("grade", "ascending")])
-    return fit([np.frombuffer(v, np.int32) for v in table.column("features").to_pylist()], table.column("grade").to_numpy())
+    return fit([np.frombuffer(v.as_buffer(), np.int32) for v in table.column("features")], table.column("grade").to_numpy())
 
 
 def score(docs: DataFrame, model: SeverityModel) -> DataFrame:

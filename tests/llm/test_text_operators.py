@@ -10,6 +10,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -376,3 +377,14 @@ def test_shuffle_files_go_once_a_table_is_stored(spark):
 def test_first_shingles_of_lines_are_found_without_moving_them(spark):
     lines = spark.range(5).select("id", F.col("id").cast("string").alias("line"))
     assert "Exchange" not in line_dedup.rare_shingles(lines, 80)._jdf.queryExecution().toString()
+
+
+def test_fitting_takes_little_memory_besides_the_features():
+    rng = np.random.default_rng(3)
+    features = [np.unique(rng.integers(0, toxicity.FEATURES, 5000, np.int32)) for _ in range(2000)]
+    tracemalloc.start()
+    try:
+        toxicity.fit(features, np.arange(2000) % 2)
+        assert tracemalloc.get_traced_memory()[1] < 100e6
+    finally:
+        tracemalloc.stop()
