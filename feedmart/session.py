incremental_track_metrics: read each batch of fixes once

Symptom: Adding a batch to the stored track mart read the batch's source seven times, and a batch is often a small part of what must be read for it.
Evidence: On 3.2 million fixes (0.09 GB) in four batches the job read 99.9 million rows, shuffled 346 MB and took 594 CPU seconds a GB.
Fix: A batch is stored once it is compared with the last known fixes, and deleted when it is added. The newest fix of each object is found once, and also names the objects of the batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 716 -> 542 s, shuffle 3.33 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 14.32 -> 6.49 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 202 -> 201 MB; at 6 GB of input CPU 2816 -> 1878 s, shuffle 23.84 -> 17.41 GB, spill 0.00 -> 0.00 GB, read 113.86 -> 46.17 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 738 -> 436 MB; with hot keys, at 1 GB of input CPU 746 -> 649 s, shuffle 3.31 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 14.34 -> 6.49 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,3 +77,16 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def stored_during(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """As :func:`stored`, for a table that only the block reads: it is deleted when the block ends."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -171,6 +171,34 @@ def test_incremental_runs_equal_full_rebuild(spark, warehouse, data_root):
     assert mart.read().count() == track_metrics(fixes).count()
 
 
+def test_track_batches_are_read_once(spark, warehouse):
+    """Batches with repeated fixes, fixes without object or place, objects of their own, and none at all."""
+    columns = "track_id long, fix_id long, latitude double, longitude double, load_ts timestamp"
+    batches = [
+        [(1, 1, 0.0, 0.0, 0), (1, 1, 0.0, 0.0, 0), (1, 2, 1.0, 1.0, 1), (2, 3, 5.0, 5.0, 1), (None, 4, 0.0, 0.0, 0), (None, 5, 0.0, 1.0, 1)],
+        [],
+        [(1, 6, None, 2.0, 2), (1, 7, 3.0, 3.0, 3), (3, 8, 0.0, 0.0, 2), (None, 9, 0.0, 2.0, 2), (None, 10, 0.0, 3.0, 3), (1, 1, 0.0, 0.0, 0)],
+        [(1, 11, 4.0, 4.0, 4), (2, 12, 6.0, 6.0, 4)],
+    ]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(part.num_rows)
+            yield part
+
+    mart = TrackMart(spark, warehouse, "tracks")
+    for batch_id, rows in enumerate(batches):
+        rows = [(*row, T0.replace(minute=minute)) for *row, minute in rows]
+        mart.add_new(batch_id, spark.createDataFrame(rows, columns).mapInArrow(counted, columns))
+    assert read.value == sum(map(len, batches))
+    legs = sorted((r.track_id or 0, r.fix_id, r.DISTANCE_TRAVELED_KM and round(r.DISTANCE_TRAVELED_KM)) for r in mart.read().collect())
+    assert legs == [(0, 5, 111), (0, 10, 111), (1, 1, 0), (1, 2, 157), (1, 6, None), (1, 11, 157), (2, 12, 157)]
+    assert [(r.track_id, r.fix_id) for r in mart.late.read().collect()] == [(1, 1)]
+    last = sorted((r.track_id or 0, r.fix_id) for r in mart.last.read().collect())
+    assert last == [(0, 5), (0, 10), (1, 11), (2, 12), (3, 8)]
+
+
 def test_custom_feed_round_trip(spark, warehouse):
     # Made-up presence responses for the test, one of them failed.
     landed = payload_rows(
