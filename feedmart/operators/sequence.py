resample_tracks: read fixes once for all positions, with one exchange

Symptom: Positions at a fix and positions between fixes were made by two branches, each of which read the fixes and removed repeated ones; a third pass did the same only to count the fixes of each object.
Evidence: On 3.2 million fixes (0.09 GB) the job read 9.67 million rows, shuffled 270 MB and took 225 CPU seconds a GB.
Fix: One pass over the ordered fixes gives all minutes. The ordered scan counts an object's fixes before repeated ones are removed, and if none has too many for one task, one exchange by object serves both the removal and the ordering.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 558 -> 634 s, shuffle 4.49 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 2.65 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2410 -> 1934 s, shuffle 26.84 -> 21.73 GB, spill 0.00 -> 0.00 GB, read 24.10 -> 15.88 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 538 -> 503 MB; with hot keys, at 1 GB of input CPU 706 -> 581 s, shuffle 4.42 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 2.65 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -23,7 +23,7 @@ Either way the result is exact: the same as the single window per key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,6 +70,11 @@ class KeyedSequence:
     or which one comes first is unspecified. Building the object runs one
     small job (the hot-key table); :meth:`lag` and :meth:`running_max` then
     return lazy DataFrames, and :meth:`finish` drops the helper columns.
+
+    ``group``, if given, makes the rows of the sequence from those of ``df``: a
+    grouping by the keys and order columns, which it keeps. Keys are sized by the
+    rows it is given, so it is not computed only to be counted. Without hot keys
+    these are dealt out by key first, and one exchange serves it and the window.
     """
 
     def __init__(
@@ -78,6 +83,7 @@ class KeyedSequence:
         keys: Sequence[str],
         order_cols: Sequence[str],
         rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+        group: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self.keys = list(keys) if keys else [_CONST_KEY]
         self.df = df if keys else df.withColumn(_CONST_KEY, F.lit(0))
@@ -85,6 +91,8 @@ class KeyedSequence:
         self.rows_per_bucket = int(rows_per_bucket)
         sizes = stored(self._hot_sizes(), "hot-keys")
         self.hot_keys, buckets, most = sizes.agg(F.count("*"), F.sum(_BUCKETS), F.max(_BUCKETS)).first()
+        if group is not None:
+            self.df = group(self.df if self.hot_keys else self.df.repartition(*self.keys))
         if self.hot_keys:
             self.small = self.hot_keys * _KEY_BYTES + 8 * buckets <= BROADCAST_MAX_BYTES
             # Steps of a binary search in the longest list of cuts.

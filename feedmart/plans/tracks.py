@@ -385,8 +385,8 @@ def position_log_quality(fixes: DataFrame, late_after_seconds: int = 300) -> Dat
 def counting_fixes(fixes: DataFrame) -> DataFrame:
     """(track_id, api_timestamp, latitude, longitude): one valid position per object and source time, the last loaded."""
     valid = fixes.where("api_timestamp is not null and latitude between -90 and 90 and longitude between -180 and 180")
-    loaded = F.struct("load_ts", "fix_id")
-    return valid.groupBy("track_id", "api_timestamp").agg(*[F.max_by(c, loaded).alias(c) for c in ("latitude", "longitude")])
+    last = valid.groupBy("track_id", "api_timestamp").agg(F.max(F.struct("load_ts", "fix_id", "latitude", "longitude")).alias("last"))
+    return last.select("track_id", "api_timestamp", "last.latitude", "last.longitude")
 
 
 def resample_tracks(fixes: DataFrame, gap_seconds: int = 600, step_seconds: int = 60, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
@@ -396,16 +396,15 @@ def resample_tracks(fixes: DataFrame, gap_seconds: int = 600, step_seconds: int
     successive fixes at most ``gap_seconds`` apart, the position moves evenly along
     the great circle; longer gaps stay empty.
     """
-    seq = KeyedSequence(counting_fixes(fixes), ["track_id"], ["api_timestamp"], rows_per_bucket)
+    seq = KeyedSequence(fixes, ["track_id"], ["api_timestamp"], rows_per_bucket, group=counting_fixes)
     rows = seq.finish(seq.lag(["latitude", "longitude"], out="a"))
     this, before = epoch_seconds("api_timestamp"), epoch_seconds("a.api_timestamp")
-    measured = rows.where(F.unix_micros("api_timestamp") % (step_seconds * 1_000_000) == 0).select(
-        "track_id", F.col("api_timestamp").alias("minute"), F.col("latitude").alias("LATITUDE"), F.col("longitude").alias("LONGITUDE"), F.lit(True).alias("measured")
-    )
-
-    first, last = (F.floor(before / step_seconds) + 1) * step_seconds, (F.ceil(this / step_seconds) - 1) * step_seconds
-    near = rows.where((F.unix_micros("api_timestamp") - F.unix_micros("a.api_timestamp") <= gap_seconds * 1_000_000) & (first <= last))
-    between = near.select("*", F.explode(F.sequence(first, last, F.lit(step_seconds).cast("long"))).alias("at"))
+    measured = F.unix_micros("api_timestamp") % (step_seconds * 1_000_000) == 0
+    near = F.unix_micros("api_timestamp") - F.unix_micros("a.api_timestamp") <= gap_seconds * 1_000_000
+    # The minutes since the fix before, if it is near, up to the fix's own minute, if it has one.
+    first = F.when(near, (F.floor(before / step_seconds) + 1) * step_seconds).otherwise(this)
+    last = F.when(measured, this).otherwise((F.ceil(this / step_seconds) - 1) * step_seconds)
+    minutes = rows.where(first <= last).select("*", F.explode(F.sequence(first, last, F.lit(step_seconds).cast("long"))).alias("at"))
 
     def point(lat: str, lon: str) -> list[Column]:
         lat, lon = F.radians(lat), F.radians(lon)
@@ -413,22 +412,26 @@ def resample_tracks(fixes: DataFrame, gap_seconds: int = 600, step_seconds: int
 
     # Unit vectors to both fixes, and the angle between them.
     a, b = point("a.latitude", "a.longitude"), point("latitude", "longitude")
-    between = between.select("track_id", "at", ((F.col("at") - before) / (this - before)).alias("f"), F.array(*a).alias("p"), F.array(*b).alias("q"))
+    minutes = minutes.select(
+        "track_id", "at", "latitude", "longitude", (F.col("at") == this).alias("measured"),
+        ((F.col("at") - before) / (this - before)).alias("f"), F.array(*a).alias("p"), F.array(*b).alias("q"),
+    )
     p, q, f, angle = (F.col(c) for c in ("p", "q", "f", "angle"))
     cross = [p[i] * q[j] - p[j] * q[i] for i, j in ((1, 2), (2, 0), (0, 1))]
-    between = between.withColumn("angle", F.atan2(F.sqrt(sum(c * c for c in cross)), sum(p[i] * q[i] for i in range(3))))
+    minutes = minutes.withColumn("angle", F.atan2(F.sqrt(sum(c * c for c in cross)), sum(p[i] * q[i] for i in range(3))))
     # At no distance the two shares are those of a straight line.
     share = [F.when(F.sin(angle) > 1e-12, F.sin(part * angle) / F.sin(angle)).otherwise(part) for part in (1 - f, f)]
-    x, y, z = (share[0] * p[i] + share[1] * q[i] for i in range(3))
-    lon = F.degrees(F.atan2(y, x))
-    between = between.select(
+    minutes = minutes.withColumns({c: share[0] * p[i] + share[1] * q[i] for i, c in enumerate("xyz")})
+    x, y, z = (F.col(c) for c in "xyz")
+    lat = F.when(F.col("measured"), F.col("latitude")).otherwise(F.degrees(F.atan2(z, F.sqrt(x * x + y * y))))
+    lon = F.when(F.col("measured"), F.col("longitude")).otherwise(F.degrees(F.atan2(y, x)))
+    return minutes.select(
         "track_id",
         F.timestamp_seconds("at").alias("minute"),
-        F.degrees(F.atan2(z, F.sqrt(x * x + y * y))).alias("LATITUDE"),
+        lat.alias("LATITUDE"),
         F.when(lon >= 180, lon - 360).otherwise(lon).alias("LONGITUDE"),
-        F.lit(False).alias("measured"),
+        "measured",
     )
-    return measured.withColumn("LONGITUDE", F.when(F.col("LONGITUDE") >= 180, F.col("LONGITUDE") - 360).otherwise(F.col("LONGITUDE"))).unionByName(between)
 
 
 def delivery_states(deliveries: DataFrame, known: DataFrame | None = None, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:

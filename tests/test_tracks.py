@@ -199,3 +199,32 @@ def test_resampled_positions(spark, data_root):
     odd = spark.read.parquet(f"{data_root}/odd/position_fixes.parquet")
     assert spark_rows(tracks.resample_tracks(odd, rows_per_bucket=50))[0] == spark_rows(tracks.resample_tracks(odd))[0]
     assert tracks.resample_tracks(odd).groupBy("track_id", "minute").count().where("count > 1").count() == 0
+
+
+def test_resampling_orders_fixes_with_one_exchange(spark, data_root, capsys):
+    """Fixes are read once for their positions, and dealt out by object once, unless an object is cut."""
+    fixes = spark.read.parquet(f"{data_root}/odd/position_fixes.parquet")
+    tracks.resample_tracks(fixes).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.count("FileScan") == 1, plan
+
+
+def test_resampled_odd_fixes(spark):
+    """Copies, a fix loaded again elsewhere, fixes without object, times within a second, and an object that only repeats."""
+    start = dt.datetime(2024, 1, 1)
+    rows = [
+        (1, 1, 0.0, 0.0, 0.0, 5), (1, 1, 0.0, 0.0, 0.0, 5), (2, 1, 0.0, 9.0, 120.0, 5), (3, 1, 0.0, 2.0, 120.0, 6),
+        (4, None, 0.0, 0.0, 30.0, 5), (5, None, 0.0, 1.0, 90.0, 5),
+        (6, 2, 3.0, 3.0, 59.5, 5), (7, 2, 3.0, 3.0, 60.0, 5), (8, 2, 3.0, 3.0, 119.0, 5), (9, 2, 3.0, 3.0, 121.0, 5),
+        *[(10, 3, 7.0, -180.0, 60.0, 5)] * 9,
+    ]
+    rows = [(i, track, lat, lon, start + dt.timedelta(seconds=s), start + dt.timedelta(hours=hours)) for i, track, lat, lon, s, hours in rows]
+    fixes = spark.createDataFrame(rows, SCHEMA)
+    expected = [
+        (0, 1, 0, 0.5, False), (1, 0, 0, 0, True), (1, 1, 0, 1, False), (1, 2, 0, 2, True),
+        (2, 1, 3, 3, True), (2, 2, 3, 3, False), (3, 1, 7, -180, True),
+    ]
+    for rows_per_bucket in (1, 8, 1000):
+        found = tracks.resample_tracks(fixes, rows_per_bucket=rows_per_bucket).collect()
+        assert sorted((r.track_id or 0, (r.minute - start).seconds // 60, round(r.LATITUDE, 6), round(r.LONGITUDE, 6), r.measured) for r in found) == expected
+    assert tracks.resample_tracks(fixes.limit(0)).count() == 0
