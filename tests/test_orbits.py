@@ -63,3 +63,31 @@ def test_passes_of_cut_objects(spark, data_root):
     places = [("north", 89.0, 0.0), ("edge", 10.0, 179.9), ("far", -50.0, -120.0)]
     whole = spark_rows(orbits.overhead_passes(fixes, places, radius_km=2500))[0]
     assert whole and whole == spark_rows(orbits.overhead_passes(fixes, places, radius_km=2500, rows_per_bucket=40))[0]
+
+
+def test_passes_of_odd_fixes(spark, monkeypatch):
+    """Copies, a fix loaded again far away, fixes without object, and gaps just short and just too long."""
+    rows = [
+        (1, 1, 0.0, 0.0, 0, 5), (1, 1, 0.0, 0.0, 0, 5), (2, 1, 0.0, 1.0, 60, 5), (3, 1, 0.0, 50.0, 60, 6),
+        (4, 1, 0.0, 2.0, 120, 5), (5, 1, 0.0, 0.0, 180, 5), (6, 1, 0.0, 0.0, 240, 5),
+        (7, 2, 0.0, 0.0, 0, 5), (8, 2, 0.0, 0.0, 600, 5), (9, 2, 0.0, 0.0, 1201, 5), (10, 2, None, 0.0, 1202, 5),
+        (11, None, 0.0, 1.0, 0, 5), (12, None, 0.0, 1.0, 60, 5),
+    ]
+    rows = [(i, track, lat, lon, START + dt.timedelta(seconds=s), START + dt.timedelta(hours=hours)) for i, track, lat, lon, s, hours in rows]
+    fixes = spark.createDataFrame(rows, FIXES)
+    plans = []
+
+    def stored(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return real(df, label)
+
+    real = orbits.stored
+    monkeypatch.setattr(orbits, "stored", stored)
+    for rows_per_bucket in (1000, 1, 3):
+        found = orbits.overhead_passes(fixes, rows_per_bucket=rows_per_bucket).collect()
+        assert sorted((r.place, r.track_id or 0, *((t - START).seconds for t in (r.pass_start, r.pass_end, r.closest_at)), r.fixes, round(r.closest_km)) for r in found) == [
+            ("a", 0, 0, 60, 0, 2, 111), ("a", 1, 0, 0, 0, 1, 0), ("a", 1, 120, 240, 180, 3, 0), ("a", 2, 0, 600, 0, 2, 0), ("a", 2, 1201, 1201, 1201, 1, 0),
+        ]
+    # Unless an object is cut, its fixes are dealt out once for removing copies and for ordering.
+    assert plans[0].count("Exchange hashpartitioning") == 1, plans[0]
+    assert orbits.overhead_passes(fixes.limit(0)).count() == 0
